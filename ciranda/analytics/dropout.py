@@ -5,7 +5,7 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,14 +98,7 @@ def dropout_model(
     """
     t, store = open_tables(spark, source, verify=True), Store(spark, output)
     signals = materialize(_signals(t, as_of, (0, *_TRAINING_FORTNIGHTS)))
-    examples = _with_features(signals.where("fortnights_back > 0")).select(
-        "features", flag(f"evadiu = 1 AND data_encerramento <= DATE'{as_of}'").alias("label"), F.lit(1.0).alias("weight")
-    )
-    # One faint example of each outcome keeps the fit defined when there is no history to learn from.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_MODEL_INPUTS)))
-    prior = spark.range(2, numPartitions=1).select(blank, F.col("id").cast("int"), F.lit(0.01))
-    model = LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(examples.union(prior))
-
+    model = _fit(signals.where("fortnights_back > 0"), as_of)
     store.marks[MODEL] = f"_models/{uuid4().hex}"
     model.save(f"{store.root}/{store.marks[MODEL]}")
     scored = _score(model, signals.where("fortnights_back = 0"))
@@ -140,13 +133,23 @@ def ranking_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(signals: DataFrame) -> DataFrame:
-    inputs = ", ".join(f"double({value})" for value in _MODEL_INPUTS)
-    return signals.withColumn("features", array_to_vector(F.expr(f"array({inputs})")))
+def _fit(earlier_signals: DataFrame, as_of: date) -> LogisticRegressionModel:
+    examples = earlier_signals.selectExpr(
+        f"array({', '.join(f'double({value})' for value in _MODEL_INPUTS)}) AS inputs",
+        f"if(evadiu = 1 AND data_encerramento <= DATE'{as_of}', 1, 0) AS label",
+        "1d AS weight",
+    )
+    # One faint example of each outcome keeps the fit defined when there is no history to learn from.
+    outcomes = examples.sparkSession.range(2, numPartitions=1)
+    prior = outcomes.selectExpr(f"array_repeat(0d, {len(_MODEL_INPUTS)})", "int(id)", "0.01d")
+    training = examples.union(prior).withColumn("features", array_to_vector("inputs"))
+    return LogisticRegression(weightCol="weight", regParam=0.01, tol=1e-4).fit(training)
 
 
 def _score(model: LogisticRegressionModel, signals: DataFrame) -> DataFrame:
-    return model.transform(_with_features(signals)).withColumn("probabilidade", vector_to_array("probability")[1])
+    """Apply the model as a plain column expression, so no vectors are built and no model is shipped."""
+    terms = (f"{float(weight)}d * double({value})" for weight, value in zip(model.coefficients.toArray(), _MODEL_INPUTS, strict=True))
+    return signals.selectExpr("*", f"1 / (1 + exp(-({model.intercept}d + {' + '.join(terms)}))) AS probabilidade")
 
 
 def _signals(t: Tables, as_of: date, fortnights_back: Sequence[int] = (0,)) -> DataFrame:

@@ -20,11 +20,10 @@ def has_shape_sql(value: str, shape: str) -> str:
 
 
 def _check_digit_holds_sql(cpf: str, position: int) -> str:
-    weighted = " + ".join(
-        f"(ascii(substring({cpf}, {place}, 1)) - 48) * {position + 1 - place}" for place in range(1, position)
-    )
+    weighted_digit = f"(ascii(substring({cpf}, place, 1)) - 48) * ({position + 1} - place)"
+    weighted_sum = f"aggregate(sequence(1, {position - 1}), 0, (total, place) -> total + {weighted_digit})"
     # 10 * sum is -sum modulo 11, and the final modulo 10 turns the one two-digit result into 0.
-    return f"({weighted}) * 10 % 11 % 10 = ascii(substring({cpf}, {position}, 1)) - 48"
+    return f"{weighted_sum} * 10 % 11 % 10 = ascii(substring({cpf}, {position}, 1)) - 48"
 
 
 def cpf_fault_sql(cpf: str) -> str:

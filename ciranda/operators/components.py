@@ -1,14 +1,20 @@
 """Connected components of an edge list."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ciranda.operators.relational import lookup
-from ciranda.sources.workspace import materialize_counting
+from ciranda.sources.workspace import materialize
+
+# The most nodes that a task keeps in memory while it shortens its own edges.
+LOCAL_NODES = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Map nodes to the lowest node of their component, given undirected edges as two non-null columns.
+def connected_components(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
+    """Map nodes to the lowest node of their component, given undirected edges as two non-null bigint columns.
 
     Returns ``node`` and ``root`` for every linked node that is not itself a root.
 
@@ -16,13 +22,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star. Chains shrink geometrically, the
     edge list never grows, and a hub only takes part in a minimum and a splittable join.
     """
-    pairs = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    pairs = materialize(_shorten_locally(edges, local_nodes))
     while True:
-        pairs, moved = materialize_counting(_small_star(_large_star(pairs)), F.col("moved"))
-        if not moved:
+        pairs = materialize(_small_star(_large_star(pairs)))
+        if pairs.where("moved").isEmpty():
             return pairs.select("node", "root")
 
 
+def _shorten_locally(edges: DataFrame, local_nodes: int) -> DataFrame:
+    """Replace each task's edges by stars that connect the same nodes, which saves most passes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lower: dict[int, int] = {}
+
+        def root_of(node: int) -> int:
+            while node in lower:
+                lower[node] = lower.get(lower[node], lower[node])
+                node = lower[node]
+            return node
+
+        def stars() -> pa.RecordBatch:
+            nodes = list(lower)
+            roots = [root_of(node) for node in nodes]
+            lower.clear()
+            return pa.record_batch([pa.array(nodes, pa.int64()), pa.array(roots, pa.int64())], ["node", "root"])
+
+        for batch in batches:
+            for ends in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                low, high = sorted(map(root_of, ends))
+                if low != high:
+                    lower[high] = low
+            if len(lower) >= local_nodes:
+                yield stars()
+        yield stars()
+
+    return edges.mapInArrow(shorten, "node bigint, root bigint")
+
+
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to the lowest node of its neighbourhood."""
     lowest = pairs.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))

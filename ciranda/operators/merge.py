@@ -1,16 +1,20 @@
 """Insert-if-missing, upsert, update and versioned history, each as a function from rows to rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ciranda.operators.numbering import with_fresh_keys
 from ciranda.operators.relational import lookup, top_per_group, union_all
-from ciranda.sources.workspace import materialize_counting
+from ciranda.sources.workspace import materialize
 
 UniqueKeys = Sequence[Sequence[str]]
 
+# The most rows that one task takes in turn while clashes on several unique keys are resolved.
+CHAINED_ROWS_PER_PASS = 100_000
+
 
 def missing_rows(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key is not stored yet. A key that holds a null matches nothing."""
@@ -37,22 +41,43 @@ def rows_to_insert(batch: DataFrame, stored: DataFrame | None, unique_keys: Uniq
 def _skipped_within_batch(batch: DataFrame, unique_keys: UniqueKeys, order: str) -> DataFrame:
     """Resolve clashes on several keys, where a row skipped on one key leaves its others free.
 
-    Each pass lets in the rows that are first on all their keys and skips those that clash with
-    them. Only rows whose rivals were all preceded themselves go on to the next pass.
+    A pass lets in the rows that are first on all their keys and skips those that clash with them,
+    which settles any group that shares one value, however large. What remains are chains of rows
+    linked by alternating keys. The earliest of those are taken in turn, and the rest pass again.
     """
     undecided = batch.select(order, *dict.fromkeys(column for key in unique_keys for column in key))
     skipped = []
     while True:
-        preceded, count = materialize_counting(_preceded(undecided, unique_keys, order))
+        preceded = materialize(_preceded(undecided, unique_keys, order))
         rivalries = preceded.selectExpr(order, "explode(_rivals) AS _rival")
-        skipped.append(missing_rows(rivalries, preceded.selectExpr(f"{order} AS _rival"), ["_rival"]).select(order))
-        if not count:
+        beaten = missing_rows(rivalries, preceded.selectExpr(f"{order} AS _rival"), ["_rival"]).select(order)
+        chained = missing_rows(preceded.drop("_rivals"), beaten, [order])
+        earliest = materialize(_in_turn(chained.orderBy(order).limit(CHAINED_ROWS_PER_PASS), unique_keys))
+        skipped += [beaten, earliest.where("_skipped").select(order)]
+        if earliest.count() < CHAINED_ROWS_PER_PASS:
             return union_all(skipped)
-        undecided = missing_rows(preceded.drop("_rivals"), skipped[-1], [order])
+        undecided = missing_rows(chained, skipped[-1], [order])
+
+
+def _in_turn(ordered: DataFrame, unique_keys: UniqueKeys) -> DataFrame:
+    """Add ``_skipped`` to a bounded, sorted partition by inserting its rows one by one."""
+
+    def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = set()
+        for batch in batches:
+            skipped = []
+            for row in batch.to_pylist():
+                claims = {(index, *(row[column] for column in key)) for index, key in enumerate(unique_keys)}
+                skipped.append(not taken.isdisjoint(claims))
+                if not skipped[-1]:
+                    taken.update(claim for claim in claims if None not in claim)
+            yield batch.append_column("_skipped", pa.array(skipped, pa.bool_()))
+
+    return ordered.mapInArrow(insert, f"{ordered.schema.toDDL()}, _skipped boolean")
 
 
 def _preceded(rows: DataFrame, unique_keys: UniqueKeys, order: str) -> DataFrame:
-    """The rows that are not first on all their keys, with the rows that are in ``_rivals``."""
+    """The rows that are not first on all their keys; ``_rivals`` lists the rows that are first instead."""
     marked, rivals = rows, []
     for index, key in enumerate(unique_keys):
         holders = rows.groupBy(*key).agg(F.min(order).alias(f"_first{index}"), F.count("*").alias("_holders"))

@@ -57,6 +57,8 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _earlier_slices(sliced: DataFrame, weight: str) -> Column:
     """The total weight of the slices before a row's own. Collects one number per shuffle partition."""
+    if weight == "1" and len(sliced.inputFiles()) == 1:
+        return F.lit(0)
     sizes = dict(sliced.groupBy("_slice").agg(F.expr(f"sum({weight})")).collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")

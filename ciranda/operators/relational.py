@@ -23,11 +23,13 @@ def lookup(rows: DataFrame, derived: DataFrame, on: str | Sequence[str], how: st
     """Join ``rows``, in which one key may be very frequent, to the result of an aggregate or join.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from
-    the join's own shuffles. A side that was just grouped or joined on the same key has no such
-    shuffle, and would pin the hot key to one task; rebalancing it first restores the split.
-    Spark still broadcasts it instead when its measured size allows.
+    the join's own shuffles. A side that was just grouped or joined on the same key would skip its
+    shuffle and pin the hot key to one task, so its key is restated in a form that the optimizer
+    does not see through. Spark still broadcasts it when its measured size allows.
     """
-    return rows.join(derived.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    restated = (f"greatest({name}, {name}) AS {name}" if name in keys else name for name in derived.columns)
+    return rows.join(derived.selectExpr(*restated), keys, how)
 
 
 def top_per_group(

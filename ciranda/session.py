@@ -12,8 +12,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Attendance packs into about five bytes a row, so default-sized splits would hold tens of millions of rows.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Multi-step jobs generate far more than the default 100 classes, and repeat many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds session artifacts, and an isolated class loader slows every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

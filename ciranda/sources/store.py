@@ -9,20 +9,21 @@ Nothing is ever overwritten or removed. A store has one writer at a time.
 """
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from itertools import groupby
+from collections.abc import Collection, Iterator, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ciranda.operators.relational import no_rows, union_all
+from ciranda.operators.relational import no_rows
 from ciranda.sources.files import Folder
 from ciranda.sources.workspace import new_output_folder
 
 _VERSIONS = "_versions"
 
+# Spark's folder name for the rows whose partition column is null.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Store(Mapping[str, DataFrame]):
     """One published version of a set of tables, plus whatever was written through this object since.
@@ -77,26 +78,27 @@ class Store(Mapping[str, DataFrame]):
         name: str,
         rows: DataFrame,
         refused: Column,
-        columns: Sequence[str],
-        quarantine_columns: Sequence[str],
+        columns: list[str],
+        quarantine_columns: list[str],
         partition_by: str | None = None,
     ) -> DataFrame:
         """In one pass, append the accepted rows to the table and make the refused ones its quarantine.
 
-        The quarantine cannot keep the partition column. Returns the appended rows, read back.
+        The two outputs are written as partitions of one folder: refused rows form the partition
+        without a value, so accepted rows must have one. Returns the appended rows, read back.
         """
+        split = partition_by or "accepted"
         shared = [column for column in columns if column in quarantine_columns]
-        rows = rows.withColumn("refused", refused).selectExpr(
-            "refused",
+        rows = rows.withColumn("_refused", refused).selectExpr(
             *shared,
-            *(f"if(refused, NULL, {column}) AS {column}" for column in columns if column not in shared),
-            *(f"if(refused, {column}, NULL) AS {column}" for column in quarantine_columns if column not in shared),
+            *(f"if(_refused, NULL, {column}) AS {column}" for column in columns if column not in shared),
+            *(f"if(_refused, {column}, NULL) AS {column}" for column in quarantine_columns if column not in shared),
+            *([] if partition_by else [f"if(_refused, NULL, true) AS {split}"]),
         )
-        folder = self._write_files(name, rows, partition_by, split_by=["refused"])
-        accepted = self._describe(f"{folder}/refused=false", rows.select(*columns), partition_by)
-        quarantined = self._describe(f"{folder}/refused=true", rows.select(*quarantine_columns), partition_by)
-        self._tables[quarantine_of(name)] = {**quarantined, "partition_by": None}
+        folder = self._write_files(name, _gathered(rows, partition_by), split)
+        accepted = self._describe(folder if partition_by else f"{folder}/{split}=true", rows[columns], partition_by)
         self._extend(name, accepted)
+        self._tables[quarantine_of(name)] = self._describe(f"{folder}/{split}={_NO_VALUE}", rows[quarantine_columns])
         return self._read(accepted)
 
     def forget(self, name: str) -> None:
@@ -114,17 +116,14 @@ class Store(Mapping[str, DataFrame]):
         return int(manifests[-1].removesuffix(".json")) if manifests else 0
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
-        return self._describe(self._write_files(name, rows, partition_by), rows, partition_by)
+        return self._describe(self._write_files(name, _gathered(rows, partition_by), partition_by), rows, partition_by)
 
-    def _write_files(self, name: str, rows: DataFrame, partition_by: str | None, split_by: Sequence[str] = ()) -> str:
+    def _write_files(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
         folder = f"run={self.version + 1:08d}-{self._run_id}/table={name}"
-        if partition_by:
-            # Gathers each partition into few files, while Spark still splits an oversized one.
-            rows, split_by = rows.hint("rebalance", partition_by), [*split_by, partition_by]
-        rows.write.parquet(self._folder.path(folder), partitionBy=list(split_by) or None)
+        rows.write.parquet(self._folder.path(folder), partitionBy=partition_by)
         return folder
 
-    def _describe(self, folder: str, rows: DataFrame, partition_by: str | None) -> dict:
+    def _describe(self, folder: str, rows: DataFrame, partition_by: str | None = None) -> dict:
         if partition_by:
             folders = [f"{folder}/{child}" for child in self._folder.children(folder, f"{partition_by}=*")]
         else:
@@ -146,10 +145,7 @@ class Store(Mapping[str, DataFrame]):
         paths = [self._folder.path(folder) for folder in table["folders"]]
         if not table["partition_by"]:
             return reader.parquet(*paths)
-        # Spark discovers partitions only among folders of equal depth.
-        reader = reader.option("basePath", self.root)
-        scans = (reader.parquet(*alike) for _, alike in groupby(sorted(paths, key=_depth), _depth))
-        return union_all(scan.selectExpr(*schema.names) for scan in scans)
+        return reader.option("basePath", self.root).parquet(*paths).selectExpr(*schema.names)
 
 
 def quarantine_of(name: str) -> str:
@@ -166,5 +162,6 @@ def _layout(table: dict) -> tuple[dict[str, str], str | None]:
     return types, table["partition_by"]
 
 
-def _depth(path: str) -> int:
-    return path.count("/")
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition's rows together, so it gets few files; Spark still splits an oversized one."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows

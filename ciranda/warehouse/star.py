@@ -44,8 +44,8 @@ def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:
     """The distinct ``dimensao`` and ``chave`` that rows of the fact name and the dimension lacks."""
     keys = [(CALENDAR, fact.date_key, "sk_tempo")]
     keys += [(dimension.name, dimension.surrogate_key, dimension.surrogate_key) for dimension in fact.dimensions]
-    pairs = ", ".join(f"{index}, bigint({column})" for index, (_, column, _) in enumerate(keys))
-    used = rows.selectExpr(f"stack({len(keys)}, {pairs}) AS (dimension, chave)").dropna().distinct()
+    held = ", ".join(f"bigint({column})" for _, column, _ in keys)
+    used = rows.selectExpr(f"posexplode(array({held})) AS (dimension, chave)").where("chave IS NOT NULL").distinct()
     known = union_all(
         star[name].selectExpr(f"{index} AS dimension", f"bigint({column}) AS chave")
         for index, (name, _, column) in enumerate(keys)
