@@ -58,7 +58,8 @@ def at_risk_without_alert(
     months = add_up_sessions(sessions.join(parents(t, "tb_matricula", "fk_aluno"), "fk_matricula"), "fk_aluno", "mes")
     at_risk = (
         top_per_group(months, ["fk_aluno"], [F.desc("mes")])
-        .withColumns({"mes_referencia": month_label("mes"), "taxa_presenca_pct": percentage("presencas", "total_aulas")})
+        .withColumn("mes_referencia", month_label("mes"))
+        .withColumn("taxa_presenca_pct", percentage("presencas", "total_aulas"))
         .where(F.col("taxa_presenca_pct") < threshold)
         .join(active_enrolments(t).select("fk_aluno").distinct(), "fk_aluno", "left_semi")
         .join(parents(t, "tb_aluno", "nome_aluno"), "fk_aluno")
@@ -148,7 +149,8 @@ def _fit(earlier_signals: DataFrame, as_of: date) -> LogisticRegressionModel:
 
 def _score(model: LogisticRegressionModel, signals: DataFrame) -> DataFrame:
     """Apply the model as a plain column expression, so no vectors are built and no model is shipped."""
-    terms = (f"{float(weight)}d * double({value})" for weight, value in zip(model.coefficients.toArray(), _MODEL_INPUTS, strict=True))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight}d * double({value})" for weight, value in zip(weights, _MODEL_INPUTS, strict=True))
     return signals.selectExpr("*", f"1 / (1 + exp(-({model.intercept}d + {' + '.join(terms)}))) AS probabilidade")
 
 

@@ -20,7 +20,8 @@ def family_groups(spark: SparkSession, source: Source) -> DataFrame:
         links = links.join(students.toDF(end), end, "left_semi")
     relatives = connected_components(links).toDF("pk_aluno", "id_familia")
     sizes = relatives.groupBy("id_familia").agg(F.expr("count(*) + 1 AS tamanho"))
-    members = students.join(relatives, "pk_aluno", "left").withColumn("id_familia", F.coalesce("id_familia", "pk_aluno"))
+    family = F.coalesce("id_familia", "pk_aluno")
+    members = students.join(relatives, "pk_aluno", "left").withColumn("id_familia", family)
     return lookup(members, sizes, "id_familia", "left").selectExpr(
         "pk_aluno", "id_familia", "coalesce(tamanho, 1) AS tamanho"
     )

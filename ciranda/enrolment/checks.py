@@ -21,7 +21,8 @@ def enrolment_request_precheck(
     t = open_tables(spark, source)
     enrolled = active_enrolments(t).selectExpr("fk_aluno", "true AS enrolled").distinct()
     students = parents(t, "tb_aluno", age_on("data_nascimento", run_date).alias("idade"))
-    requests = feed_writes(t[FEED].where("situacao = 'ativa'"), "matricular", columns=["fk_aluno", "fk_turma", "da_fila"])
+    for_a_seat = t[FEED].where("situacao = 'ativa'")
+    requests = feed_writes(for_a_seat, "matricular", columns=["fk_aluno", "fk_turma", "da_fila"])
     requests = lookup(requests, students.join(enrolled, "fk_aluno", "left"), "fk_aluno")
     return lookup(requests, class_room(t, centre_limit), "fk_turma").select(
         "seq",

@@ -1,4 +1,4 @@
-"""Exact rates and money. Nothing passes through floating point, and halves round away from zero."""
+"""Exact rates and money. Nothing passes through floating point, and halves are rounded away from zero."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

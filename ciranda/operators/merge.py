@@ -1,6 +1,6 @@
 """Insert-if-missing, upsert, update and versioned history, each as a function from rows to rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -20,22 +20,30 @@ def missing_rows(batch: DataFrame, stored: DataFrame | None, key: Sequence[str])
     """The rows of ``batch`` whose key is not stored yet. A key that holds a null matches nothing."""
     if stored is None:
         return batch
-    return batch.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
+    return lookup(batch, stored.select(*key), key, "left_anti").selectExpr(*batch.columns)
 
 
-def rows_to_insert(batch: DataFrame, stored: DataFrame | None, unique_keys: UniqueKeys, order: str) -> DataFrame:
+def rows_to_insert(
+    batch: DataFrame, stored: DataFrame | None, unique_keys: UniqueKeys, order: str, nullable: Collection[str] = ()
+) -> DataFrame:
     """The rows that get in when the batch is inserted one by one, skipping those that clash.
 
     ``order`` identifies a row and gives its turn. A row is skipped when a stored row, or an earlier
-    row that did get in, has one of its unique keys. Keys that hold a null never clash.
+    row that did get in, has one of its unique keys. Key columns that may be null must be named in
+    ``nullable``; a key that holds a null never clashes.
     """
-    for key in unique_keys:
-        batch = missing_rows(batch, stored, key)
     if len(unique_keys) > 1:
+        for key in unique_keys:
+            batch = missing_rows(batch, stored, key)
         return missing_rows(batch, _skipped_within_batch(batch, unique_keys, order), [order])
+
     (key,) = unique_keys
-    alone_if_null = F.expr(f"if({' OR '.join(f'{column} IS NULL' for column in key)}, {order}, NULL)")
-    return top_per_group(batch, [*key, alone_if_null], [order])
+    alone_if_null = [F.expr(f"if({column} IS NULL, {order}, NULL)") for column in key if column in nullable]
+    firsts = top_per_group(batch, [*key, *alone_if_null], [order])
+    if stored is None:
+        return firsts
+    # Each key is left once, so this join can safely reuse the shuffle that picked the first rows.
+    return firsts.join(stored.select(*key), list(key), "left_anti").selectExpr(*batch.columns)
 
 
 def _skipped_within_batch(batch: DataFrame, unique_keys: UniqueKeys, order: str) -> DataFrame:

@@ -19,17 +19,21 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), parts)
 
 
-def lookup(rows: DataFrame, derived: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one key may be very frequent, to the result of an aggregate or join.
-
-    Adaptive execution splits an oversized join partition only if both sides come straight from
-    the join's own shuffles. A side that was just grouped or joined on the same key would skip its
-    shuffle and pin the hot key to one task, so its key is restated in a form that the optimizer
-    does not see through. Spark still broadcasts it when its measured size allows.
+def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """A join in which a very frequent key of ``rows`` can always be split over several tasks.
+
+    Adaptive execution splits an oversized partition only if the join has shuffles of its own, which
+    no neighbouring operator shares. A plain join qualifies unless an input was just grouped or
+    joined on the same key, or the result is about to be. Here the key is restated going in and
+    coming out, in a form that the optimizer does not see through, so the join always qualifies.
+    Spark still broadcasts ``other`` instead when its size allows.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    restated = (f"greatest({name}, {name}) AS {name}" if name in keys else name for name in derived.columns)
-    return rows.join(derived.selectExpr(*restated), keys, how)
+
+    def restated(side: DataFrame) -> DataFrame:
+        return side.selectExpr(*(f"greatest({c}, NULL) AS {c}" if c in keys else c for c in side.columns))
+
+    return restated(restated(rows).join(restated(other), keys, how))
 
 
 def top_per_group(

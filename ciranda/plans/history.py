@@ -28,15 +28,18 @@ def assign_fact_keys(
 
     The sessions held before each cutoff form a load, and all sessions the last. A load numbers the
     records that have no key yet, in ascending order, after the highest stored key. ``carga`` counts
-    the store's loads.
+    the store's loads; a cutoff is loaded only once.
     """
     attendance, store = open_tables(spark, source, verify=True)["tb_frequencia"], Store(spark, output)
-    for batch in [*(attendance.where(F.col("data_aula") < cutoff) for cutoff in cutoffs), attendance]:
-        stored, load = store.get(ATTENDANCE_KEYS), store.marks.get(ATTENDANCE_KEYS, 0) + 1
-        new = missing_rows(batch.selectExpr("pk_frequencia AS nk_frequencia").distinct(), stored, ["nk_frequencia"])
+    loads = store.marks.setdefault(ATTENDANCE_KEYS, [])
+    batches = {str(day): attendance.where(F.col("data_aula") < day) for day in cutoffs if str(day) not in loads}
+    for extent, batch in (batches | {"all": attendance}).items():
+        loads.append(extent)
+        new, stored = batch.selectExpr("pk_frequencia AS nk_frequencia").distinct(), store.get(ATTENDANCE_KEYS)
+        if stored is not None:
+            new = new.join(stored, "nk_frequencia", "left_anti")
         keyed = with_fresh_keys(new, "pk_ft_frequencia", ["nk_frequencia"], stored)
-        store.append(ATTENDANCE_KEYS, keyed.withColumn("carga", F.lit(load)))
-        store.marks[ATTENDANCE_KEYS] = load
+        store.append(ATTENDANCE_KEYS, keyed.withColumn("carga", F.lit(len(loads))))
         store.publish()
     return store[ATTENDANCE_KEYS]
 

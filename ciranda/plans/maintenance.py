@@ -50,12 +50,14 @@ def delete_transfers_set_null(spark: SparkSession, source: Source, output: str |
 def _apply_deletes(revision: Revision, name: str, operation: str, column: str) -> DataFrame:
     """Apply the feed's pending deletes from a table and return the latest outcome for every row ever named."""
     key, journal = TABLES[name].key, f"exclusoes_{name}"
-    writes = revision.pending(journal, operation, columns=[column]).withColumnRenamed(column, key)
-    deletion = delete_rows(revision.tables, name, writes.select(key))
-    for table, rows in deletion.tables.items():
-        revision.replace(table, rows)
-    revision.record(journal, writes.join(deletion.outcomes, key, "left"))
-    return top_per_group(revision.publish()[journal].where("bloqueado IS NOT NULL"), [key], [F.desc("seq")])
+    writes = revision.pending(journal, operation, columns=[column])
+    if writes is not None:
+        deletion = delete_rows(revision.tables, name, writes.select(column))
+        for table, rows in deletion.tables.items():
+            revision.replace(table, rows)
+        revision.record(journal, writes.withColumnRenamed(column, key).join(deletion.outcomes, key, "left"))
+        revision.publish()
+    return top_per_group(revision.store[journal].where("bloqueado IS NOT NULL"), [key], [F.desc("seq")])
 
 
 def remap_student_keys(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -66,13 +68,15 @@ def remap_student_keys(spark: SparkSession, source: Source, output: str | None =
     revision = Revision(spark, source, output)
     t = revision.tables
     writes = revision.pending(REMAP_JOURNAL, "trocar_chave", columns=["fk_aluno", "nova_chave"])
-    judged = revision.store.append(REMAP_JOURNAL, _judge_key_changes(writes, t["tb_aluno"]))
-    mapping = judged.where("resultado = 'aceita'").select("fk_aluno", "nova_chave")
-    for table, rows in remap_keys(t, "tb_aluno", mapping).items():
-        revision.replace(table, rows)
-    revision.record(REMAPPED_VALUES, remapped_values(t, "tb_aluno", mapping))
-    revision.quarantine(REMAP_JOURNAL, judged.where("resultado <> 'aceita'"))
-    return revision.publish()[REMAPPED_VALUES]
+    if writes is not None:
+        judged = revision.store.append(REMAP_JOURNAL, _judge_key_changes(writes, t["tb_aluno"]))
+        mapping = judged.where("resultado = 'aceita'").select("fk_aluno", "nova_chave")
+        for table, rows in remap_keys(t, "tb_aluno", mapping).items():
+            revision.replace(table, rows)
+        revision.record(REMAPPED_VALUES, remapped_values(t, "tb_aluno", mapping))
+        revision.quarantine(REMAP_JOURNAL, judged.where("resultado <> 'aceita'"))
+        revision.publish()
+    return revision.store[REMAPPED_VALUES]
 
 
 def _judge_key_changes(writes: DataFrame, students: DataFrame) -> DataFrame:

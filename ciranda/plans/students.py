@@ -19,7 +19,6 @@ from ciranda.sources.catalog import FEED
 from ciranda.sources.extracts import Source, feed_writes, open_tables
 from ciranda.sources.revision import Revision
 from ciranda.sources.store import Store
-from ciranda.sources.workspace import materialize
 
 FORMS = "formularios"
 INTAKE_JOURNAL = "cadastros"
@@ -57,12 +56,14 @@ def student_intake(
     """
     revision = Revision(spark, source, output)
     writes = revision.pending(INTAKE_JOURNAL, "inserir_aluno", columns=["dados"])
-    judged = judge_forms(writes, revision.tables["tb_aluno"], run_date)
-    inserted = judged.where("resultado = 'inserido'").select("pk_aluno", *FORM_FIELDS)
-    revision.insert("tb_aluno", with_defaults(inserted, STUDENTS, run_date))
-    revision.record(INTAKE_JOURNAL, judged.select("seq", "resultado", "pk_aluno"))
-    revision.quarantine(INTAKE_JOURNAL, judged.where("resultado <> 'inserido'").select("seq", "dados", "resultado"))
-    return revision.publish()[INTAKE_JOURNAL]
+    if writes is not None:
+        judged = judge_forms(writes, revision.tables["tb_aluno"], run_date)
+        inserted = judged.where("resultado = 'inserido'").select("pk_aluno", *FORM_FIELDS)
+        revision.insert("tb_aluno", with_defaults(inserted, STUDENTS, run_date))
+        revision.record(INTAKE_JOURNAL, judged.select("seq", "resultado", "pk_aluno"))
+        revision.quarantine(INTAKE_JOURNAL, judged.where("resultado <> 'inserido'").select("seq", "dados", "resultado"))
+        revision.publish()
+    return revision.store[INTAKE_JOURNAL]
 
 
 def apply_student_updates(
@@ -73,15 +74,16 @@ def apply_student_updates(
     Returns every student's final values with their numbers of accepted and refused updates.
     """
     revision = Revision(spark, source, output)
-    students = revision.tables["tb_aluno"]
+    store, students = revision.store, revision.tables["tb_aluno"]
     writes = revision.pending(
         UPDATE_JOURNAL, "alterar_situacao", "alterar_nascimento", columns=["fk_aluno", "situacao", "data_informada"]
     )
-    judged = revision.store.append(UPDATE_JOURNAL, judge_updates(writes, students, run_date))
     refused = "resultado NOT IN ('aceita', 'ignorada')"
-    revision.replace("tb_aluno", updated_students(students, judged))
-    revision.quarantine(UPDATE_JOURNAL, judged.where(refused))
-    store = revision.publish()
+    if writes is not None:
+        judged = store.append(UPDATE_JOURNAL, judge_updates(writes, students, run_date))
+        revision.replace("tb_aluno", updated_students(students, judged))
+        revision.quarantine(UPDATE_JOURNAL, judged.where(refused))
+        revision.publish()
 
     tally = (
         store[UPDATE_JOURNAL]

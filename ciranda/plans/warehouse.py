@@ -22,14 +22,15 @@ from ciranda.warehouse.star import STAR_TABLES, load_star, with_natural_keys
 
 
 def warehouse_load(
-    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
+    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE, refresh: bool = False
 ) -> DataFrame:
     """Build the star of six dimensions and three facts, or bring a stored one up to date.
 
-    Stored rows and keys stay; only the amount and load stamp of finance rows are refreshed. Records
+    Stored rows and keys stay; only finance rows take a new amount and load stamp. Statuses and age
+    bands therefore go stale, unless ``refresh`` has stored rows take their current values. Records
     that cannot be loaded are written with their reason. Returns each table's row count.
     """
-    star = load_star(open_tables(spark, source, verify=True), Store(spark, output), run_date)
+    star = load_star(open_tables(spark, source, verify=True), Store(spark, output), run_date, refresh=refresh)
     return row_counts(spark, star, STAR_TABLES)
 
 
@@ -54,23 +55,20 @@ def warehouse_incremental_load(
     first = Store(spark, star.root, version=star.marks[mark])
     load_star(t, star, run_date)
 
-    states = []
-    for fact in FACTS:
+    states = union_all(
+        rows.withColumn("mes", month).selectExpr(f"'{fact.name}' AS tabela", "mes", f"'{state}' AS state")
+        for fact in FACTS
         for state, rows, month in (
             ("first", first[fact.name], month_of_key(fact.date_key)),
             ("final", star[fact.name], month_of_key(fact.date_key)),
             ("rejected", star[quarantine_of(fact.name)], month_label("data_fato")),
-        ):
-            states.append(rows.select(F.lit(fact.name).alias("tabela"), month.alias("mes"), F.lit(state).alias("state")))
-    return (
-        union_all(states)
-        .groupBy("tabela", "mes")
-        .agg(
-            F.expr("count_if(state = 'first') AS primeira_carga"),
-            F.expr("count_if(state = 'final') - count_if(state = 'first') AS segunda_carga"),
-            F.expr("count_if(state = 'rejected') AS rejeitadas"),
         )
     )
+    return states.groupBy("tabela", "mes").agg(
+        F.expr("count_if(state = 'first') AS primeira_carga"),
+        F.expr("count_if(state = 'final') - count_if(state = 'first') AS segunda_carga"),
+        F.expr("count_if(state = 'rejected') AS rejeitadas"),
+    )
 
 
 def load_reconciliation(
@@ -132,8 +130,10 @@ def programme_category_dimensions(spark: SparkSession, source: Source, output: s
     """Load the funding-programme and expense-category dimensions, and list the members of both."""
     star = _load_dimensions(spark, source, output, PROGRAMME, CATEGORY)
     return union_all(
-        star[each.name].selectExpr(f"'{each.name}' AS dimensao", f"{each.natural_key} AS nome", f"{each.surrogate_key} AS sk")
-        for each in (PROGRAMME, CATEGORY)
+        star[dimension.name]
+        .select(F.lit(dimension.name), dimension.natural_key, dimension.surrogate_key)
+        .toDF("dimensao", "nome", "sk")
+        for dimension in (PROGRAMME, CATEGORY)
     )
 
 

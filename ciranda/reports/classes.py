@@ -10,7 +10,7 @@ from ciranda.functions.dates import age_on
 from ciranda.functions.numbers import percentage
 from ciranda.settings import RUN_DATE, TEACHER_ROLE
 from ciranda.sources.extracts import Source, open_tables
-from ciranda.sources.views import active_enrolments, parents
+from ciranda.sources.views import active_enrolments, active_staff, parents
 
 _CLASS_COLUMNS = ("nome_turma", "turno", "faixa_etaria_inicio", "faixa_etaria_fim", "capacidade_max")
 
@@ -41,6 +41,17 @@ def centre_headcount(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def network_headcount(spark: SparkSession, source: Source) -> DataFrame:
+    """One row for the whole network: all active enrolments, all active staff and their sum."""
+    t = open_tables(spark, source)
+    people = active_enrolments(t).selectExpr("true AS student").union(active_staff(t).selectExpr("false"))
+    return people.selectExpr(
+        "count_if(student) AS total_alunos_ativos",
+        "count_if(NOT student) AS total_funcionarios_ativos",
+        "count(*) AS total_pessoas",
+    )
+
+
 def class_roster(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE, class_id: int = 3) -> DataFrame:
     """The active enrolments of one class, with each student's age."""
     t = open_tables(spark, source)

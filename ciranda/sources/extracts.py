@@ -83,8 +83,9 @@ def _verify_schema(extract: str, found: Mapping[str, str]) -> None:
 
 def stream_extract(spark: SparkSession, source: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
     """The files arriving in the folder ``<source>/<extract>.parquet``, or the one file of that name."""
-    folder, name = Folder(spark, source), f"{extract}.parquet"
-    reader = spark.readStream.schema(extract_schema(extract))
+    folder, name = Folder(spark.sparkContext, source), f"{extract}.parquet"
+    # By default Spark skips a file dated a week before the newest one, which would drop late deliveries.
+    reader = spark.readStream.schema(extract_schema(extract)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if folder.exists(name) and not folder.is_folder(name):

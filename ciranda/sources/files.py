@@ -3,15 +3,14 @@
 from fnmatch import fnmatchcase
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark import SparkContext
 
 
 class Folder:
     """A folder on the cluster's file system. Method arguments are paths relative to it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, context: SparkContext, root: str):
         self.root = str(root).rstrip("/")
-        context = spark.sparkContext
         self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -52,9 +51,19 @@ class Folder:
         if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(self.path(name))
 
-    def create_scratch(self) -> str:
-        """Create a uniquely named subfolder that is removed again when the application ends."""
-        name = f"scratch-{uuid4().hex}"
-        self._system.mkdirs(self._at(name))
-        self._system.deleteOnExit(self._at(name))
-        return self.path(name)
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder inside ``parent``, removed on request or when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, context: SparkContext, parent: str):
+        super().__init__(context, f"{parent}/scratch-{uuid4().hex}")
+        self._created = self._hadoop_path(self.root)
+        self._system.mkdirs(self._created)
+        self._system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._system.delete(self._created, True)
+        self._system.cancelDeleteOnExit(self._created)

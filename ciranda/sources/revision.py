@@ -12,6 +12,7 @@ from ciranda.operators.merge import missing_rows
 from ciranda.sources.catalog import EXTRACTS, FEED, TABLES
 from ciranda.sources.extracts import Source, Tables, feed_writes, open_tables
 from ciranda.sources.store import Store, quarantine_of
+from ciranda.sources.workspace import materialize
 
 ATTENDANCE_MONTH = "mes_aula"
 
@@ -44,10 +45,16 @@ class Revision:
 
     def pending(
         self, journal: str, *operations: str, columns: Iterable[str], feed: DataFrame | None = None
-    ) -> DataFrame:
-        """The writes of some kinds, from ``feed`` or the source's feed table, that the journal lacks."""
+    ) -> DataFrame | None:
+        """The writes of some kinds, from ``feed`` or the source's feed table, that the journal lacks.
+
+        None if the journal already has them all, so that a job without news rewrites no table.
+        """
         writes = feed_writes(self.tables[FEED] if feed is None else feed, *operations, columns=columns)
-        return missing_rows(writes, self.store.get(journal), ["seq"])
+        if journal not in self.store:
+            return writes
+        writes = materialize(missing_rows(writes, self.store[journal], ["seq"]))
+        return None if writes.isEmpty() else writes
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the next version of an operational table."""
@@ -68,9 +75,8 @@ class Revision:
         """Append refused rows to the quarantine that goes with a journal."""
         self.record(quarantine_of(journal), rows)
 
-    def publish(self) -> Store:
+    def publish(self) -> None:
         """Carry out the collected writes side by side and publish them as one version."""
         writes, self._writes = self._writes, []
         run_together(self.store.spark, writes)
         self.store.publish()
-        return self.store

@@ -9,6 +9,7 @@ Nothing is ever overwritten or removed. A store has one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping
 from uuid import uuid4
 
@@ -34,7 +35,7 @@ class Store(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
-        self._folder = Folder(spark, root or new_output_folder(spark))
+        self._folder = Folder(spark.sparkContext, root or new_output_folder(spark))
         self.root = self._folder.root
         self.version = self._latest_version() if version is None else version
         manifest = json.loads(self._folder.read_text(_manifest_name(self.version))) if self.version else {}
@@ -43,6 +44,8 @@ class Store(Mapping[str, DataFrame]):
         self._run_id = uuid4().hex[:12]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"{self.root} has no table {name}")
         return self._read(self._tables[name])
 
     def __contains__(self, name: object) -> bool:
@@ -96,9 +99,11 @@ class Store(Mapping[str, DataFrame]):
             *([] if partition_by else [f"if(_refused, NULL, true) AS {split}"]),
         )
         folder = self._write_files(name, _gathered(rows, partition_by), split)
+        quarantine = f"{folder}/{split}={_NO_VALUE}"
         accepted = self._describe(folder if partition_by else f"{folder}/{split}=true", rows[columns], partition_by)
+        accepted["folders"] = [partition for partition in accepted["folders"] if partition != quarantine]
         self._extend(name, accepted)
-        self._tables[quarantine_of(name)] = self._describe(f"{folder}/{split}={_NO_VALUE}", rows[quarantine_columns])
+        self._tables[quarantine_of(name)] = self._describe(quarantine, rows[quarantine_columns])
         return self._read(accepted)
 
     def forget(self, name: str) -> None:
@@ -112,8 +117,15 @@ class Store(Mapping[str, DataFrame]):
         self.version += 1
 
     def _latest_version(self) -> int:
-        manifests = self._folder.children(_VERSIONS, "*.json")
-        return int(manifests[-1].removesuffix(".json")) if manifests else 0
+        """Versions are consecutive, so the last is found without listing a long history."""
+
+        def is_unpublished(version: int) -> bool:
+            return not self._folder.exists(_manifest_name(version))
+
+        bound = 1
+        while not is_unpublished(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_unpublished)
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> dict:
         return self._describe(self._write_files(name, _gathered(rows, partition_by), partition_by), rows, partition_by)

@@ -1,15 +1,20 @@
 """The shared folder for intermediate results, and for outputs whose caller names no folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ciranda.sources.files import Folder
+from ciranda.sources.files import ScratchFolder
+
+_scoped_scratch: ContextVar[ScratchFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
-@cache
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext
@@ -18,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    return tempfile.mkdtemp(prefix="ciranda-")
+    return _local_folder()
 
 
 def new_output_folder(spark: SparkSession) -> str:
@@ -26,18 +31,36 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
-@cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).create_scratch()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
     The copy outlives any executor, ends the lineage, and gives the optimizer its true size. It
-    lasts until the application ends.
+    lasts until the enclosing ``scratch_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    scratch = _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
+    path = scratch.path(uuid4().hex)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever the block materializes when it ends, so a long-running application does not pile up copies."""
+    scratch = ScratchFolder(spark.sparkContext, shared_folder(spark))
+    token = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        scratch.remove()
+
+
+@cache
+def _application_scratch(context: SparkContext, parent: str) -> ScratchFolder:
+    return ScratchFolder(context, parent)
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="ciranda-")

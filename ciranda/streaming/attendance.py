@@ -43,7 +43,11 @@ def attendance_ingest_stream(
     root = output or new_output_folder(spark)
     arrivals = stream_extract(spark, source, ATTENDANCE.name, files_per_batch)
     store = run_into_store(
-        arrivals, root, REFUSED_ARRIVALS, lambda batch: ingest_attendance(Revision(spark, source, root), batch), interval
+        arrivals,
+        root,
+        REFUSED_ARRIVALS,
+        lambda batch: ingest_attendance(Revision(spark, source, root), batch),
+        interval,
     )
     columns = ("pk_frequencia", "fk_matricula", "data_aula")
     accepted = store[ATTENDANCE.name].selectExpr(*columns, "'aceita' AS resultado")

@@ -4,14 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ciranda.enrolment.allocation import CLOSURE_COLUMNS, REQUEST_COLUMNS, allocate_seats
-from ciranda.enrolment.effects import (
-    CLOSURE_JOURNAL,
-    REQUEST_JOURNAL,
-    apply_decisions,
-    highest_enrolment_key,
-    record_decisions,
-)
+from ciranda.enrolment.allocation import CLOSURE_COLUMNS, REQUEST_COLUMNS
+from ciranda.enrolment.effects import CLOSURE_JOURNAL, REQUEST_JOURNAL, apply_writes, highest_enrolment_key
 from ciranda.operators.relational import union_all
 from ciranda.settings import CENTRE_LIMIT, RUN_DATE
 from ciranda.sources.catalog import FEED
@@ -54,14 +48,11 @@ def apply_feed_batch(revision: Revision, batch: DataFrame, run_date: date, centr
     The feed cannot know the keys that the stream hands out, so a closure can name only an enrolment
     that was stored when the stream began.
     """
-    decided = allocate_seats(
-        revision.tables,
+    apply_writes(
+        revision,
         run_date,
         centre_limit,
         requests=revision.pending(REQUEST_JOURNAL, "matricular", columns=REQUEST_COLUMNS, feed=batch),
         closures=revision.pending(CLOSURE_JOURNAL, "encerrar", columns=CLOSURE_COLUMNS, feed=batch),
         highest_closable=highest_enrolment_key(revision, "inicio_fluxo_matriculas"),
     )
-    apply_decisions(revision, run_date, *decided)
-    record_decisions(revision, *decided)
-    revision.publish()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ciranda.operators.relational import no_rows
 from ciranda.sources.store import Store
+from ciranda.sources.workspace import scratch_scope
 
 
 def run_into_store(
@@ -18,11 +19,16 @@ def run_into_store(
     the next run resumes from it. Returns the store as last published.
     """
     spark = stream.sparkSession
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(spark):
+            apply_batch(batch)
+
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{root}/_streams/{table}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(handle)
         .start()
     )
     try:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import age_on, band_for_age, class_band
 from ciranda.functions.identifiers import student_code
-from ciranda.operators.merge import missing_rows
+from ciranda.operators.merge import missing_rows, update_rows
 from ciranda.operators.numbering import with_fresh_keys
 from ciranda.settings import PAYROLL_CATEGORY
 from ciranda.sources.extracts import Tables
@@ -26,12 +26,20 @@ class Dimension:
     natural_key: str
     members: Callable[[Tables, date], DataFrame]
 
-    def load(self, t: Tables, star: Store, run_date: date) -> None:
-        """Append the members that are not stored yet, keyed in natural-key order. Stored rows never change."""
-        stored = star.get(self.name)
-        new = missing_rows(self.members(t, run_date), stored, [self.natural_key])
-        keyed = with_fresh_keys(new, self.surrogate_key, [self.natural_key], stored)
-        star.append(self.name, keyed.selectExpr(self.surrogate_key, *new.columns))
+    def load(self, t: Tables, star: Store, run_date: date, refresh: bool = False) -> None:
+        """Add the members that are not stored yet, keyed in natural-key order.
+
+        Stored members keep their surrogate key and validity, and without ``refresh`` everything else.
+        """
+        members, stored = self.members(t, run_date), star.get(self.name)
+        new = missing_rows(members, stored, [self.natural_key])
+        new = with_fresh_keys(new, self.surrogate_key, [self.natural_key], stored)
+        new = new.selectExpr(self.surrogate_key, *members.columns)
+        if refresh and stored is not None:
+            attributes = members.drop("dt_inicio", "dt_fim", "fl_atual")
+            star.replace(self.name, update_rows(stored, attributes, self.natural_key).union(new))
+        else:
+            star.append(self.name, new)
 
     def keys(self, star: Tables, natural_key_as: str) -> DataFrame:
         """The surrogate key of each member's current version, beside its natural key under another name."""

@@ -18,14 +18,17 @@ from ciranda.sources.views import movements, once_each, parents
 from ciranda.sources.workspace import materialize
 from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUDENT, Dimension
 
+_REJECTION_COLUMNS = ("data_fato", "motivo", "registro")
+_FLAGGED_STATUSES = ("cancelada", "concluida", "ativa")
+
 
 @dataclass(frozen=True)
 class Fact:
     """A fact table.
 
     ``candidates`` takes the operational tables, the star and the run date, and gives a row per source
-    record: the fact's columns, the record's own date in ``data_fato``, and a ``motivo`` if it cannot
-    be loaded. A load changes only the ``refreshed`` columns of stored rows.
+    record: the fact's columns, followed by those of ``_rejection``. An ordinary load changes only the
+    ``refreshed`` columns of stored rows.
     """
 
     name: str
@@ -36,13 +39,16 @@ class Fact:
     partition_by: str | None = None
     refreshed: tuple[str, ...] = ()
 
-    def load(self, t: Tables, star: Store, run_date: date) -> DataFrame:
-        """Bring the stored fact and its rejected rows up to date, and return the rows that were loaded."""
+    def load(self, t: Tables, star: Store, run_date: date, refresh: bool = False) -> DataFrame:
+        """Bring the stored fact and its rejected rows up to date, and return the rows that were loaded.
+
+        With ``refresh``, stored rows take the current value of every column.
+        """
         rows = self.candidates(t, star, run_date).withColumn("dt_carga", midnight(run_date))
-        columns = [column for column in rows.columns if column not in ("data_fato", "motivo")]
-        rejected_columns = [*self.natural_key, "data_fato", "motivo"]
-        stored = star.get(self.name)
-        if stored is None or not self.refreshed:
+        columns = [column for column in rows.columns if column not in _REJECTION_COLUMNS]
+        rejected_columns = [*self.natural_key, *_REJECTION_COLUMNS]
+        refreshed, stored = columns if refresh else self.refreshed, star.get(self.name)
+        if stored is None or not refreshed:
             new = missing_rows(rows, stored, self.natural_key)
             return star.append_or_quarantine(
                 self.name, new, F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
@@ -50,29 +56,30 @@ class Fact:
         rows = materialize(rows)
         loadable = rows.where("motivo IS NULL").selectExpr(*columns)
         star.replace(quarantine_of(self.name), rows.where("motivo IS NOT NULL").selectExpr(*rejected_columns))
-        upsert_into(star, self.name, loadable, self.natural_key, [*self.refreshed, "dt_carga"], self.partition_by)
+        self._upsert(star, loadable, [*refreshed, "dt_carga"])
         return loadable
 
+    def _upsert(self, star: Store, batch: DataFrame, refreshed: list[str]) -> None:
+        """Of a fact stored by month, rewrite only the months that hold or gain one of the batch's keys."""
+        stored, key, month = star[self.name], list(self.natural_key), self.partition_by
+        if not month:
+            star.replace(self.name, upsert(stored, batch, key, refreshed))
+            return
+        touched = stored.join(batch, key, "left_semi").select(month).union(batch.select(month))
+        months = [row[month] for row in touched.distinct().collect()]
+        merged = upsert(stored.where(F.col(month).isin(months)), batch, key, refreshed)
+        star.replace_partitions(self.name, merged, month, months)
 
-def upsert_into(
-    star: Store, name: str, batch: DataFrame, key: tuple[str, ...], refreshed: list[str], partition_by: str | None
-) -> None:
-    """Upsert a batch into a stored table, rewriting only the months that hold or gain one of its keys."""
-    stored = star[name]
-    if not partition_by:
-        star.replace(name, upsert(stored, batch, key, refreshed))
-        return
-    touched = stored.join(batch, list(key), "left_semi").select(partition_by).union(batch.select(partition_by))
-    months = [month for (month,) in touched.distinct().collect()]
-    merged = upsert(stored.where(F.col(partition_by).isin(months)), batch, key, refreshed)
-    star.replace_partitions(name, merged, partition_by, months)
 
+def _rejection(records: DataFrame, day: str, **missing: str) -> list[Column]:
+    """A record's own date, why it cannot be loaded (null if it can), and the record as it came.
 
-def _rejection(day: str, **missing: str) -> list[Column]:
-    """``data_fato``, and as ``motivo`` the first reason whose condition holds, or a date off the calendar."""
+    The reason is the first of ``missing`` whose condition holds, or else a date off the calendar.
+    """
     reasons = [F.when(F.expr(condition), reason) for reason, condition in missing.items()]
     reasons.append(F.when(~in_calendar(day), "fora_do_calendario"))
-    return [F.col(day).alias("data_fato"), F.coalesce(*reasons).alias("motivo")]
+    values = F.col(day), F.coalesce(*reasons), F.struct(*records.columns)
+    return [value.alias(name) for name, value in zip(_REJECTION_COLUMNS, values, strict=True)]
 
 
 def _attendance(t: Tables, star: Tables, run_date: date) -> DataFrame:
@@ -87,30 +94,31 @@ def _attendance(t: Tables, star: Tables, run_date: date) -> DataFrame:
         .join(STAFF.keys(star, "fk_funcionario"), "fk_funcionario")
     )
     classes = CLASS.keys(star, "fk_turma").join(teachers, "fk_turma", "left")
-    enrolments = parents(t, "tb_matricula", "fk_aluno", "fk_turma")
-    enrolments = lookup(enrolments.join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left"), classes, "fk_turma", "left")
+    enrolments = (
+        parents(t, "tb_matricula", "fk_aluno", "fk_turma")
+        .join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left")
+        .transform(lookup, classes, "fk_turma", "left")
+    )
     fallback_staff = scalar(star[STAFF.name], "min_by(sk_funcionario, nk_funcionario)")
-    return (
-        once_each(t["tb_frequencia"], "fk_matricula", "data_aula", "presente", "motivo_falta")
-        .join(enrolments, "fk_matricula", "left")
-        .select(
-            F.col("pk_frequencia").alias("nk_frequencia"),
-            F.col("fk_matricula").alias("nk_matricula"),
-            date_key("data_aula").alias("sk_tempo"),
-            "sk_aluno",
-            "sk_turma",
-            F.coalesce("sk_funcionario", fallback_staff).alias("sk_funcionario"),
-            flag("presente").alias("presente"),
-            flag("NOT presente").alias("ausente"),
-            "motivo_falta",
-            month_label("data_aula").alias("mes_referencia"),
-            *_rejection(
-                "data_aula",
-                matricula_desconhecida="fk_aluno IS NULL",
-                aluno_desconhecido="sk_aluno IS NULL",
-                turma_desconhecida="sk_turma IS NULL",
-            ),
-        )
+    records = once_each(t["tb_frequencia"], "fk_matricula", "data_aula", "presente", "motivo_falta")
+    return records.join(enrolments, "fk_matricula", "left").select(
+        F.col("pk_frequencia").alias("nk_frequencia"),
+        F.col("fk_matricula").alias("nk_matricula"),
+        date_key("data_aula").alias("sk_tempo"),
+        "sk_aluno",
+        "sk_turma",
+        F.coalesce("sk_funcionario", fallback_staff).alias("sk_funcionario"),
+        flag("presente").alias("presente"),
+        flag("NOT presente").alias("ausente"),
+        "motivo_falta",
+        month_label("data_aula").alias("mes_referencia"),
+        *_rejection(
+            records,
+            "data_aula",
+            matricula_desconhecida="fk_aluno IS NULL",
+            aluno_desconhecido="sk_aluno IS NULL",
+            turma_desconhecida="sk_turma IS NULL",
+        ),
     )
 
 
@@ -122,17 +130,13 @@ def _finance(t: Tables, star: Tables, run_date: date) -> DataFrame:
     """
     payroll = "tipo_movimento = 'pagamento'"
     transfers = parents(t, "tb_repasse", "nome_programa", F.col("mes_referencia").alias("mes_repasse"))
+    records = movements(t)
     return (
-        movements(t)
-        .withColumns(
-            {
-                "nome_categoria": F.expr(f"if({payroll}, '{PAYROLL_CATEGORY}', nome_categoria)"),
-                "fk_funcionario": F.expr(f"if({payroll}, fk_funcionario, NULL)"),
-            }
-        )
+        records.withColumn("category", F.expr(f"if({payroll}, '{PAYROLL_CATEGORY}', nome_categoria)"))
+        .withColumn("payee", F.expr(f"if({payroll}, fk_funcionario, NULL)"))
         .join(transfers.join(PROGRAMME.keys(star, "nome_programa"), "nome_programa"), "fk_repasse", "left")
-        .join(CATEGORY.keys(star, "nome_categoria"), "nome_categoria", "left")
-        .join(STAFF.keys(star, "fk_funcionario"), "fk_funcionario", "left")
+        .join(CATEGORY.keys(star, "category"), "category", "left")
+        .join(STAFF.keys(star, "payee"), "payee", "left")
         .select(
             "tipo_movimento",
             F.col("pk_despesa").alias("nk_movimento"),
@@ -145,6 +149,7 @@ def _finance(t: Tables, star: Tables, run_date: date) -> DataFrame:
             F.expr(f"if({payroll}, mes_referencia, mes_repasse) AS mes_referencia"),
             month_label("data_despesa").alias("mes_movimento"),
             *_rejection(
+                records,
                 "data_despesa",
                 repasse_desconhecido="sk_programa IS NULL",
                 funcionario_desconhecido=f"{payroll} AND sk_funcionario IS NULL",
@@ -155,9 +160,9 @@ def _finance(t: Tables, star: Tables, run_date: date) -> DataFrame:
 
 def _enrolment(t: Tables, star: Tables, run_date: date) -> DataFrame:
     """An enrolment without an end date has lasted until the run date."""
+    records = t["tb_matricula"]
     return (
-        t["tb_matricula"]
-        .join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left")
+        records.join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left")
         .join(CLASS.keys(star, "fk_turma"), "fk_turma", "left")
         .select(
             F.col("pk_matricula").alias("nk_matricula"),
@@ -168,13 +173,13 @@ def _enrolment(t: Tables, star: Tables, run_date: date) -> DataFrame:
             "situacao_matricula",
             F.expr(f"datediff(coalesce(data_encerramento, DATE'{run_date}'), data_matricula) AS dias_matriculado"),
             *(flag(f"situacao_matricula = '{status}'").alias(f"fl_{status}") for status in _FLAGGED_STATUSES),
-            *_rejection("data_matricula", aluno_desconhecido="sk_aluno IS NULL", turma_desconhecida="sk_turma IS NULL"),
+            *_rejection(
+                records, "data_matricula", aluno_desconhecido="sk_aluno IS NULL", turma_desconhecida="sk_turma IS NULL"
+            ),
         )
     )
 
 
-_FLAGGED_STATUSES = ("cancelada", "concluida", "ativa")
-
 ATTENDANCE = Fact(
     "ft_frequencia",
     natural_key=("nk_frequencia",),

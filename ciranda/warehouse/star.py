@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ciranda.operators.concurrency import run_together
 from ciranda.operators.merge import missing_rows
 from ciranda.operators.relational import union_all
-from ciranda.sources.extracts import Tables
+from ciranda.sources.extracts import Source, Tables, open_tables
 from ciranda.sources.store import Store
 from ciranda.warehouse.calendar import CALENDAR, load_calendar
 from ciranda.warehouse.dimensions import DIMENSIONS
@@ -22,17 +22,19 @@ class UnresolvedKey(RuntimeError):
     """A loaded fact row holds a key that its dimension lacks; the load was not published."""
 
 
-def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FACTS) -> Store:
+def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FACTS, refresh: bool = False) -> Store:
     """Load some facts and the dimensions they need, check the loaded keys, and publish.
 
-    Dimensions are written and read back before any fact, so facts see lasting surrogate keys.
+    Dimensions are written and read back before any fact, so facts see lasting surrogate keys. With
+    ``refresh``, stored rows also take their source's current values.
     """
     dimensions = dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions)
-    loads = [partial(dimension.load, t, star, run_date) for dimension in dimensions]
+    loads = [partial(dimension.load, t, star, run_date, refresh) for dimension in dimensions]
     run_together(star.spark, [*loads, partial(load_calendar, star)])
 
     def load_and_check(fact: Fact) -> None:
-        if unresolved := unresolved_keys(fact.load(t, star, run_date), fact, star).first():
+        loaded = fact.load(t, star, run_date, refresh)
+        if unresolved := unresolved_keys(loaded, fact, star).orderBy("dimensao", "chave").first():
             raise UnresolvedKey(f"{fact.name} names key {unresolved.chave}, which {unresolved.dimensao} lacks")
 
     run_together(star.spark, (partial(load_and_check, fact) for fact in facts))
@@ -40,6 +42,14 @@ def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FA
     return star
 
 
+def star_with(spark: SparkSession, source: Source, run_date: date, *facts: Fact) -> Tables:
+    """The source if it is a warehouse that has these facts; otherwise a new one, loaded from it."""
+    tables = open_tables(spark, source, verify=True)
+    if all(fact.name in tables for fact in facts):
+        return tables
+    return load_star(tables, Store(spark), run_date, facts)
+
+
 def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:
     """The distinct ``dimensao`` and ``chave`` that rows of the fact name and the dimension lacks."""
     keys = [(CALENDAR, fact.date_key, "sk_tempo")]

@@ -6,6 +6,9 @@ import pytest
 from ciranda.session import build_session
 from tests.support.extracts import Extracts
 
+# Keeps small inputs spread over many partitions and joined by shuffle, as large ones would be.
+CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -60,5 +63,4 @@ def configure(spark):
 
 @pytest.fixture
 def like_a_cluster(configure):
-    """Keep small inputs spread over many partitions and joined by shuffle, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(CLUSTER_LIKE)

@@ -158,9 +158,13 @@ class _Generator:
         everything = dict(fk_aluno="tb_aluno", fk_aluno_2="tb_aluno", fk_responsavel="tb_responsavel")
         everything |= dict(fk_funcionario="tb_funcionario", fk_turma="tb_turma")
         self.table(
-            "tb_aluno_responsavel", 150, lambda: dict(**ends(**everything), responsavel_legal=self.mostly(True, False, None))
+            "tb_aluno_responsavel",
+            150,
+            lambda: dict(**ends(**everything), responsavel_legal=self.mostly(True, False, None)),
+        )
+        self.table(
+            "tb_vinculo_familiar", 70, lambda: dict(**ends(**everything), tipo_vinculo=self.mostly("primo", None))
         )
-        self.table("tb_vinculo_familiar", 70, lambda: dict(**ends(**everything), tipo_vinculo=self.mostly("primo", None)))
         self.table("tb_professor_turma", 30, lambda: ends(**everything))
         self.add("tb_professor_turma", origem="TB_PROFESSOR_TURMA", **ends(**everything))
 
@@ -187,7 +191,9 @@ class _Generator:
             ),
         )
         self.table("tb_gasto", 45, spending)
-        self.table("tb_pagamento_funcionario", 45, lambda: dict(**spending(), situacao=self.mostly("pago", "paga", None)))
+        self.table(
+            "tb_pagamento_funcionario", 45, lambda: dict(**spending(), situacao=self.mostly("pago", "paga", None))
+        )
         self.table("tb_fatura", 30, spending)
         self.add("tb_gasto", **spending() | dict(origem="tb_outra", nome_categoria="Elsewhere"))
         self.table(

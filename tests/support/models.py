@@ -161,8 +161,8 @@ class Network:
             if self.students[key]["situacao_aluno"] == "ativo":
                 self.students[key]["situacao_aluno"] = "concluido"
         closing = sorted(key for key, row in self.enrolments.items() if row["fk_aluno"] in leavers)
-        closed = [self.close({"fk_matricula": key, "situacao": "concluida", "data_informada": RUN_DATE}) for key in closing]
-        return [row for row in closed if row]
+        writes = ({"fk_matricula": key, "situacao": "concluida", "data_informada": RUN_DATE} for key in closing)
+        return [row for row in map(self.close, writes) if row]
 
     def enqueue(self, write: dict) -> str:
         student, group, status = write["fk_aluno"], write["fk_turma"], write["situacao"]
@@ -215,7 +215,8 @@ class Network:
         return write["fk_aluno"], accepted
 
     def _incomplete(self, write: dict) -> bool:
-        return not (write["fk_aluno"] in self.students and write["fk_turma"] in self.classes and write["data_informada"])
+        known = write["fk_aluno"] in self.students and write["fk_turma"] in self.classes
+        return not known or write["data_informada"] is None
 
     def _waiting(self) -> list[dict]:
         return [entry for entry in self.entries.values() if entry["status_espera"] == "aguardando"]
