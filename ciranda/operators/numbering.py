@@ -22,7 +22,9 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], wit
     """Number the rows from 1 in an order without ties, starting again in each non-null ``within`` group."""
     sliced = materialize(_slice(rows, [*within, *order]))
     if not within:
-        return sliced.withColumn(name, _earlier_slices(sliced, "1") + F.expr("_row + 1")).drop("_slice", "_row")
+        # Each slice is written to a file of its own, so a single file has nothing before it.
+        earlier = _earlier_slices(sliced, "1") if len(sliced.inputFiles()) > 1 else F.lit(0)
+        return sliced.withColumn(name, earlier + F.expr("_row + 1")).drop("_slice", "_row")
 
     runs = sliced.groupBy(*within, "_slice").agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
     through_run = F.sum("_size").over(Window.partitionBy(*within).orderBy("_slice"))
@@ -30,17 +32,21 @@ def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], wit
     return lookup(sliced, shifts, [*within, "_slice"]).selectExpr(*rows.columns, f"_shift + _row + 1 AS {name}")
 
 
+def with_earlier_total(rows: DataFrame, name: str, weight: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add the sum of an integer ``weight`` over all earlier rows, in an order without ties."""
+    through_row = F.expr(f"sum({weight})").over(Window.partitionBy("_slice").orderBy("_row"))
+    sliced = materialize(_slice(rows, order).withColumn(name, through_row - F.expr(weight)))
+    return sliced.withColumn(name, _earlier_slices(sliced, weight) + F.col(name)).drop("_slice", "_row")
+
+
 def with_rank(rows: DataFrame, name: str, by: Sequence[str], descending: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows that sort strictly earlier on the non-null columns ``by``.
 
     Only distinct values are sorted, each weighted by its number of rows, so a large tie is free.
     """
     order = [F.desc(column) if column in descending else F.asc(column) for column in by]
-    values = _slice(rows.groupBy(*by).agg(F.count("*").alias("_ties")), order)
-    through_value = F.sum("_ties").over(Window.partitionBy("_slice").orderBy("_row"))
-    values = materialize(values.withColumn("_through", through_value))
-    ranks = values.select(*by, (_earlier_slices(values, "_ties") + F.expr("_through - _ties + 1")).alias(name))
-    return rows.join(ranks, list(by)).select(*rows.columns, name)
+    values = with_earlier_total(rows.groupBy(*by).agg(F.count("*").alias("_ties")), "_earlier", "_ties", order)
+    return lookup(rows, values, by).selectExpr(*rows.columns, f"_earlier + 1 AS {name}")
 
 
 def with_fresh_keys(rows: DataFrame, key: str, order: Sequence[Column | str], stored: DataFrame | None) -> DataFrame:
@@ -57,8 +63,6 @@ def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _earlier_slices(sliced: DataFrame, weight: str) -> Column:
     """The total weight of the slices before a row's own. Collects one number per shuffle partition."""
-    if weight == "1" and len(sliced.inputFiles()) == 1:
-        return F.lit(0)
     sizes = dict(sliced.groupBy("_slice").agg(F.expr(f"sum({weight})")).collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
     return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")

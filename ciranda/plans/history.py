@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import date_key, midnight
+from ciranda.operators.keysets import difference, key_set, numbered_keys
 from ciranda.operators.merge import merge_history, missing_rows, upsert
 from ciranda.operators.numbering import with_fresh_keys
-from ciranda.operators.relational import top_per_group
+from ciranda.operators.relational import scalar, top_per_group
 from ciranda.settings import BACKFILL_CUTOFFS, FEED_START, RUN_DATE
 from ciranda.sources.catalog import FEED, STUDENT_STATUSES
 from ciranda.sources.extracts import Source, Tables, entered_before, open_tables
@@ -35,15 +36,20 @@ def assign_fact_keys(
     batches = {str(day): attendance.where(F.col("data_aula") < day) for day in cutoffs if str(day) not in loads}
     for extent, batch in (batches | {"all": attendance}).items():
         loads.append(extent)
-        new, stored = batch.selectExpr("pk_frequencia AS nk_frequencia").distinct(), store.get(ATTENDANCE_KEYS)
-        if stored is not None:
-            new = new.join(stored, "nk_frequencia", "left_anti")
-        keyed = with_fresh_keys(new, "pk_ft_frequencia", ["nk_frequencia"], stored)
+        keyed = _new_attendance_keys(batch, store.get(ATTENDANCE_KEYS))
         store.append(ATTENDANCE_KEYS, keyed.withColumn("carga", F.lit(len(loads))))
         store.publish()
     return store[ATTENDANCE_KEYS]
 
 
+def _new_attendance_keys(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    unkeyed, highest = key_set(batch, "pk_frequencia"), F.lit(0)
+    if stored is not None:
+        unkeyed = difference(unkeyed, key_set(stored, "nk_frequencia"))
+        highest = scalar(stored, "coalesce(max(pk_ft_frequencia), 0)")
+    return numbered_keys(unkeyed).select("key", highest + F.col("position")).toDF("nk_frequencia", "pk_ft_frequencia")
+
+
 def finance_fact_upsert(
     spark: SparkSession,
     source: Source,

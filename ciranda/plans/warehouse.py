@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label, month_of_key
 from ciranda.operators.concurrency import run_together
+from ciranda.operators.keysets import distinct_keys, key_set
 from ciranda.operators.relational import union_all
 from ciranda.quality.totals import reconciliation_totals, row_counts
 from ciranda.settings import BACKFILL_CUTOFFS, CALENDAR_END, CALENDAR_START, RUN_DATE
 from ciranda.sources.extracts import Source, entered_before, open_tables
 from ciranda.sources.store import Store, quarantine_of
-from ciranda.sources.views import once_each
 from ciranda.warehouse.calendar import CALENDAR, load_calendar
 from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUDENT, Dimension
 from ciranda.warehouse.facts import ATTENDANCE, ENROLMENT, FACTS, FINANCE, Fact
@@ -91,10 +91,13 @@ def calendar_with_attendance(
     star = Store(spark, output)
     load_calendar(star, first_day, last_day)
     star.publish()
-    records = once_each(open_tables(spark, source)["tb_frequencia"], F.col("data_aula").alias("data_completa"))
+    recorded = (
+        key_set(open_tables(spark, source)["tb_frequencia"], "pk_frequencia", "data_aula")
+        .groupBy(F.col("data_aula").alias("data_completa"))
+        .agg(distinct_keys().alias("records"))
+    )
     days = star[CALENDAR].where(F.col("data_completa").between(first_day, last_day))
-    counted = days.join(records.groupBy("data_completa").count(), "data_completa", "left")
-    return counted.selectExpr(*days.columns, "coalesce(count, 0) AS total_aulas")
+    return days.join(recorded, "data_completa", "left").selectExpr(*days.columns, "coalesce(records, 0) AS total_aulas")
 
 
 def student_dimension(

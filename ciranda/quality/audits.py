@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ciranda.functions.dates import age_on
 from ciranda.functions.identifiers import cpf_fault, malformed_contact_sql
 from ciranda.operators.merge import missing_rows
-from ciranda.operators.relational import union_all
+from ciranda.operators.relational import lookup, union_all
 from ciranda.quality.rules import CHECK_RULE, DOMAIN_RULES, any_broken, list_rules, row_rules
 from ciranda.settings import MAX_AGE, MIN_AGE
-from ciranda.sources.catalog import REDELIVERED, TABLES, EntryList, Table, children_of
+from ciranda.sources.catalog import REDELIVERED, TABLES, EntryList, Table, children_of, declared_tables
 from ciranda.sources.extracts import Source, Tables, open_tables
+from ciranda.sources.workspace import materialize
 
 # The tables whose unique key holds free text, where people may spell one value in several ways.
 _FREE_TEXT_KEYS = ("tb_turma", "tb_repasse", "tb_gasto", "tb_fatura")
@@ -31,7 +32,7 @@ def audit_checks(spark: SparkSession, source: Source) -> DataFrame:
 def _broken_rules(t: Tables, kinds: Collection[str]) -> DataFrame:
     """One row per row and broken rule. Each table is scanned once, and only faulty rows are expanded."""
     findings = []
-    for table in TABLES.values():
+    for table in declared_tables(t):
         rules = [rule for rule in row_rules(table) + list_rules(table) if rule.kind in kinds]
         if not rules:
             continue
@@ -52,7 +53,7 @@ def audit_tax_ids(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     people = union_all(
         t[table.name].selectExpr(*_identity(table), f"{field.name} AS cpf")
-        for table in TABLES.values()
+        for table in declared_tables(t)
         for field in table.fields
         if field.is_cpf
     )
@@ -75,7 +76,7 @@ def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of rows that share a unique key, redelivered records, and lists that repeat a value."""
     t = open_tables(spark, source)
     findings = []
-    for table in TABLES.values():
+    for table in declared_tables(t):
         for key in table.unique_keys:
             findings += _shared_key(t[table.name], table, key)
         findings += [_repeated_entries(t[table.name], table, entries) for entries in table.lists]
@@ -88,13 +89,14 @@ def _shared_key(rows: DataFrame, table: Table, key: tuple[str, ...]) -> list[Dat
             f"'{table.name}' AS tabela", f"'{columns}' AS colunas", f"{lowest} AS menor_chave", f"{size} AS ocorrencias"
         )
 
-    records, copies, size = rows.dropna(subset=list(key)), [], F.count("*")
+    records, copies = rows.dropna(subset=list(key)), []
     if table.name in REDELIVERED:
-        records = records.groupBy(table.key, *key).agg(F.count("*").alias("deliveries"))
+        # Copies share their unique key too, so only rows whose key recurs need to be told apart by record.
+        recurring = materialize(records.groupBy(*key).count().where("count > 1").drop("count"))
+        records = lookup(records, recurring, key, "left_semi").groupBy(table.key, *key)
+        records = materialize(records.agg(F.count("*").alias("deliveries")))
         copies = [finding(records, table.key, table.key, "deliveries")]
-        # Using the same columns as the first finding lets Spark reuse its shuffle for the second.
-        size = F.expr("count_if(deliveries > 0)")
-    groups = records.groupBy(*key).agg(F.min(table.key).alias("lowest"), size.alias("records"))
+    groups = records.groupBy(*key).agg(F.min(table.key).alias("lowest"), F.count("*").alias("records"))
     return [finding(groups, ",".join(key), "lowest", "records"), *copies]
 
 
@@ -144,10 +146,10 @@ def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign keys that name no existing row. All keys into one parent share a single join with it."""
     t = open_tables(spark, source)
     orphans = []
-    for parent in TABLES.values():
+    for parent in declared_tables(t):
         pointers = [
             t[child.name].selectExpr(*_identity(child), f"'{field.name}' AS coluna", f"{field.name} AS valor")
-            for child, field in children_of(parent.name)
+            for child, field in children_of(parent.name, t)
         ]
         if pointers:
             known = t[parent.name].selectExpr(f"{parent.key} AS valor")

@@ -4,7 +4,7 @@ Parquet enforces none of these rules. Readers take their schemas from here, and
 and cascades are all generated from the same declarations.
 """
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from enum import Enum
 
@@ -44,7 +44,12 @@ class OnDelete(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """A column and its rules. ``check`` is a SQL condition; a null result passes it."""
+    """A column and its rules.
+
+    ``check`` is a SQL condition that a null result passes. ``differs_from`` names a column that may
+    not hold the same value, ``contact_kind`` the column that says whether this one is a phone number
+    or an e-mail address, and ``parent`` the table that a foreign key points at.
+    """
 
     name: str
     type: str = "string"
@@ -75,7 +80,11 @@ class EntryList:
 
 @dataclass(frozen=True)
 class Table:
-    """An operational table. ``stacked_in`` names the extract that it shares with others, by ``origem``."""
+    """An operational table.
+
+    ``stacked_in`` names the extract that it shares with others, by ``origem``. An ``optional`` table
+    feeds no report; it is audited, counted and loaded only if a source has it.
+    """
 
     name: str
     key: str
@@ -83,6 +92,7 @@ class Table:
     unique_keys: tuple[tuple[str, ...], ...]
     lists: tuple[EntryList, ...] = ()
     stacked_in: str | None = None
+    optional: bool = False
 
     @property
     def foreign_keys(self) -> tuple[Field, ...]:
@@ -311,6 +321,68 @@ _DECLARED = (
         unique_keys=(("nome_categoria", "descricao", "data_despesa"),),
         stacked_in="tb_despesa",
     ),
+    Table(
+        "tb_conta",
+        key="pk_conta",
+        fields=(
+            Field("nome_conta", max_length=50),
+            Field("banco", max_length=60),
+            Field("agencia", max_length=10),
+            Field("numero_conta", max_length=20),
+            Field("saldo", MONEY, check="saldo >= 0", default=0),
+        ),
+        unique_keys=(("numero_conta",),),
+        optional=True,
+    ),
+    Table(
+        "tb_pagamento_fatura",
+        key="pk_pagamento_fatura",
+        fields=(
+            _foreign_key("fk_fatura", "tb_fatura"),
+            _foreign_key("fk_conta", "tb_conta"),
+            Field("data_pagamento", "date"),
+            _positive("valor_pago"),
+        ),
+        unique_keys=(("fk_fatura",),),
+        optional=True,
+    ),
+    Table(
+        "tb_registro_ponto",
+        key="pk_registro_ponto",
+        fields=(
+            _foreign_key("fk_funcionario", "tb_funcionario", OnDelete.CASCADE),
+            Field("data_registro", "date"),
+            Field("hora_entrada", "int"),
+            Field("hora_saida", "int", required=False),
+        ),
+        unique_keys=(("fk_funcionario", "data_registro"),),
+        optional=True,
+    ),
+    Table(
+        "tb_cargo",
+        key="pk_cargo",
+        fields=(
+            Field("nome_cargo", max_length=30),
+            Field("descricao_cargo", required=False, max_length=200),
+            _positive("carga_horaria_padrao", "int"),
+        ),
+        unique_keys=(("nome_cargo",),),
+        optional=True,
+    ),
+    Table(
+        "tb_programa_social",
+        key="pk_programa",
+        fields=(Field("nome_programa", max_length=50), Field("descricao", required=False, max_length=200)),
+        unique_keys=(("nome_programa",),),
+        optional=True,
+    ),
+    Table(
+        "tb_categoria_gastos",
+        key="pk_categoria",
+        fields=(Field("nome_categoria", max_length=60), Field("descricao", required=False, max_length=150)),
+        unique_keys=(("nome_categoria",),),
+        optional=True,
+    ),
 )
 
 TABLES = {table.name: table for table in _DECLARED}
@@ -381,6 +453,12 @@ def extract_schema(extract: str) -> str:
     return ", ".join(f"{name} {type_}" for name, type_ in EXTRACTS[extract].items())
 
 
-def children_of(parent: str) -> Iterator[tuple[Table, Field]]:
+def declared_tables(present: Container[str]) -> list[Table]:
+    """All required tables, and the optional ones whose name is ``present``."""
+    return [table for table in _DECLARED if not table.optional or table.name in present]
+
+
+def children_of(parent: str, present: Container[str]) -> Iterator[tuple[Table, Field]]:
     """Every foreign key that points at ``parent``, with the table that holds it."""
-    return ((table, field) for table in _DECLARED for field in table.foreign_keys if field.parent == parent)
+    for table in declared_tables(present):
+        yield from ((table, field) for field in table.foreign_keys if field.parent == parent)

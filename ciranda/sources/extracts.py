@@ -67,7 +67,9 @@ def open_tables(spark: SparkSession, source: Source, *, verify: bool = False) ->
             _verify_schema(name, dict(spark.read.parquet(path).dtypes))
         return spark.read.schema(extract_schema(name)).parquet(path)
 
-    tables = LazyTables({**EXTRACTS, **TABLES}, open_table)
+    folder = Folder(spark.sparkContext, source)
+    absent = {name for name, table in TABLES.items() if table.optional and not folder.exists(f"{name}.parquet")}
+    tables = LazyTables((name for name in {**EXTRACTS, **TABLES} if name not in absent), open_table)
     return tables
 
 

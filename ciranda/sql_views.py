@@ -8,7 +8,7 @@ from ciranda.reports.classes import centre_headcount, class_occupancy
 from ciranda.reports.finance import transfer_balance
 from ciranda.reports.students import student_directory
 from ciranda.settings import RUN_DATE
-from ciranda.sources.catalog import TABLES
+from ciranda.sources.catalog import declared_tables
 from ciranda.sources.extracts import Source, Tables, open_tables
 from ciranda.warehouse.marts import MARTS
 from ciranda.warehouse.star import STAR_TABLES
@@ -19,7 +19,7 @@ def create_operational_views(spark: SparkSession, source: Source, run_date: date
     t = open_tables(spark, source)
     summaries = {report.__name__: report(spark, t) for report in (transfer_balance, class_occupancy, centre_headcount)}
     summaries["student_directory"] = student_directory(spark, t, run_date=run_date)
-    return _create_views({name: t[name] for name in TABLES} | summaries)
+    return _create_views({table.name: t[table.name] for table in declared_tables(t)} | summaries)
 
 
 def create_warehouse_views(spark: SparkSession, warehouse: Source) -> list[str]:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.functions.numbers import flag, percentage
+from ciranda.operators.keysets import key_set, rows_outside
 from ciranda.operators.merge import missing_rows
-from ciranda.operators.relational import top_per_group
+from ciranda.operators.relational import top_per_group, union_all
 from ciranda.quality.screening import admissible_rows, explain_refusals
 from ciranda.settings import RISK_THRESHOLD
 from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import stream_extract
 from ciranda.sources.revision import ATTENDANCE_MONTH, Revision, stored_layout
 from ciranda.sources.store import Store, quarantine_of
-from ciranda.sources.views import add_up_sessions, once_each, parents
+from ciranda.sources.views import add_up_sessions, count_sessions, parents, session_month
 from ciranda.sources.workspace import materialize, new_output_folder
 from ciranda.streaming.runner import run_into_store
 
@@ -74,9 +75,12 @@ def ingest_attendance(revision: Revision, batch: DataFrame) -> None:
         batch = batch.unionByName(affected.join(displaced, key, "left_semi"))
     store.replace_partitions(ATTENDANCE.name, entering, ATTENDANCE_MONTH, rewritten)
 
-    refused = batch
-    for table in (ATTENDANCE.name, REFUSED_ARRIVALS):
-        refused = missing_rows(refused, _stored_months(store, table, ATTENDANCE_MONTH, months), [key])
+    settled = union_all(
+        _stored_months(store, table, ATTENDANCE_MONTH, months).select(key)
+        for table in (ATTENDANCE.name, REFUSED_ARRIVALS)
+        if table in store
+    )
+    refused = rows_outside(batch, key, key_set(settled, key))
     store.append(REFUSED_ARRIVALS, explain_refusals(refused.distinct(), ATTENDANCE, revision.tables), ATTENDANCE_MONTH)
     revision.publish()
 
@@ -106,14 +110,16 @@ def attendance_risk_stream(
 def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) -> None:
     """Add the records of one batch that were not counted before to the stored rates, and publish."""
     store, t, month = revision.store, revision.tables, "mes_referencia"
-    batch = batch.withColumn(month, month_label("data_aula"))
-    months = _months_of(batch, month)
-    records = once_each(batch, "fk_matricula", "presente", month)
-    uncounted = missing_rows(records, _stored_months(store, COUNTED_RECORDS, month, months), ["pk_frequencia"])
+    batch = batch.select("*", session_month())
+    keys = key_set(batch, "pk_frequencia", "mes")
+    arrived = materialize(keys.select(month_label("mes").alias(month), "word", "bits"))
+    months = _months_of(arrived, month)
+    uncounted = rows_outside(batch, "pk_frequencia", _stored_months(store, COUNTED_RECORDS, month, months))
+    store.append(COUNTED_RECORDS, arrived, month)
+
     counts = (
-        store.append(COUNTED_RECORDS, uncounted, month)
-        .groupBy("fk_matricula", month)
-        .agg(F.count("*").alias("total_aulas"), F.count_if("presente").alias("presencas"))
+        count_sessions(uncounted, "fk_matricula", "mes")
+        .withColumn(month, month_label("mes"))
         .join(parents(t, "tb_matricula", F.col("fk_aluno").alias("pk_aluno")), "fk_matricula")
     )
     counts = add_up_sessions(counts, "pk_aluno", month).join(t["tb_aluno"], "pk_aluno", "left_semi")

@@ -1,5 +1,6 @@
 """The attendance, finance and enrolment facts."""
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import date_key, in_calendar, midnight, month_label
 from ciranda.functions.numbers import flag
-from ciranda.operators.merge import missing_rows, upsert
+from ciranda.operators.keysets import key_set, rows_outside
+from ciranda.operators.merge import upsert
 from ciranda.operators.relational import lookup, scalar
 from ciranda.settings import PAYROLL_CATEGORY
+from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import Tables
 from ciranda.sources.store import Store, quarantine_of
 from ciranda.sources.views import movements, once_each, parents
@@ -32,6 +35,7 @@ class Fact:
     """
 
     name: str
+    source: str
     natural_key: tuple[str, ...]
     date_key: str
     dimensions: tuple[Dimension, ...]
@@ -44,19 +48,22 @@ class Fact:
 
         With ``refresh``, stored rows take the current value of every column.
         """
+        stored, insert_only = star.get(self.name), not (refresh or self.refreshed)
+        if stored is not None and insert_only:
+            # Loaded records are set aside at the source, so only new ones are deduplicated and joined.
+            unloaded = rows_outside(t[self.source], TABLES[self.source].key, key_set(stored, *self.natural_key))
+            t = ChainMap({self.source: unloaded}, t)
         rows = self.candidates(t, star, run_date).withColumn("dt_carga", midnight(run_date))
         columns = [column for column in rows.columns if column not in _REJECTION_COLUMNS]
         rejected_columns = [*self.natural_key, *_REJECTION_COLUMNS]
-        refreshed, stored = columns if refresh else self.refreshed, star.get(self.name)
-        if stored is None or not refreshed:
-            new = missing_rows(rows, stored, self.natural_key)
+        if stored is None or insert_only:
             return star.append_or_quarantine(
-                self.name, new, F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
+                self.name, rows, F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
             )
         rows = materialize(rows)
         loadable = rows.where("motivo IS NULL").selectExpr(*columns)
         star.replace(quarantine_of(self.name), rows.where("motivo IS NOT NULL").selectExpr(*rejected_columns))
-        self._upsert(star, loadable, [*refreshed, "dt_carga"])
+        self._upsert(star, loadable, columns if refresh else [*self.refreshed, "dt_carga"])
         return loadable
 
     def _upsert(self, star: Store, batch: DataFrame, refreshed: list[str]) -> None:
@@ -182,6 +189,7 @@ def _enrolment(t: Tables, star: Tables, run_date: date) -> DataFrame:
 
 ATTENDANCE = Fact(
     "ft_frequencia",
+    source="tb_frequencia",
     natural_key=("nk_frequencia",),
     date_key="sk_tempo",
     dimensions=(STUDENT, CLASS, STAFF),
@@ -190,6 +198,7 @@ ATTENDANCE = Fact(
 )
 FINANCE = Fact(
     "ft_financeiro",
+    source="tb_despesa",
     natural_key=("tipo_movimento", "nk_movimento"),
     date_key="sk_tempo",
     dimensions=(PROGRAMME, CATEGORY, STAFF),
@@ -199,6 +208,7 @@ FINANCE = Fact(
 )
 ENROLMENT = Fact(
     "ft_matricula",
+    source="tb_matricula",
     natural_key=("nk_matricula",),
     date_key="sk_tempo_inicio",
     dimensions=(STUDENT, CLASS),

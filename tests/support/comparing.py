@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from ciranda.expected_sql import expected_sql
-from ciranda.sources.catalog import EXTRACTS
+from tests.support.extracts import REQUIRED_EXTRACTS
 
 
 def _hashable(value):
@@ -44,7 +44,7 @@ def contents(tables: Mapping[str, DataFrame], names: Iterable[str] | None = None
 def run_sql(sql: str, source: str) -> tuple[list[str], Counter]:
     """The columns and rows of a DuckDB statement over a folder of extracts."""
     with duckdb.connect() as connection:
-        for extract in EXTRACTS:
+        for extract in REQUIRED_EXTRACTS:
             path = Path(source) / f"{extract}.parquet"
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(extract)
         result = connection.execute(sql)

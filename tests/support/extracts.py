@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 from ciranda.settings import RUN_DATE
 from ciranda.sources.catalog import EXTRACTS, FEED, MONEY, TABLES
 
+REQUIRED_TABLES = {name: table for name, table in TABLES.items() if not table.optional}
+REQUIRED_EXTRACTS = [name for name in EXTRACTS if name in REQUIRED_TABLES or name not in TABLES]
+
 _SCALAR_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -110,6 +113,10 @@ def _sound_row(table: str, key: int) -> dict:
         "tb_fatura": dict(
             data_despesa=day, valor=450, nome_categoria="Power", descricao=f"Bill {key}", situacao="paga"
         ),
+        "tb_conta": dict(nome_conta="Main", banco="Example Bank", agencia="0", numero_conta=str(key), saldo=0),
+        "tb_pagamento_fatura": dict(fk_fatura=1, fk_conta=1, data_pagamento=day, valor_pago=450),
+        "tb_registro_ponto": dict(fk_funcionario=1, data_registro=day, hora_entrada=8 * 3600),
+        "tb_cargo": dict(nome_cargo=f"Role {key}", carga_horaria_padrao=40),
     }[table]
 
 
@@ -118,7 +125,7 @@ class Extracts:
 
     def __init__(self, folder: Path):
         self.folder = folder
-        self.rows: dict[str, list[dict]] = {extract: [] for extract in EXTRACTS}
+        self.rows: dict[str, list[dict]] = {extract: [] for extract in REQUIRED_EXTRACTS}
         self._last_key = dict.fromkeys([*TABLES, FEED], 0)
 
     def add(self, table: str, key: int | None = None, **values) -> int:
@@ -163,7 +170,7 @@ class Extracts:
         columns = EXTRACTS[extract]
         assert values.keys() <= columns.keys(), values.keys() - columns.keys()
         money = {name: Decimal(value) for name, value in values.items() if columns[name] == MONEY and value is not None}
-        self.rows[extract].append(dict.fromkeys(columns) | values | money)
+        self.rows.setdefault(extract, []).append(dict.fromkeys(columns) | values | money)
 
 
 def _write_file(path: Path, extract: str, rows: list[dict]) -> None:

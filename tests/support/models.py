@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 
 from ciranda.settings import CENTRE_LIMIT, QUEUE_LIMIT, RUN_DATE
 from ciranda.sources.catalog import FEED, TABLES
-from tests.support.extracts import read_rows, valid_cpf
+from tests.support.extracts import REQUIRED_TABLES, read_rows, valid_cpf
 
 LOAD_TIME = datetime.combine(RUN_DATE, time())
 
@@ -76,7 +76,7 @@ def load_outcomes(source: str) -> dict[str, dict[int, str]]:
                 taken |= claims
         return outcomes.setdefault(name, decided)
 
-    return {name: load(name) for name in TABLES}
+    return {name: load(name) for name in REQUIRED_TABLES}
 
 
 class Network:

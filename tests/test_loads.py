@@ -6,19 +6,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ciranda.operators.cascade import delete_rows
 from ciranda.plans.delivery import full_run, report_pack_export
 from ciranda.plans.enrolment import daily_age_out, enrolment_admission
 from ciranda.plans.maintenance import delete_students_cascade, delete_transfers_set_null, remap_student_keys
 from ciranda.plans.operational import ENTRY_QUARANTINE, BatchRefused, operational_load, quarantine_finance_rows
 from ciranda.plans.students import student_defaults
 from ciranda.plans.warehouse import warehouse_load
+from ciranda.quality.audits import audit_checks, audit_foreign_keys
 from ciranda.reports import REPORTS
-from ciranda.sources.catalog import TABLES
-from ciranda.sources.extracts import SchemaMismatch
+from ciranda.sources.extracts import SchemaMismatch, open_tables
 from ciranda.sources.store import Store
 from ciranda.warehouse.marts import MARTS
 from tests.support.comparing import assert_matches_sql, bag, by_key, values
-from tests.support.extracts import Extracts, born_aged, contact, read_rows, shift
+from tests.support.extracts import REQUIRED_TABLES, Extracts, born_aged, contact, read_rows, shift
 from tests.support.generated import fill_randomly
 from tests.support.models import load_outcomes
 from tests.support.one_centre import fill_one_centre
@@ -70,16 +71,33 @@ def test_faulty_entries_leave_their_owner_and_stored_rows_beat_later_deliveries(
     }
 
 
+def test_optional_tables_are_audited_loaded_and_cascaded_when_delivered(spark, extracts, output):
+    for table in ("tb_funcionario", "tb_fatura", "tb_conta", *["tb_pagamento_fatura", "tb_registro_ponto"] * 2):
+        extracts.add(table)
+    overdrawn = extracts.add("tb_conta", saldo=-1)
+    extracts.add("tb_pagamento_fatura", fk_conta=overdrawn, fk_fatura=9)
+    extracts.add("tb_cargo", carga_horaria_padrao=0)
+    source = extracts.write()
+
+    assert bag(audit_checks(spark, source)) == bag([("tb_conta", 2, "saldo"), ("tb_cargo", 1, "carga_horaria_padrao")])
+    assert bag(audit_foreign_keys(spark, source)) == bag([("tb_pagamento_fatura", 3, "fk_fatura", 9)])
+    payments = operational_load(spark, source, output).where("tabela = 'tb_pagamento_fatura'")
+    assert by_key(payments, "resultado", "registros") == {"carregada": 1, "repetida": 1, "orfa": 1}
+    deletion = delete_rows(open_tables(spark, output), "tb_funcionario", spark.range(1, 2))
+    assert values(deletion.outcomes, "bloqueado", "tb_registro_ponto") == [(False, 1)]
+    assert deletion.tables["tb_registro_ponto"].isEmpty()
+
+
 def test_only_loaded_rows_reach_the_warehouse_and_the_marts(spark, extracts, output, tmp_path):
     source, loaded = fill_randomly(extracts, seed=8).write(), Extracts(tmp_path / "loaded")
     outcomes = load_outcomes(source)
-    for name, table in TABLES.items():
+    for name, table in REQUIRED_TABLES.items():
         rows = [row for row in read_rows(source, name) if outcomes[name][row[table.key]] == "carregada"]
         loaded.rows[table.stacked_in or name] += rows
 
     counts = full_run(spark, source, output)
     assert by_key(counts.where("camada = 'operacional'"), "tabela", "registros") == {
-        name: list(outcomes[name].values()).count("carregada") for name in TABLES
+        name: list(outcomes[name].values()).count("carregada") for name in REQUIRED_TABLES
     }
     assert_matches_sql(counts.where("camada = 'dw'").drop("camada"), warehouse_load, loaded.write())
     marts = Store(spark, f"{output}/mart")

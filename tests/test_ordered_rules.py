@@ -7,11 +7,11 @@ import pytest
 from ciranda.plans.enrolment import age_out_and_refill, enrolment_admission, waitlist_enqueue, waitlist_promotion
 from ciranda.plans.operational import operational_load
 from ciranda.plans.students import apply_student_updates, student_intake
-from ciranda.sources.catalog import TABLES
 from ciranda.sources.store import Store, quarantine_of
 from ciranda.streaming.enrolment import enrolment_feed_stream
 from tests.support import generated
 from tests.support.comparing import bag, by_key, values
+from tests.support.extracts import REQUIRED_TABLES
 from tests.support.models import Network, load_outcomes
 
 ENROLMENT_TABLES = ("tb_matricula", "tb_lista_espera", "tb_aluno")
@@ -88,9 +88,10 @@ def test_student_updates(spark, network, output):
 def test_operational_load(spark, network, output):
     result = operational_load(spark, network.source, output)
     expected = load_outcomes(network.source)
-    assert bag(result) == bag((name, *tally) for name in TABLES for tally in Counter(expected[name].values()).items())
+    tallies = Counter((name, outcome) for name, outcomes in expected.items() for outcome in outcomes.values())
+    assert bag(result) == bag((*group, count) for group, count in tallies.items())
     store = Store(spark, output)
-    for name, table in TABLES.items():
+    for name, table in REQUIRED_TABLES.items():
         loaded = [(key, "carregada") for key in values(store[name], table.key)]
         refused = values(store[quarantine_of(name)], table.key, "resultado")
         assert bag(loaded + refused) == bag(expected[name].items()), name
