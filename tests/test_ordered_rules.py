@@ -11,19 +11,19 @@ from ciranda.sources.store import Store, quarantine_of
 from ciranda.streaming.enrolment import enrolment_feed_stream
 from tests.support import generated
 from tests.support.comparing import bag, by_key, values
-from tests.support.extracts import REQUIRED_TABLES
+from tests.support.extracts import REQUIRED_TABLES, Extracts
 from tests.support.models import Network, load_outcomes
 
+pytestmark = [pytest.mark.side_by_side, pytest.mark.parametrize("seed", [None, 1, 2])]
+
 ENROLMENT_TABLES = ("tb_matricula", "tb_lista_espera", "tb_aluno")
 
 
-@pytest.fixture(params=["sample", 1, 2])
-def network(request, sample, extracts) -> Network:
-    """The model over the sample extracts, or over generated ones with tight limits."""
-    if request.param == "sample":
+def model_of(sample: str, extracts: Extracts, seed: int | None) -> Network:
+    """The model over generated extracts with tight limits or, without a seed, over the sample extracts."""
+    if seed is None:
         return Network(sample)
-    source = generated.fill_randomly(extracts, seed=request.param).write()
-    return Network(source, generated.CENTRE_LIMIT, generated.QUEUE_LIMIT)
+    return Network(generated.fill_randomly(extracts, seed).write(), generated.CENTRE_LIMIT, generated.QUEUE_LIMIT)
 
 
 def assert_same_tables(store: Store, network: Network, *names: str) -> None:
@@ -31,7 +31,8 @@ def assert_same_tables(store: Store, network: Network, *names: str) -> None:
         assert bag(store[name]) == bag(network.tables[name].values()), name
 
 
-def test_admission(spark, network, output):
+def test_admission(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = enrolment_admission(spark, network.source, output, centre_limit=network.centre_limit)
     expected = network.apply("matricular")
     assert by_key(result, "seq", "resultado") == expected
@@ -41,25 +42,29 @@ def test_admission(spark, network, output):
     assert by_key(store["quarentena_pedidos_matricula"], "seq", "resultado") == refused
 
 
-def test_promotion(spark, network, output):
+def test_promotion(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = waitlist_promotion(spark, network.source, output, centre_limit=network.centre_limit)
     assert bag(result) == bag((seq, *row) for seq, row in network.apply("encerrar").items() if row)
     assert_same_tables(Store(spark, output), network, *ENROLMENT_TABLES)
 
 
-def test_age_out_and_refill(spark, network, output):
+def test_age_out_and_refill(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = age_out_and_refill(spark, network.source, output, centre_limit=network.centre_limit)
     assert bag(result) == bag(network.age_out_and_refill())
     assert_same_tables(Store(spark, output), network, *ENROLMENT_TABLES)
 
 
-def test_interleaved_requests_and_closures(spark, network, output):
+def test_interleaved_requests_and_closures(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = enrolment_feed_stream(spark, network.source, output, centre_limit=network.centre_limit)
     assert by_key(result, "seq", "resultado") == network.apply_interleaved()
     assert_same_tables(Store(spark, output), network, *ENROLMENT_TABLES)
 
 
-def test_enqueue(spark, network, output):
+def test_enqueue(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = waitlist_enqueue(spark, network.source, output, queue_limit=network.queue_limit)
     expected = network.apply("enfileirar")
     assert by_key(result, "seq", "resultado") == expected
@@ -69,13 +74,15 @@ def test_enqueue(spark, network, output):
     assert by_key(store["quarentena_pedidos_espera"], "seq", "resultado") == refused
 
 
-def test_intake(spark, network, output):
+def test_intake(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = student_intake(spark, network.source, output)
     assert by_key(result, "seq", "resultado", "pk_aluno") == network.apply("inserir_aluno")
     assert_same_tables(Store(spark, output), network, "tb_aluno")
 
 
-def test_student_updates(spark, network, output):
+def test_student_updates(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = apply_student_updates(spark, network.source, output)
     tally = Counter(network.apply("alterar_situacao", "alterar_nascimento").values())
     assert bag(result) == bag(
@@ -85,7 +92,8 @@ def test_student_updates(spark, network, output):
     assert_same_tables(Store(spark, output), network, "tb_aluno")
 
 
-def test_operational_load(spark, network, output):
+def test_operational_load(spark, sample, extracts, seed, output):
+    network = model_of(sample, extracts, seed)
     result = operational_load(spark, network.source, output)
     expected = load_outcomes(network.source)
     tallies = Counter((name, outcome) for name, outcomes in expected.items() for outcome in outcomes.values())

@@ -17,18 +17,11 @@ from tests.support import generated
 from tests.support.comparing import assert_matches_sql, bag, by_key
 from tests.support.models import Network, load_outcomes
 
+pytestmark = pytest.mark.side_by_side
 
-def crash_once(stream, spark, source: str, output: str, *, after_publishing: bool, **options) -> None:
-    """Run the stream until it is about to publish, or has just published, its next batch."""
-    publish = Store.publish
 
-    def crash(store: Store) -> None:
-        if after_publishing:
-            publish(store)
-        raise RuntimeError("stopped by the test")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        patch.setattr(Store, "publish", crash)
+def run_until_it_crashes(stream, spark, source: str, output: str, **options) -> None:
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
         stream(spark, source, output, files_per_batch=1, **options)
 
 
@@ -41,24 +34,27 @@ def crash_once(stream, spark, source: str, output: str, *, after_publishing: boo
     ],
     ids=["ingest", "risk", "balance"],
 )
-def test_shuffled_batches_with_crashes_and_late_files(spark, extracts, output, stream, extract, redelivered):
+def test_shuffled_batches_with_crashes_and_late_files(spark, extracts, output, crashes, stream, extract, redelivered):
     source = generated.fill_randomly(extracts, seed=5).write(arriving=extract)
     rows = extracts.rows[extract]
     extracts.deliver(extract, rows[0::3])
     extracts.deliver(extract, rows[1::3])
-    crash_once(stream, spark, source, output, after_publishing=False)
+    crashes.plan(output, 1, "before")
+    run_until_it_crashes(stream, spark, source, output)
     assert Store(spark, output).version == 0
-    crash_once(stream, spark, source, output, after_publishing=True)
+    crashes.plan(output, 1, "after")
+    run_until_it_crashes(stream, spark, source, output)
     extracts.deliver(extract, rows[2::3] + rows[:redelivered])
     assert_matches_sql(stream(spark, source, output, files_per_batch=1), stream, source)
 
 
-def test_enrolment_feed_in_batches_with_a_replay(spark, extracts, output):
+def test_enrolment_feed_in_batches_with_a_replay(spark, extracts, output, crashes):
     source = generated.fill_randomly(extracts, seed=6).write(arriving=FEED)
     writes = sorted(extracts.rows[FEED], key=itemgetter("seq"))
     extracts.deliver(FEED, writes[:250])
     extracts.deliver(FEED, writes[200:])
-    crash_once(enrolment_feed_stream, spark, source, output, after_publishing=True, centre_limit=generated.CENTRE_LIMIT)
+    crashes.plan(output, 1, "after")
+    run_until_it_crashes(enrolment_feed_stream, spark, source, output, centre_limit=generated.CENTRE_LIMIT)
     result = enrolment_feed_stream(spark, source, output, centre_limit=generated.CENTRE_LIMIT, files_per_batch=1)
 
     network, store = Network(source, generated.CENTRE_LIMIT), Store(spark, output)
@@ -68,13 +64,14 @@ def test_enrolment_feed_in_batches_with_a_replay(spark, extracts, output):
 
 
 @pytest.mark.parametrize("table", ["tb_responsavel", "tb_fatura"])
-def test_guarded_ingest_in_key_order_equals_the_operational_load(spark, extracts, output, table):
+def test_guarded_ingest_in_key_order_equals_the_operational_load(spark, extracts, output, crashes, table):
     extract = TABLES[table].stacked_in or table
     source = generated.fill_randomly(extracts, seed=12).write(arriving=extract)
     rows = sorted(extracts.rows[extract], key=itemgetter(TABLES[table].key))
     extracts.deliver(extract, rows[:25])
     extracts.deliver(extract, rows[10:] + rows[-5:])
-    crash_once(guarded_ingest_stream, spark, source, output, after_publishing=True, table=table)
+    crashes.plan(output, 1, "after")
+    run_until_it_crashes(guarded_ingest_stream, spark, source, output, table=table)
     result = guarded_ingest_stream(spark, source, output, table=table, files_per_batch=1)
     assert by_key(result, "chave", "resultado") == load_outcomes(source)[table]
 

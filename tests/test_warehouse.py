@@ -14,6 +14,8 @@ from ciranda.warehouse.star import UnresolvedKey, load_star
 from tests.support.comparing import by_key
 from tests.support.one_centre import fill_one_centre
 
+pytestmark = pytest.mark.side_by_side
+
 
 def test_later_loads_keep_stored_rows_unless_asked_to_refresh(spark, extracts, output):
     fill_one_centre(extracts).add("tb_gasto", data_despesa=date(2025, 1, 5))
