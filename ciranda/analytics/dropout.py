@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ciranda.functions.dates import age_on, month_label
 from ciranda.functions.numbers import flag, percentage
 from ciranda.operators.merge import missing_rows
-from ciranda.operators.numbering import with_rank
+from ciranda.operators.numbering import with_earlier_total
 from ciranda.operators.relational import lookup, top_per_group
 from ciranda.settings import PREDICTION_DATE, RISK_THRESHOLD, RUN_DATE
 from ciranda.sources.extracts import Source, Tables, open_tables
@@ -119,18 +119,17 @@ def score_with_saved_model(spark: SparkSession, source: Source, *, model_store:
 def ranking_quality(scores: DataFrame) -> DataFrame:
     """One row with ``auc``: how often a dropout outscores another enrolment, ties counting half.
 
-    This follows exactly from the mean rank of the dropouts, so no pairs are formed.
+    This follows exactly from a running count over the distinct scores, so no pairs are formed.
     """
+    ties = scores.groupBy("probabilidade").agg(F.count("*").alias("tied"), F.sum("evadiu").alias("dropouts"))
     return (
-        with_rank(scores.select("probabilidade", "evadiu"), "first_rank", by=["probabilidade"])
-        .groupBy("first_rank")
-        .agg(F.count("*").alias("tied"), F.sum("evadiu").alias("dropouts"))
+        with_earlier_total(ties, "outscored", "tied - dropouts", ["probabilidade"])
         .selectExpr(
             "coalesce(sum(tied), 0) AS matriculas",
             "coalesce(sum(dropouts), 0) AS evasoes",
-            "try_divide(sum(dropouts * (first_rank + (tied - 1) / 2)), sum(dropouts)) AS mean_rank",
+            "sum(dropouts * (outscored + (tied - dropouts) / 2)) AS wins",
         )
-        .selectExpr("matriculas", "evasoes", "try_divide(mean_rank - (evasoes + 1) / 2, matriculas - evasoes) AS auc")
+        .selectExpr("matriculas", "evasoes", "try_divide(wins, double(evasoes) * (matriculas - evasoes)) AS auc")
     )
 
 

@@ -17,7 +17,10 @@ CHAINED_ROWS_PER_PASS = 100_000
 
 
 def missing_rows(batch: DataFrame, stored: DataFrame | None, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored yet. A key that holds a null matches nothing."""
+    """The rows of ``batch`` whose key is not stored yet. A key that holds a null matches nothing.
+
+    Only the batch may have a hot key; deduplicate ``stored`` first if it can repeat one heavily.
+    """
     if stored is None:
         return batch
     return lookup(batch, stored.select(*key), key, "left_anti").selectExpr(*batch.columns)
@@ -33,8 +36,10 @@ def rows_to_insert(
     ``nullable``; a key that holds a null never clashes.
     """
     if len(unique_keys) > 1:
-        for key in unique_keys:
-            batch = missing_rows(batch, stored, key)
+        if stored is not None:
+            for key in unique_keys:
+                batch = missing_rows(batch, stored.select(*key).distinct(), key)
+        batch = materialize(batch)
         return missing_rows(batch, _skipped_within_batch(batch, unique_keys, order), [order])
 
     (key,) = unique_keys

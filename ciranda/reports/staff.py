@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.numbers import quotient, total_or_zero
@@ -85,14 +85,24 @@ def staff_cost(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def teacher_classes(spark: SparkSession, source: Source) -> DataFrame:
-    """Per staff member linked to classes, the sorted names of those classes as one text."""
+    """Per staff member linked to classes, the sorted names of those classes as one text.
+
+    Equal names are counted rather than collected, so a group holds no more than its one result row needs.
+    """
+
+    def repeated_name(tally: Column) -> Column:
+        return F.array_repeat(tally["nome_turma"], tally["count"].cast("int"))
+
     t = open_tables(spark, source)
+    tallies = F.sort_array(F.collect_list(F.struct("nome_turma", "count")))
     return (
         t["tb_professor_turma"]
         .select("fk_funcionario", "fk_turma")
         .distinct()
         .join(parents(t, "tb_funcionario", "nome_funcionario", "nome_cargo"), "fk_funcionario")
         .join(parents(t, "tb_turma", "nome_turma"), "fk_turma")
+        .groupBy("fk_funcionario", "nome_funcionario", "nome_cargo", "nome_turma")
+        .count()
         .groupBy(F.col("fk_funcionario").alias("pk_funcionario"), "nome_funcionario", "nome_cargo")
-        .agg(F.array_join(F.sort_array(F.collect_list("nome_turma")), ", ").alias("turmas"))
+        .agg(F.array_join(F.flatten(F.transform(tallies, repeated_name)), ", ").alias("turmas"))
     )

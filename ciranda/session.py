@@ -25,6 +25,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or join a session; ``settings`` override the recommended ones. ``spark-submit`` sets the master."""
     builder = SparkSession.builder.appName("ciranda").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -31,15 +31,19 @@ def new_output_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/output-{uuid4().hex}"
 
 
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused path whose contents last until the enclosing ``scratch_scope`` ends, or else the application."""
+    scratch = _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
+    return scratch.path(uuid4().hex)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them back.
+    """Compute ``rows`` once into a scratch path and read them back.
 
-    The copy outlives any executor, ends the lineage, and gives the optimizer its true size. It
-    lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    The copy outlives any executor, ends the lineage, and gives the optimizer its true size.
     """
     spark = rows.sparkSession
-    scratch = _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
-    path = scratch.path(uuid4().hex)
+    path = new_scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -11,6 +11,7 @@ from ciranda.operators.merge import missing_rows
 from ciranda.operators.relational import union_all
 from ciranda.sources.extracts import Source, Tables, open_tables
 from ciranda.sources.store import Store
+from ciranda.sources.workspace import new_scratch_path
 from ciranda.warehouse.calendar import CALENDAR, load_calendar
 from ciranda.warehouse.dimensions import DIMENSIONS
 from ciranda.warehouse.facts import FACTS, Fact
@@ -43,11 +44,11 @@ def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FA
 
 
 def star_with(spark: SparkSession, source: Source, run_date: date, *facts: Fact) -> Tables:
-    """The source if it is a warehouse that has these facts; otherwise a new one, loaded from it."""
+    """The source if it is a warehouse that has these facts; otherwise a temporary one, loaded from it."""
     tables = open_tables(spark, source, verify=True)
     if all(fact.name in tables for fact in facts):
         return tables
-    return load_star(tables, Store(spark), run_date, facts)
+    return load_star(tables, Store(spark, new_scratch_path(spark)), run_date, facts)
 
 
 def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:

@@ -87,7 +87,8 @@ def start_side_by_side_tests(request, tmp_path_factory):
         names = inspect.signature(item.function).parameters
         return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
 
-    cases = {item: arguments(item) for item in request.session.items if item.get_closest_marker("side_by_side")}
+    marked = [item for item in request.session.items if item.get_closest_marker("side_by_side")]
+    cases = {item: arguments(item) for item in marked if _STARTED not in item.stash}
     pool = ThreadPoolExecutor(min(os.cpu_count(), 8))
     for item, values in cases.items():
         item.stash[_STARTED] = pool.submit(item.function, **values)

@@ -157,9 +157,10 @@ class Extracts:
         """Let one more file arrive in an extract's folder, dated after the earlier ones unless it is old."""
         folder = self.folder / f"{extract}.parquet"
         number = len(list(folder.iterdir()))
-        path = folder / f"delivery-{number:04d}.parquet"
-        _write_file(path, extract, rows)
-        os.utime(path, (path.stat().st_mtime + number - days_old * 86400,) * 2)
+        draft = self.folder / "delivery.draft"
+        _write_file(draft, extract, rows)
+        os.utime(draft, (draft.stat().st_mtime + number - days_old * 86400,) * 2)
+        draft.rename(folder / f"delivery-{number:04d}.parquet")
 
     def _take_key(self, table: str, key: int | None) -> int:
         key = self._last_key[table] + 1 if key is None else key

@@ -1,5 +1,7 @@
 """Streams must end with the same result however their input is batched, redelivered or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 
 import pytest
@@ -96,6 +98,29 @@ def test_a_late_lower_key_displaces_the_stored_record_and_rewrites_only_its_mont
     assert april_folder in folders and march_folder not in folders
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, extracts, output):
+    def wait_for_version(version: int) -> None:
+        deadline = time.monotonic() + 300
+        while Store(spark, output).version < version:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.5)
+
+    extracts.add("tb_repasse", valor_repasse=150)
+    source, session = extracts.write(arriving="tb_despesa"), spark.newSession()
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(transfer_balance_stream, session, source, output, interval="1 second")
+        try:
+            for version in (1, 2):
+                extracts.add("tb_gasto", valor=100)
+                extracts.deliver("tb_despesa", extracts.rows["tb_despesa"][-1:])
+                wait_for_version(version)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(running.result()) == bag([(1, 2, 200, -50, True)])
+
+
 def test_batches_are_planned_adaptively_so_hot_keys_can_be_split(spark, extracts, output):
     extracts.add("tb_frequencia")
     adaptive = []
