@@ -54,7 +54,7 @@ def _apply_deletes(revision: Revision, name: str, operation: str, column: str) -
     if writes is not None:
         deletion = delete_rows(revision.tables, name, writes.select(column))
         for table, rows in deletion.tables.items():
-            revision.replace(table, rows)
+            revision.replace(table, rows, touched=deletion.touched[table])
         revision.record(journal, writes.withColumnRenamed(column, key).join(deletion.outcomes, key, "left"))
         revision.publish()
     return top_per_group(revision.store[journal].where("bloqueado IS NOT NULL"), [key], [F.desc("seq")])

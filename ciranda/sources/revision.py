@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.operators.concurrency import run_together
 from ciranda.operators.merge import missing_rows
 from ciranda.sources.catalog import EXTRACTS, FEED, TABLES
 from ciranda.sources.extracts import Source, Tables, feed_writes, open_tables
-from ciranda.sources.store import Store, quarantine_of
+from ciranda.sources.store import Store, months_of, quarantine_of
 from ciranda.sources.workspace import materialize
 
 ATTENDANCE_MONTH = "mes_aula"
@@ -56,9 +57,19 @@ class Revision:
         writes = materialize(missing_rows(writes, self.store[journal], ["seq"]))
         return None if writes.isEmpty() else writes
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the next version of an operational table."""
-        self._writes.append(partial(self.store.replace, name, *stored_layout(name, rows)))
+    def replace(self, name: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
+        """Make ``rows`` the next version of an operational table.
+
+        If they differ from the stored table only in the rows whose keys are ``touched``, and none of
+        those moves to another month, a table stored by month has just those rows' months rewritten.
+        """
+        stored_rows, month = stored_layout(name, rows)
+        if touched is None or not month or name not in self.store:
+            self._writes.append(partial(self.store.replace, name, stored_rows, month))
+            return
+        months = months_of(self.store[name].join(touched, TABLES[name].key, "left_semi"), month)
+        rewritten = rows.where(F.col(month).isin(months))
+        self._writes.append(partial(self.store.replace_partitions, name, rewritten, month, months))
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows to an operational table, copying the table from the source if the store lacks it."""

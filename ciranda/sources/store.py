@@ -165,6 +165,11 @@ def quarantine_of(name: str) -> str:
     return f"quarentena_{name}"
 
 
+def months_of(rows: DataFrame, column: str) -> list[str]:
+    """The month partitions that the rows belong to. The calendar bounds the list, whatever the row count."""
+    return [month for (month,) in rows.select(column).distinct().collect()]
+
+
 def _manifest_name(version: int) -> str:
     return f"{_VERSIONS}/{version:08d}.json"
 

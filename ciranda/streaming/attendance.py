@@ -17,7 +17,7 @@ from ciranda.settings import RISK_THRESHOLD
 from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import stream_extract
 from ciranda.sources.revision import ATTENDANCE_MONTH, Revision, stored_layout
-from ciranda.sources.store import Store, quarantine_of
+from ciranda.sources.store import Store, months_of, quarantine_of
 from ciranda.sources.views import add_up_sessions, count_sessions, parents, session_month
 from ciranda.sources.workspace import materialize, new_output_folder
 from ciranda.streaming.runner import run_into_store
@@ -59,7 +59,7 @@ def ingest_attendance(revision: Revision, batch: DataFrame) -> None:
     """Apply one batch to the stored attendance and its quarantine, and publish both."""
     store, key, (session,) = revision.store, ATTENDANCE.key, ATTENDANCE.unique_keys
     batch, _ = stored_layout(ATTENDANCE.name, batch)
-    months = _months_of(batch, ATTENDANCE_MONTH)
+    months = months_of(batch, ATTENDANCE_MONTH)
     entering = top_per_group(admissible_rows(batch, ATTENDANCE, revision.tables), session, [key])
 
     rewritten: list[str] = []
@@ -68,7 +68,7 @@ def ingest_attendance(revision: Revision, batch: DataFrame) -> None:
         holders = stored.selectExpr(*session, f"{key} AS holder")
         entering = materialize(entering.join(holders, list(session), "left").where(f"(holder <= {key}) IS NOT TRUE"))
         displacing = entering.where("holder IS NOT NULL")
-        rewritten = _months_of(displacing, ATTENDANCE_MONTH)
+        rewritten = months_of(displacing, ATTENDANCE_MONTH)
         affected = _stored_months(store, ATTENDANCE.name, ATTENDANCE_MONTH, rewritten)
         displaced = displacing.selectExpr(f"holder AS {key}")
         entering = missing_rows(affected, displaced, [key]).unionByName(entering.drop("holder"))
@@ -113,7 +113,7 @@ def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) ->
     batch = batch.select("*", session_month())
     keys = key_set(batch, "pk_frequencia", "mes")
     arrived = materialize(keys.select(month_label("mes").alias(month), "word", "bits"))
-    months = _months_of(arrived, month)
+    months = months_of(arrived, month)
     uncounted = rows_outside(batch, "pk_frequencia", _stored_months(store, COUNTED_RECORDS, month, months))
     store.append(COUNTED_RECORDS, arrived, month)
 
@@ -132,9 +132,5 @@ def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) ->
     revision.publish()
 
 
-def _months_of(rows: DataFrame, column: str) -> list[str]:
-    return [month for (month,) in rows.select(column).distinct().collect()]
-
-
 def _stored_months(store: Store, table: str, column: str, months: list[str]) -> DataFrame | None:
     return store[table].where(F.col(column).isin(months)) if table in store else None

@@ -16,7 +16,7 @@ from ciranda.operators.relational import lookup, scalar
 from ciranda.settings import PAYROLL_CATEGORY
 from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import Tables
-from ciranda.sources.store import Store, quarantine_of
+from ciranda.sources.store import Store, months_of, quarantine_of
 from ciranda.sources.views import movements, once_each, parents
 from ciranda.sources.workspace import materialize
 from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUDENT, Dimension
@@ -73,7 +73,7 @@ class Fact:
             star.replace(self.name, upsert(stored, batch, key, refreshed))
             return
         touched = stored.join(batch, key, "left_semi").select(month).union(batch.select(month))
-        months = [row[month] for row in touched.distinct().collect()]
+        months = months_of(touched, month)
         merged = upsert(stored.where(F.col(month).isin(months)), batch, key, refreshed)
         star.replace_partitions(self.name, merged, month, months)
 

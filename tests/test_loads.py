@@ -11,7 +11,13 @@ from ciranda.operators.cascade import delete_rows
 from ciranda.plans.delivery import full_run, report_pack_export
 from ciranda.plans.enrolment import daily_age_out, enrolment_admission
 from ciranda.plans.maintenance import delete_students_cascade, delete_transfers_set_null, remap_student_keys
-from ciranda.plans.operational import ENTRY_QUARANTINE, BatchRefused, operational_load, quarantine_finance_rows
+from ciranda.plans.operational import (
+    ENTRY_QUARANTINE,
+    BatchRefused,
+    attendance_insert_missing,
+    operational_load,
+    quarantine_finance_rows,
+)
 from ciranda.plans.students import student_defaults
 from ciranda.plans.warehouse import warehouse_load
 from ciranda.quality.audits import audit_checks, audit_foreign_keys
@@ -173,6 +179,20 @@ def test_deleting_a_transfer_keeps_its_attendance(spark, extracts, output):
     assert by_key(store["tb_frequencia"], "pk_frequencia", "fk_repasse") == {1: 1, 2: 1, 3: 1, 4: 1, 5: None, 6: None}
 
 
+def test_a_delete_rewrites_only_the_stored_months_that_it_touches(spark, extracts, output):
+    fill_one_centre(extracts).add("tb_frequencia", fk_matricula=2, data_aula=date(2025, 4, 1))
+    extracts.add("tb_frequencia", fk_matricula=1, data_aula=date(2025, 5, 1))
+    extracts.feed("excluir_aluno", fk_aluno=1)
+    attendance_insert_missing(spark, extracts.write(), output, cutoffs=())
+    march, april, _ = Store(spark, output).folders("tb_frequencia")
+
+    delete_students_cascade(spark, extracts.write(), output)
+    store = Store(spark, output)
+    assert sorted(values(store["tb_frequencia"], "pk_frequencia")) == [2, 3, 4, 6]
+    folders = store.folders("tb_frequencia")
+    assert len(folders) == 2 and april in folders and march not in folders
+
+
 def test_a_new_key_reaches_every_table_and_refusals_say_why(spark, extracts, output):
     fill_one_centre(extracts)
     changes = [(4, 2**40), (4, 50), (3, 2**40), (3, 51), (2, 1), (2, None), (99, 52)]
