@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ciranda.enrolment.occupancy import centre_counts, class_counts, class_room
+from ciranda.enrolment.occupancy import centre_counts, class_counts, class_room, queue_lengths
 from ciranda.functions.dates import age_on, fits_class_band
 from ciranda.operators.relational import lookup, union_all
 from ciranda.settings import CENTRE_LIMIT, QUEUE_LIMIT, RUN_DATE
@@ -57,15 +57,13 @@ def audit_enrolment_rules(
         .where(~fits_class_band("idade"))
     )
     overfull = class_counts(t, "capacidade_max").where("enrolled > greatest(capacidade_max, 0)")
-    centre_loads = centre_counts(t).selectExpr(
-        "id_unidade",
-        f"""stack(2, 'limite_unidade', enrolled + staff, {centre_limit},
-                     'limite_fila', waiting, {queue_limit}) AS (rule, people, allowed)""",
-    )
+    crowded = centre_counts(t).where(f"enrolled + staff > {centre_limit}")
+    backed_up = queue_lengths(t).where(f"waiting > {queue_limit}")
     findings = (
         doubled.selectExpr("'matricula_unica'", "fk_aluno", "count"),
         misplaced.selectExpr("'faixa_etaria'", "pk_matricula", "bigint(idade)"),
         overfull.selectExpr("'capacidade'", "fk_turma", "enrolled"),
-        centre_loads.where("people > allowed").select("rule", "id_unidade", "people"),
+        crowded.selectExpr("'limite_unidade'", "id_unidade", "enrolled + staff"),
+        backed_up.selectExpr("'limite_fila'", "id_unidade", "waiting"),
     )
     return union_all(finding.toDF("regra", "chave", "valor") for finding in findings)

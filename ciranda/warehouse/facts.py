@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -89,32 +89,23 @@ def _rejection(records: DataFrame, day: str, **missing: str) -> list[Column]:
     return [value.alias(name) for name, value in zip(_REJECTION_COLUMNS, values, strict=True)]
 
 
-def _attendance(t: Tables, star: Tables, run_date: date) -> DataFrame:
-    """A class is credited to its lowest-keyed staff link, or failing that to the lowest-keyed staff member.
+def _attendance(t: Tables, star: Tables, classes: DataFrame) -> DataFrame:
+    """Attendance with its student's key and the surrogate keys that ``classes`` holds for each ``fk_turma``.
 
     All keys are gathered per enrolment first, so attendance itself is joined only once.
     """
-    teachers = (
-        t["tb_professor_turma"]
-        .groupBy("fk_turma")
-        .agg(F.min("fk_funcionario").alias("fk_funcionario"))
-        .join(STAFF.keys(star, "fk_funcionario"), "fk_funcionario")
-    )
-    classes = CLASS.keys(star, "fk_turma").join(teachers, "fk_turma", "left")
     enrolments = (
         parents(t, "tb_matricula", "fk_aluno", "fk_turma")
         .join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left")
         .transform(lookup, classes, "fk_turma", "left")
     )
-    fallback_staff = scalar(star[STAFF.name], "min_by(sk_funcionario, nk_funcionario)")
     records = once_each(t["tb_frequencia"], "fk_matricula", "data_aula", "presente", "motivo_falta")
     return records.join(enrolments, "fk_matricula", "left").select(
         F.col("pk_frequencia").alias("nk_frequencia"),
         F.col("fk_matricula").alias("nk_matricula"),
         date_key("data_aula").alias("sk_tempo"),
         "sk_aluno",
-        "sk_turma",
-        F.coalesce("sk_funcionario", fallback_staff).alias("sk_funcionario"),
+        *classes.drop("fk_turma").columns,
         flag("presente").alias("presente"),
         flag("NOT presente").alias("ausente"),
         "motivo_falta",
@@ -129,6 +120,23 @@ def _attendance(t: Tables, star: Tables, run_date: date) -> DataFrame:
     )
 
 
+def _attendance_by_class(t: Tables, star: Tables, run_date: date) -> DataFrame:
+    return _attendance(t, star, CLASS.keys(star, "fk_turma"))
+
+
+def _attendance_by_teacher(t: Tables, star: Tables, run_date: date) -> DataFrame:
+    """A class is credited to its lowest-keyed staff link, or failing that to the lowest-keyed staff member."""
+    teachers = (
+        t["tb_professor_turma"]
+        .groupBy("fk_turma")
+        .agg(F.min("fk_funcionario").alias("fk_funcionario"))
+        .join(STAFF.keys(star, "fk_funcionario"), "fk_funcionario")
+    )
+    teacher = F.coalesce("sk_funcionario", scalar(star[STAFF.name], "min_by(sk_funcionario, nk_funcionario)"))
+    classes = CLASS.keys(star, "fk_turma").join(teachers, "fk_turma", "left")
+    return _attendance(t, star, classes.select("fk_turma", "sk_turma", teacher.alias("sk_funcionario")))
+
+
 def _finance(t: Tables, star: Tables, run_date: date) -> DataFrame:
     """An expense is booked to its transfer's month and a payment to its own.
 
@@ -193,7 +201,7 @@ ATTENDANCE = Fact(
     natural_key=("nk_frequencia",),
     date_key="sk_tempo",
     dimensions=(STUDENT, CLASS, STAFF),
-    candidates=_attendance,
+    candidates=_attendance_by_teacher,
     partition_by="mes_referencia",
 )
 FINANCE = Fact(
@@ -216,3 +224,6 @@ ENROLMENT = Fact(
 )
 
 FACTS = (ATTENDANCE, FINANCE, ENROLMENT)
+
+# The attendance fact for readers that do not ask who taught, and so need no staff tables.
+ATTENDANCE_WITHOUT_TEACHER = replace(ATTENDANCE, dimensions=(STUDENT, CLASS), candidates=_attendance_by_class)

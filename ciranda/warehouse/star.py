@@ -1,6 +1,7 @@
 """Loading the star as a whole, and following its surrogate keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -29,9 +30,7 @@ def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FA
     Dimensions are written and read back before any fact, so facts see lasting surrogate keys. With
     ``refresh``, stored rows also take their source's current values.
     """
-    dimensions = dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions)
-    loads = [partial(dimension.load, t, star, run_date, refresh) for dimension in dimensions]
-    run_together(star.spark, [*loads, partial(load_calendar, star)])
+    run_together(star.spark, [*_dimension_loads(t, star, run_date, facts, refresh), partial(load_calendar, star)])
 
     def load_and_check(fact: Fact) -> None:
         loaded = fact.load(t, star, run_date, refresh)
@@ -44,11 +43,24 @@ def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FA
 
 
 def star_with(spark: SparkSession, source: Source, run_date: date, *facts: Fact) -> Tables:
-    """The source if it is a warehouse that has these facts; otherwise a temporary one, loaded from it."""
-    tables = open_tables(spark, source, verify=True)
-    if all(fact.name in tables for fact in facts):
-        return tables
-    return load_star(tables, Store(spark, new_scratch_path(spark)), run_date, facts)
+    """The source if it is a warehouse that has these facts; otherwise a temporary one, loaded from it.
+
+    A temporary star is read once and whole, so its facts are spared the shuffle into months.
+    """
+    t = open_tables(spark, source, verify=True)
+    if all(fact.name in t for fact in facts):
+        return t
+    star = Store(spark, new_scratch_path(spark))
+    run_together(spark, _dimension_loads(t, star, run_date, facts))
+    run_together(spark, (partial(replace(fact, partition_by=None).load, t, star, run_date) for fact in facts))
+    return star
+
+
+def _dimension_loads(
+    t: Tables, star: Store, run_date: date, facts: Sequence[Fact], refresh: bool = False
+) -> list[Callable[[], None]]:
+    dimensions = dict.fromkeys(dimension for fact in facts for dimension in fact.dimensions)
+    return [partial(dimension.load, t, star, run_date, refresh) for dimension in dimensions]
 
 
 def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:
