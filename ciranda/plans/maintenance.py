@@ -21,16 +21,16 @@ def delete_students_cascade(spark: SparkSession, source: Source, output: str | N
 
     Returns each named student's outcome, with the numbers of rows deleted along with them.
     """
-    deleted_with = {
-        "matriculas": "tb_matricula",
-        "frequencias": "tb_frequencia",
-        "esperas": "tb_lista_espera",
-        "vinculos_responsavel": "tb_aluno_responsavel",
-        "vinculos_familiares": "tb_vinculo_familiar",
-    }
     outcomes = _apply_deletes(Revision(spark, source, output), "tb_aluno", "excluir_aluno", "fk_aluno")
-    counts = (f"if(bloqueado, 0, {table}) AS {label}" for label, table in deleted_with.items())
-    return outcomes.selectExpr("pk_aluno", _DELETE_OUTCOME, *counts)
+    return outcomes.selectExpr(
+        "pk_aluno",
+        _DELETE_OUTCOME,
+        "tb_matricula AS matriculas",
+        "tb_frequencia AS frequencias",
+        "tb_lista_espera AS esperas",
+        "tb_aluno_responsavel AS vinculos_responsavel",
+        "tb_vinculo_familiar AS vinculos_familiares",
+    )
 
 
 def delete_transfers_set_null(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def delete_transfers_set_null(spark: SparkSession, source: Source, output: str |
         "pk_repasse",
         _DELETE_OUTCOME,
         "tb_gasto + tb_pagamento_funcionario AS movimentos",
-        "if(bloqueado, 0, tb_frequencia) AS frequencias_desvinculadas",
+        "tb_frequencia AS frequencias_desvinculadas",
     )
 
 

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from ciranda.functions.dates import age_on
 from ciranda.functions.identifiers import cpf_fault, malformed_contact_sql
 from ciranda.operators.merge import missing_rows
-from ciranda.operators.relational import lookup, union_all
+from ciranda.operators.relational import union_all
 from ciranda.quality.rules import CHECK_RULE, DOMAIN_RULES, any_broken, list_rules, row_rules
 from ciranda.settings import MAX_AGE, MIN_AGE
 from ciranda.sources.catalog import REDELIVERED, TABLES, EntryList, Table, children_of, declared_tables
-from ciranda.sources.extracts import Source, Tables, open_tables
-from ciranda.sources.workspace import materialize
+from ciranda.sources.extracts import Source, Tables, open_tables, safe_to_join
 
 # The tables whose unique key holds free text, where people may spell one value in several ways.
 _FREE_TEXT_KEYS = ("tb_turma", "tb_repasse", "tb_gasto", "tb_fatura")
@@ -77,27 +76,30 @@ def audit_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     t = open_tables(spark, source)
     findings = []
     for table in declared_tables(t):
-        for key in table.unique_keys:
-            findings += _shared_key(t[table.name], table, key)
+        findings += [_shared_key(t[table.name], table, key) for key in table.unique_keys]
         findings += [_repeated_entries(t[table.name], table, entries) for entries in table.lists]
     return union_all(findings)
 
 
-def _shared_key(rows: DataFrame, table: Table, key: tuple[str, ...]) -> list[DataFrame]:
-    def finding(groups: DataFrame, columns: str, lowest: str, size: str) -> DataFrame:
-        return groups.where(f"{size} > 1").selectExpr(
-            f"'{table.name}' AS tabela", f"'{columns}' AS colunas", f"{lowest} AS menor_chave", f"{size} AS ocorrencias"
-        )
-
-    records, copies = rows.dropna(subset=list(key)), []
+def _shared_key(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFrame:
+    """Every record counts once towards its key. A redelivered one also forms a group of its own ``copies``."""
+    records = rows.dropna(subset=list(key))
     if table.name in REDELIVERED:
-        # Copies share their unique key too, so only rows whose key recurs need to be told apart by record.
-        recurring = materialize(records.groupBy(*key).count().where("count > 1").drop("count"))
-        records = lookup(records, recurring, key, "left_semi").groupBy(table.key, *key)
-        records = materialize(records.agg(F.count("*").alias("deliveries")))
-        copies = [finding(records, table.key, table.key, "deliveries")]
-    groups = records.groupBy(*key).agg(F.min(table.key).alias("lowest"), F.count("*").alias("records"))
-    return [finding(groups, ",".join(key), "lowest", "records"), *copies]
+        roles = "explode(if(count > 1, array(NULL, count), array(bigint(NULL)))) AS copies"
+        records = records.groupBy(table.key, *key).count().selectExpr(table.key, *key, roles)
+    else:
+        records = records.selectExpr(table.key, *key, "bigint(NULL) AS copies")
+    return (
+        records.groupBy(*key, F.expr(f"if(copies IS NULL, NULL, {table.key}) AS copied"))
+        .agg(F.min(table.key).alias("menor_chave"), F.expr("sum(coalesce(copies, 1)) AS ocorrencias"))
+        .where("ocorrencias > 1")
+        .selectExpr(
+            f"'{table.name}' AS tabela",
+            f"if(copied IS NULL, '{','.join(key)}', '{table.key}') AS colunas",
+            "menor_chave",
+            "ocorrencias",
+        )
+    )
 
 
 def _repeated_entries(rows: DataFrame, table: Table, entries: EntryList) -> DataFrame:
@@ -144,7 +146,7 @@ def audit_collated_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 def audit_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Foreign keys that name no existing row. All keys into one parent share a single join with it."""
-    t = open_tables(spark, source)
+    t = safe_to_join(open_tables(spark, source))
     orphans = []
     for parent in declared_tables(t):
         pointers = [

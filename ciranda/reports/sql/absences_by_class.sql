@@ -1,8 +1,10 @@
-SELECT enrolment.pk_matricula, nome_turma, nome_aluno, count(DISTINCT pk_frequencia) AS total_faltas
-FROM tb_matricula enrolment
-JOIN tb_matricula any_status USING (fk_aluno, fk_turma)
+WITH absences AS (
+    SELECT fk_matricula, count(DISTINCT pk_frequencia) AS missed FROM tb_frequencia WHERE NOT presente GROUP BY ALL
+)
+SELECT pk_matricula, nome_turma, nome_aluno,
+       (sum(coalesce(missed, 0)) OVER (PARTITION BY pk_aluno, pk_turma))::BIGINT AS total_faltas
+FROM tb_matricula
 JOIN tb_aluno ON pk_aluno = fk_aluno
 JOIN tb_turma ON pk_turma = fk_turma
-LEFT JOIN tb_frequencia ON fk_matricula = any_status.pk_matricula AND NOT presente
-WHERE enrolment.situacao_matricula = 'ativa'
-GROUP BY ALL
+LEFT JOIN absences ON fk_matricula = pk_matricula
+QUALIFY situacao_matricula = 'ativa'

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import midnight
-from ciranda.sources.catalog import EXTRACTS, FEED, TABLES, extract_schema
+from ciranda.operators.keysets import without_mass_copies
+from ciranda.sources.catalog import EXTRACTS, FEED, REDELIVERED, TABLES, extract_schema
 from ciranda.sources.files import Folder
 from ciranda.sources.store import Store
 
@@ -104,6 +105,14 @@ def entered_before(tables: Tables, day: date) -> Tables:
     )
 
 
+def safe_to_join(tables: Tables) -> Tables:
+    """The tables for a job that joins raw attendance: a record redelivered en masse is collapsed first."""
+    return LazyTables(
+        tables,
+        lambda name: without_mass_copies(tables[name], TABLES[name].key) if name in REDELIVERED else tables[name],
+    )
+
+
 def feed_writes(feed: DataFrame, *operations: str, columns: Iterable[str]) -> DataFrame:
     """``seq``, ``operacao`` and the given columns of the feed's writes of some kinds, once each."""
     return feed.where(F.col("operacao").isin(*operations)).select("seq", "operacao", *columns).distinct()

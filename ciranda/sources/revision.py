@@ -11,7 +11,7 @@ from ciranda.functions.dates import month_label
 from ciranda.operators.concurrency import run_together
 from ciranda.operators.merge import missing_rows
 from ciranda.sources.catalog import EXTRACTS, FEED, TABLES
-from ciranda.sources.extracts import Source, Tables, feed_writes, open_tables
+from ciranda.sources.extracts import Source, Tables, feed_writes, open_tables, safe_to_join
 from ciranda.sources.store import Store, months_of, quarantine_of
 from ciranda.sources.workspace import materialize
 
@@ -41,7 +41,7 @@ class Revision:
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None):
         self.store = Store(spark, output)
-        self.tables: Tables = ChainMap(self.store, open_tables(spark, source, verify=True))
+        self.tables: Tables = ChainMap(self.store, safe_to_join(open_tables(spark, source, verify=True)))
         self._writes: list[Callable[[], object]] = []
 
     def pending(

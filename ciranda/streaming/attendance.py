@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.functions.numbers import flag, percentage
-from ciranda.operators.keysets import key_set, rows_outside
+from ciranda.operators.keysets import key_set, rows_outside, without_mass_copies
 from ciranda.operators.merge import missing_rows
 from ciranda.operators.relational import top_per_group, union_all
 from ciranda.quality.screening import admissible_rows, explain_refusals
@@ -58,7 +58,7 @@ def attendance_ingest_stream(
 def ingest_attendance(revision: Revision, batch: DataFrame) -> None:
     """Apply one batch to the stored attendance and its quarantine, and publish both."""
     store, key, (session,) = revision.store, ATTENDANCE.key, ATTENDANCE.unique_keys
-    batch, _ = stored_layout(ATTENDANCE.name, batch)
+    batch, _ = stored_layout(ATTENDANCE.name, without_mass_copies(batch, key))
     months = months_of(batch, ATTENDANCE_MONTH)
     entering = top_per_group(admissible_rows(batch, ATTENDANCE, revision.tables), session, [key])
 
@@ -114,11 +114,13 @@ def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) ->
     keys = key_set(batch, "pk_frequencia", "mes")
     arrived = materialize(keys.select(month_label("mes").alias(month), "word", "bits"))
     months = months_of(arrived, month)
-    uncounted = rows_outside(batch, "pk_frequencia", _stored_months(store, COUNTED_RECORDS, month, months))
+    counted = _stored_months(store, COUNTED_RECORDS, month, months)
+    if counted is not None:
+        batch = rows_outside(without_mass_copies(batch, "pk_frequencia"), "pk_frequencia", counted)
     store.append(COUNTED_RECORDS, arrived, month)
 
     counts = (
-        count_sessions(uncounted, "fk_matricula", "mes")
+        count_sessions(batch, "fk_matricula", "mes")
         .withColumn(month, month_label("mes"))
         .join(parents(t, "tb_matricula", F.col("fk_aluno").alias("pk_aluno")), "fk_matricula")
     )

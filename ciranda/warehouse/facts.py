@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import date_key, in_calendar, midnight, month_label
 from ciranda.functions.numbers import flag
-from ciranda.operators.keysets import key_set, rows_outside
+from ciranda.operators.keysets import key_set, rows_outside, without_mass_copies
 from ciranda.operators.merge import upsert
 from ciranda.operators.relational import lookup, scalar
 from ciranda.settings import PAYROLL_CATEGORY
@@ -51,7 +51,8 @@ class Fact:
         stored, insert_only = star.get(self.name), not (refresh or self.refreshed)
         if stored is not None and insert_only:
             # Loaded records are set aside at the source, so only new ones are deduplicated and joined.
-            unloaded = rows_outside(t[self.source], TABLES[self.source].key, key_set(stored, *self.natural_key))
+            key = TABLES[self.source].key
+            unloaded = rows_outside(without_mass_copies(t[self.source], key), key, key_set(stored, *self.natural_key))
             t = ChainMap({self.source: unloaded}, t)
         rows = self.candidates(t, star, run_date).withColumn("dt_carga", midnight(run_date))
         columns = [column for column in rows.columns if column not in _REJECTION_COLUMNS]

@@ -136,6 +136,13 @@ def test_strict_screening_writes_nothing_when_a_row_is_refused(spark, extracts,
     assert not Path(output).exists()
 
 
+def test_a_strict_load_publishes_nothing_when_a_row_is_refused(spark, extracts, output):
+    fill_one_centre(extracts).add("tb_matricula", fk_aluno=99)
+    with pytest.raises(BatchRefused, match="^tb_matricula: 1 orfa$"):
+        operational_load(spark, extracts.write(), output, strict=True)
+    assert Store(spark, output).version == 0
+
+
 def test_unreadable_forms_are_quarantined_with_their_text(spark, extracts, output):
     # Deliberately corrupted forms, made up for the test.
     texts = [None, "", "[]", '"text"', '{"sexo": "Fem', "{'sexo': 1}", "{} {}", "{},{}", "{}]", '{"sexo": NaN}']
