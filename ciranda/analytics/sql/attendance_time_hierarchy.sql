@@ -14,5 +14,6 @@ WITH levels AS (
     FROM levels
     GROUP BY ALL
 )
-SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1) AS taxa_presenca_pct
+SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1)
+    AS taxa_presenca_pct
 FROM counted

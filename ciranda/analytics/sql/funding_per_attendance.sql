@@ -12,7 +12,8 @@ WITH served AS (
     GROUP BY pk_repasse
 )
 SELECT served.*, total::DECIMAL(22, 2) AS total_desembolsado,
-       ((sign(cents) * sign(presencas) * ((2 * abs(cents) + abs(presencas)) // nullif(2 * abs(presencas), 0)))::DECIMAL(30, 0)
+       ((sign(cents) * sign(presencas) * ((2 * abs(cents) + abs(presencas))
+           // nullif(2 * abs(presencas), 0)))::DECIMAL(30, 0)
         * 0.01)::DECIMAL(22, 2) AS custo_por_presenca
 FROM served
 JOIN spent USING (pk_repasse)

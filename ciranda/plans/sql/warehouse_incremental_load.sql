@@ -12,14 +12,16 @@ WITH enrolments AS (
     FROM (SELECT DISTINCT * FROM tb_frequencia) LEFT JOIN enrolments ON pk_matricula = fk_matricula
     UNION ALL
     SELECT 'ft_financeiro', data_despesa,
-           [tb_despesa.data_criacao, tb_repasse.data_criacao] || if(origem = 'tb_gasto', [], [tb_funcionario.data_criacao])
+           [tb_despesa.data_criacao, tb_repasse.data_criacao]
+               || if(origem = 'tb_gasto', [], [tb_funcionario.data_criacao])
     FROM tb_despesa
     LEFT JOIN tb_repasse ON pk_repasse = fk_repasse
     LEFT JOIN tb_funcionario ON pk_funcionario = fk_funcionario
     WHERE origem IN ('tb_gasto', 'tb_pagamento_funcionario')
 ), timed AS (
     SELECT tabela, strftime(own_date, '%Y-%m') AS mes,
-           if(list_count(entered) = len(entered) AND year(own_date) BETWEEN 2020 AND 2030, list_max(entered), NULL) AS ready
+           if(list_count(entered) = len(entered) AND year(own_date) BETWEEN 2020 AND 2030, list_max(entered), NULL)
+               AS ready
     FROM candidates
 )
 SELECT tabela, mes, count(*) FILTER (ready < '2025-04-01') AS primeira_carga,

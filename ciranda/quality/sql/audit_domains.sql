@@ -40,7 +40,8 @@ cells (tabela, chave, coluna, value, required, longest, labels) AS (
     UNION ALL SELECT owner, pk, 'contatos.principal', entry.principal::TEXT, true, NULL, NULL FROM contacts
     UNION ALL SELECT 'tb_funcionario', pk, 'jornada.dia_semana', entry.dia_semana, true, NULL,
         'Segunda|Terca|Quarta|Quinta|Sexta' FROM shifts
-    UNION ALL SELECT 'tb_funcionario', pk, 'jornada.hora_entrada', entry.hora_entrada::TEXT, true, NULL, NULL FROM shifts
+    UNION ALL SELECT 'tb_funcionario', pk, 'jornada.hora_entrada', entry.hora_entrada::TEXT, true, NULL, NULL
+        FROM shifts
     UNION ALL SELECT 'tb_funcionario', pk, 'jornada.hora_saida', entry.hora_saida::TEXT, true, NULL, NULL FROM shifts
     UNION ALL SELECT origem, pk_vinculo, 'fk_aluno', fk_aluno::TEXT, true, NULL, NULL FROM guardian_links
     UNION ALL SELECT origem, pk_vinculo, 'fk_responsavel', fk_responsavel::TEXT, true, NULL, NULL FROM guardian_links

@@ -1,5 +1,6 @@
 WITH pointers (tabela, chave, coluna, valor) AS (
-    SELECT 'tb_matricula', pk_matricula, unnest(['fk_aluno', 'fk_turma']), unnest([fk_aluno, fk_turma]) FROM tb_matricula
+    SELECT 'tb_matricula', pk_matricula, unnest(['fk_aluno', 'fk_turma']), unnest([fk_aluno, fk_turma])
+        FROM tb_matricula
     UNION SELECT 'tb_lista_espera', pk_lista_espera, unnest(['fk_aluno', 'fk_turma']), unnest([fk_aluno, fk_turma])
         FROM tb_lista_espera
     UNION SELECT 'tb_frequencia', pk_frequencia, unnest(['fk_matricula', 'fk_repasse']),

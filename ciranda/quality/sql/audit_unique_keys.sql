@@ -27,7 +27,8 @@ WITH keyed (tabela, colunas, pk, parts) AS (
     UNION ALL SELECT origem, 'nome_categoria,descricao,data_despesa', pk_despesa,
         [nome_categoria, descricao, data_despesa::TEXT] FROM tb_despesa WHERE origem = 'tb_fatura'
 ), listed (tabela, colunas, pk, value) AS (
-    SELECT 'tb_responsavel', 'contatos.valor_contato', pk_responsavel, unnest(contatos).valor_contato FROM tb_responsavel
+    SELECT 'tb_responsavel', 'contatos.valor_contato', pk_responsavel, unnest(contatos).valor_contato
+        FROM tb_responsavel
     UNION ALL SELECT 'tb_funcionario', 'contatos.valor_contato', pk_funcionario, unnest(contatos).valor_contato
         FROM tb_funcionario
     UNION ALL SELECT 'tb_funcionario', 'jornada.dia_semana', pk_funcionario, unnest(jornada).dia_semana

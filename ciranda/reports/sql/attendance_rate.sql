@@ -7,6 +7,7 @@ WITH sessions AS (
     WHERE strftime(data_aula, '%Y-%m') = '2025-03'
     GROUP BY ALL
 )
-SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1) AS taxa_presenca_pct,
+SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1)
+    AS taxa_presenca_pct,
        CASE WHEN taxa_presenca_pct < 75 THEN 'RISCO DE EVASAO' ELSE 'Regular' END AS situacao_frequencia
 FROM sessions

@@ -4,7 +4,8 @@ WITH roles AS (
     GROUP BY nome_cargo
 )
 SELECT pk_funcionario, nome_funcionario, nome_cargo, salario,
-       ((sign(millionths) * sign(size) * ((2 * abs(millionths) + abs(size)) // nullif(2 * abs(size), 0)))::DECIMAL(30, 0)
+       ((sign(millionths) * sign(size) * ((2 * abs(millionths) + abs(size))
+           // nullif(2 * abs(size), 0)))::DECIMAL(30, 0)
         * 0.000001)::DECIMAL(16, 6) AS media_salario_cargo
 FROM tb_funcionario
 JOIN roles USING (nome_cargo)

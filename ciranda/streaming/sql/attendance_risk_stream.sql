@@ -6,6 +6,7 @@ WITH sessions AS (
     JOIN tb_aluno ON pk_aluno = fk_aluno
     GROUP BY ALL
 )
-SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1) AS taxa_presenca_pct,
+SELECT *, (((2000 * presencas + total_aulas) // nullif(2 * total_aulas, 0))::INT * 0.1)::DECIMAL(4, 1)
+    AS taxa_presenca_pct,
        (taxa_presenca_pct < 75)::INT AS fl_risco_evasao
 FROM sessions

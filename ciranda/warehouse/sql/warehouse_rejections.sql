@@ -1,6 +1,7 @@
 WITH enrolments AS (
     SELECT pk_matricula, data_matricula,
-           CASE WHEN pk_aluno IS NULL THEN 'aluno_desconhecido' WHEN pk_turma IS NULL THEN 'turma_desconhecida' END AS gap
+           CASE WHEN pk_aluno IS NULL THEN 'aluno_desconhecido' WHEN pk_turma IS NULL THEN 'turma_desconhecida' END
+               AS gap
     FROM tb_matricula
     LEFT JOIN tb_aluno ON pk_aluno = fk_aluno
     LEFT JOIN tb_turma ON pk_turma = fk_turma
@@ -19,7 +20,8 @@ WITH enrolments AS (
     LEFT JOIN tb_funcionario ON pk_funcionario = fk_funcionario
     WHERE origem IN ('tb_gasto', 'tb_pagamento_funcionario')
 )
-SELECT tabela, coalesce(gap, 'fora_do_calendario') AS motivo, count(*) AS registros, sum(amount)::DECIMAL(22, 2) AS valor
+SELECT tabela, coalesce(gap, 'fora_do_calendario') AS motivo, count(*) AS registros, sum(amount)::DECIMAL(22, 2)
+    AS valor
 FROM candidates
 WHERE gap IS NOT NULL OR year(own_date) NOT BETWEEN 2020 AND 2030
 GROUP BY ALL
