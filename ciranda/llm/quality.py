@@ -6,7 +6,8 @@ then the loss on the mixture less the prior's share of the loss on the positives
 unbiased risk while keeping that difference from going below zero (Kiryo et al., "Positive-Unlabeled Learning with
 Non-Negative Risk Estimator").
 
-The model is linear in statistics of a text's form: its kinds of characters, and how much of it repeats.
+The model is linear in signs of junk: the shares of unusual characters and of repeated material. Their weights are
+kept from being positive, so that a small sample cannot teach it to prefer a kind of junk that the sample lacks.
 """
 
 import math
@@ -23,6 +24,7 @@ from ciranda.llm.arrays import in_batches
 from ciranda.llm.corpus import bounded_sample, text_or_empty
 
 SAMPLE_ROWS = 10_000
+MIN_POSITIVES = 10
 
 # The kinds of characters whose share of a text is a feature.
 CHARACTER_CLASSES = {
@@ -38,7 +40,10 @@ FEATURES = (*CHARACTER_CLASSES, "echoed_words", "repeated_trigrams", "repeated_l
 _OVERLONG_WORD = 60
 # Shares are taken as if a text had this much plain prose added, so a capital in a two-word text is no evidence.
 _PRIOR_BYTES, _PRIOR_WORDS = 60, 10
-_FOLDS = 4
+# Features are scaled by their spread plus this much, so a negligible difference cannot become decisive.
+_MIN_SPREAD = 0.05
+# The chance that the confidence bound on the prior may fail.
+_DOUBT = 0.1
 _STEPS = 600
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
@@ -56,8 +61,8 @@ def train_quality_model(docs: DataFrame, trusted_ids: DataFrame, sample_rows: in
     """Fit on the documents whose ``doc_id`` is in ``trusted_ids`` as positives, and on all of ``docs`` as unlabelled.
 
     Each of the two is a uniform sample of at most ``sample_rows`` ids, so that the texts are neither shuffled nor
-    collected. Null ids are left out, and rows that share an id count once. Without positives nothing is known
-    against any text, and the model accepts them all.
+    collected. Null ids are left out, and rows that share an id count once. Fewer than ``MIN_POSITIVES``
+    are no evidence against any text, and the model then accepts them all.
     """
     ids = docs.select("doc_id").dropna()
     positives = bounded_sample(ids.join(trusted_ids.select("doc_id"), "doc_id", "left_semi"), sample_rows, "doc_id")
@@ -113,47 +118,34 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 def fit_positive_unlabelled(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """Estimate the class prior and minimise the non-negative risk, given a row of features per example."""
-    if not len(positives) or not len(unlabelled):
-        return QualityModel(np.zeros(positives.shape[1]), math.inf, 1.0)
-    centre, spread = positives.mean(axis=0), unlabelled.std(axis=0) + 0.01
+    accept_all = QualityModel(np.zeros(positives.shape[1]), math.inf, 1.0)
+    if len(positives) < MIN_POSITIVES or not len(unlabelled):
+        return accept_all
+    centre, spread = positives.mean(axis=0), unlabelled.std(axis=0) + _MIN_SPREAD
     positives, unlabelled = (np.c_[(rows - centre) / spread, np.ones(len(rows))] for rows in (positives, unlabelled))
     prior = estimate_prior(positives, unlabelled)
+    if prior == 1:
+        return accept_all
     fitted = _minimise_risk(positives, unlabelled, prior)
     weights = fitted[:-1] / spread
     return QualityModel(weights, float(fitted[-1] - centre @ weights), prior)
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows; the last feature must be the constant 1.
+    """The share of positives among the unlabelled rows.
 
-    Rows are ranked by a model that tells the two samples apart, fitted without them. Above a high enough rank
-    only positives remain, and there the ratio of the two samples' shares is the prior. The rank with the lowest
-    upper confidence bound on that ratio is used.
+    Rows are ranked by how little they have of the features that the unlabelled sample has more of. Above a high
+    enough rank only positives remain, and there the ratio of the two samples' shares is the prior. The rank with
+    the lowest upper confidence bound on that ratio is used. Shares within two standard errors give the prior 1.
     """
-    rows = np.vstack([positives, unlabelled])
-    trusted = np.arange(len(rows)) < len(positives)
-    # A document that is in both samples must be in the same fold in both.
-    folds = np.unique(rows, axis=0, return_inverse=True)[1].ravel() % _FOLDS
-    ranks = np.empty(len(rows))
-    for fold in range(_FOLDS):
-        ranks[folds == fold] = rows[folds == fold, :-1] @ _logistic(rows[folds != fold], trusted[folds != fold])[:-1]
-    cuts = np.sort(ranks[trusted])
-    above_positive, above_unlabelled = (
-        1 - np.searchsorted(np.sort(side), cuts) / len(side) for side in (ranks[trusted], ranks[~trusted])
-    )
-    margin = sum(math.sqrt(math.log(40) / (2 * len(side))) for side in (positives, unlabelled))
+    direction = np.minimum(positives.mean(axis=0) - unlabelled.mean(axis=0), 0)
+    ranks = [np.sort((rows * direction).sum(axis=1)) for rows in (positives, unlabelled)]
+    above_positive, above_unlabelled = (1 - np.searchsorted(side, ranks[0]) / len(side) for side in ranks)
+    margin = sum(math.sqrt(math.log(4 / _DOUBT) / (2 * len(side))) for side in ranks)
     best = np.argmin((above_unlabelled + margin) / above_positive)
-    return min(float(above_unlabelled[best] / above_positive[best]), 1.0)
-
-
-def _logistic(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression by Newton's method."""
-    weights = np.zeros(rows.shape[1])
-    for _ in range(15):
-        fitted = _sigmoid(rows @ weights)
-        curvature = (rows.T * (fitted * (1 - fitted))) @ rows + np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, rows.T @ (fitted - targets) + weights)
-    return weights
+    share, positive_share = above_unlabelled[best], above_positive[best]
+    noise = 2 * math.sqrt(share * (1 - share) / len(positives))
+    return float(share / positive_share) if positive_share - share > noise else 1.0
 
 
 def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
@@ -171,6 +163,7 @@ def _minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float)
             gradient += prior * (accepted - 1) @ positives / len(positives) + _WEIGHT_DECAY * weights
         velocity, energy = 0.9 * velocity + 0.1 * gradient, 0.99 * energy + 0.01 * gradient**2
         weights -= _LEARNING_RATE * velocity / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
+        weights[:-1] = np.minimum(weights[:-1], 0)
     return weights
 
 
