@@ -34,7 +34,7 @@ def syncmer_anchors(text: Column, k: int = KMER_BYTES, s: int = INNER_BYTES) ->
 
     def block_anchors(block: Column, start: Column) -> Column:
         places = F.sequence(F.lit(1), F.length(block) - s + 1)
-        hashes = F.transform(places, lambda at: F.hash(block.substr(at, F.lit(s))))
+        hashes = F.transform(places, lambda at: F.xxhash64(block.substr(at, F.lit(s))))
         chosen = let(hashes, lambda known: _closed(known, k - s))
         return F.transform(chosen, lambda at: anchor(start + at, block.substr(at + 1, F.lit(k))))
 
