@@ -14,7 +14,7 @@ from ciranda.functions.numbers import flag, percentage
 from ciranda.operators.merge import missing_rows
 from ciranda.operators.numbering import with_earlier_total
 from ciranda.operators.relational import lookup, top_per_group
-from ciranda.settings import PREDICTION_DATE, RISK_THRESHOLD, RUN_DATE
+from ciranda.settings import PREDICTION_DATE, RISK_THRESHOLD, RUN_DATE, TRAINING_FORTNIGHTS
 from ciranda.sources.extracts import Source, Tables, open_tables
 from ciranda.sources.store import Store
 from ciranda.sources.views import (
@@ -32,9 +32,6 @@ SCORES = "probabilidades_evasao"
 QUALITY = "qualidade_modelo_evasao"
 MODEL = "modelo_evasao"
 
-# The model learns from how enrolments looked these many fortnights before the prediction date.
-_TRAINING_FORTNIGHTS = (1, 2, 3, 4)
-
 # Model inputs. Rates are smoothed towards a typical 85%, so that few or no sessions say little.
 _MODEL_INPUTS = (
     "(presencas + 3.4) / (total_aulas + 4)",
@@ -89,16 +86,24 @@ def dropout_features(spark: SparkSession, source: Source, *, as_of: date = PREDI
 
 
 def dropout_model(
-    spark: SparkSession, source: Source, output: str | None = None, *, as_of: date = PREDICTION_DATE
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    as_of: date = PREDICTION_DATE,
+    training_fortnights: int = TRAINING_FORTNIGHTS,
 ) -> DataFrame:
     """Learn from the cancellations known on ``as_of`` how likely each open enrolment is to end in dropout.
 
     A logistic regression is fitted to the signals of earlier days, labelled with whether the
     enrolment was cancelled by ``as_of``; nothing later affects a score. The model, the scores, and
     their ranking quality against later cancellations are published together. Returns the scores.
+
+    The earlier days lie 1 to ``training_fortnights`` fortnights before ``as_of``. That bounds the
+    training sample: only cancellations within that time become labels.
     """
     t, store = open_tables(spark, source, verify=True), Store(spark, output)
-    signals = materialize(_signals(t, as_of, (0, *_TRAINING_FORTNIGHTS)))
+    signals = materialize(_signals(t, as_of, range(training_fortnights + 1)))
     model = _fit(signals.where("fortnights_back > 0"), as_of)
     store.marks[MODEL] = f"_models/{uuid4().hex}"
     model.save(f"{store.root}/{store.marks[MODEL]}")

@@ -10,6 +10,9 @@ REPORT_MONTH = "2025-03"
 # The day from which dropout is predicted, early enough for later cancellations to test the prediction.
 PREDICTION_DATE = date(2025, 4, 30)
 
+# The dropout model learns from how enrolments looked in each of this many fortnights before that day.
+TRAINING_FORTNIGHTS = 4
+
 # The earlier day as of which a backfill loads first, before it catches up.
 BACKFILL_CUTOFFS = (date(2025, 4, 1),)
 
