@@ -17,14 +17,17 @@ _PLACES_PER_STEP = 1 << 15
 
 
 class Anchors(NamedTuple):
-    """Each anchor's text and place in it, the starts of the first and last window it serves, and its lead's hash."""
+    """Each anchor's text and place in it, the starts of the first and last window it serves, and its lead's hash.
+
+    ``original`` is the index of the earliest anchor found to have exactly the same windows, or else its own.
+    """
 
     text: np.ndarray
     place: np.ndarray
     first: np.ndarray
     last: np.ndarray
     lead_hash: np.ndarray
-    periodic: np.ndarray
+    original: np.ndarray
 
 
 def reach_of(length: int) -> int:
@@ -49,14 +52,10 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
     text, first, last = text[first <= last], first[first <= last], last[first <= last]
 
     place = chosen[first].astype(np.int64)
-    hashes, echoed = np.zeros(len(place), np.uint64), text == np.roll(text, -1)
-    for skip in range(0, lead, 8):
-        token = words[place + skip] << 8 * max(skip + 8 - lead, 0)
-        hashes = (hashes ^ hashes >> 29 ^ token ^ token >> 32) * _MIX
-        echoed &= token == np.roll(token, -1)
-    periodic = _deep_in_periodic_run(place, echoed, first, last + length, lead)
+    hashes = _hashes(words, place, np.full(len(place), lead))
+    original = _originals(words, first, last - first + length, hashes)
     base = offsets[text]
-    return Anchors(text, place - base, first - base, last - base, hashes.view(np.int64), periodic)
+    return Anchors(text, place - base, first - base, last - base, hashes.view(np.int64), original)
 
 
 def _minimizers(words: np.ndarray, count: int, width: int, hashed_bytes: int) -> np.ndarray:
@@ -74,22 +73,33 @@ def _minimizers(words: np.ndarray, count: int, width: int, hashed_bytes: int) ->
     return chosen
 
 
-def _deep_in_periodic_run(
-    place: np.ndarray, echoed: np.ndarray, begin: np.ndarray, end: np.ndarray, lead: int
-) -> np.ndarray:
-    """Which anchors serve only windows that lie in a periodic run, two periods or more after its start.
+def _tokens(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The first eight bytes of some strings, then the next eight, and so on, with zeros past their ends."""
+    for skip in range(0, sizes.max(initial=0), 8):
+        excess = np.clip(skip + 8 - sizes, 0, 8).astype(np.uint64)
+        yield words[starts + np.minimum(skip, sizes)] << 8 * excess
 
-    A run shows as evenly spaced anchors whose lead is ``echoed`` by the next. Such windows are repeats for
-    certain, and two earlier copies of each remain to be compared with other texts. Settling them here keeps a
-    long run of one character, where every place is an anchor, out of the shuffle.
-    """
-    gaps = np.diff(place, append=0)
-    period = np.where(echoed & (gaps > 0) & (gaps <= lead), gaps, 0)
-    heads = run_heads(period)
-    sizes = np.diff(heads, append=len(place))
-    run_begin = np.repeat(place[heads], sizes)
-    run_end = run_begin + np.repeat(sizes, sizes) * period + lead
-    return (period > 0) & (begin >= run_begin + 2 * period) & (end <= run_end)
+
+def _hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    hashes = sizes.astype(np.uint64) * _MIX
+    for token in _tokens(words, starts, sizes):
+        hashes = (hashes ^ hashes >> 29 ^ token ^ token >> 32) * _MIX
+    return hashes
+
+
+def _originals(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, lead_hashes: np.ndarray) -> np.ndarray:
+    """For each string, the index of the first with its hash if their bytes agree, or else its own."""
+    _, same, counts = np.unique(lead_hashes, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(counts[same] > 1)
+    starts, sizes = starts[shared], sizes[shared]
+    _, earliest, same = np.unique(_hashes(words, starts, sizes), return_index=True, return_inverse=True)
+    earliest = earliest[same]
+    equal = sizes == sizes[earliest]
+    for token in _tokens(words, starts, sizes):
+        equal &= token == token[earliest]
+    originals = np.arange(len(lead_hashes))
+    originals[shared[equal]] = shared[earliest[equal]]
+    return originals
 
 
 def as_tokens(rows: np.ndarray) -> np.ndarray:

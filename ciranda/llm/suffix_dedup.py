@@ -3,7 +3,8 @@
 Shuffling every suffix would move the corpus hundreds of times. Equal windows share their anchor (see
 ``suffix_buckets``), so the suffixes at anchors, about one place in fifty, are enough to find them all:
 
-1. A suffix whose lead's hash occurs nowhere else is part of no repeat, and its bytes are never moved.
+1. A task sends on only one of the copies that it sees together, which disposes of periodic runs and most of a
+   very common passage. A suffix whose lead's hash occurs nowhere else is in no repeat and is not moved either.
 2. Sampled splitters range-partition the others by their leading bytes. Ties go by document, so a passage in a
    third of all documents spreads over as many buckets as it needs.
 3. Each bucket is sorted by multikey quicksort, and common prefixes show its repeats.
@@ -95,32 +96,37 @@ def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int) -> DataFrame
 
 
 def _anchors_with_common_lead(texts: DataFrame, length: int) -> DataFrame:
-    """The anchors whose lead may occur twice, and, with a null ``place``, the windows settled as periodic."""
+    """The anchors whose lead may occur twice, and, with a null ``place``, the windows already known to repeat."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-                yield _anchor_rows(batch["key"][low:high], find_anchors(*flat_bytes(batch["text"][low:high]), length))
+                found = find_anchors(*flat_bytes(batch["text"][low:high]), length)
+                yield from _anchor_rows(batch["key"][low:high], found)
 
     schema = f"{_KEY}, place int, first int, last int, witness long, repeated boolean"
     return _repeated_anywhere(texts.mapInArrow(anchors, schema))
 
 
-def _anchor_rows(keys: pa.Array, found: Anchors) -> pa.RecordBatch:
-    """A row per anchor, but only one for consecutive periodic ones."""
-    heads = run_heads(np.where(found.periodic, -1, np.arange(len(found.text))))
-    tails = heads + np.diff(heads, append=len(found.text)) - 1
-    settled, hashes = found.periodic[heads], found.lead_hash[heads]
+def _anchor_rows(keys: pa.Array, found: Anchors) -> Iterator[pa.RecordBatch]:
+    """A row for each anchor that copies no earlier one, and one for each run of anchors that have a copy."""
+
+    def rows(heads: np.ndarray, tails: np.ndarray, place: pa.Array, witness: pa.Array, repeated: np.ndarray):
+        first, last = found.first[heads].astype(np.int32), found.last[tails].astype(np.int32)
+        located = {"key": keys.take(found.text[heads]), "place": place, "first": first, "last": last}
+        return pa.record_batch(located | {"witness": witness, "repeated": repeated})
+
+    kept = np.flatnonzero(found.original == np.arange(len(found.text)))
+    hashes = found.lead_hash[kept]
     _, earliest, same, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    columns = {
-        "key": keys.take(found.text[heads]),
-        "place": pa.array(found.place[heads], pa.int32(), mask=settled),
-        "first": pa.array(found.first[heads], pa.int32()),
-        "last": pa.array(found.last[tails], pa.int32()),
-        "witness": pa.array(hashes, mask=earliest[same] != np.arange(len(hashes))),
-        "repeated": counts[same] > 1,
-    }
-    return pa.record_batch(columns)
+    witness = pa.array(hashes, mask=earliest[same] != np.arange(len(kept)))
+    yield rows(kept, kept, pa.array(found.place[kept], pa.int32()), witness, counts[same] > 1)
+
+    copied = np.bincount(found.original)[found.original] > 1
+    heads = run_heads(np.where(copied, found.text, -1))
+    tails = heads + np.diff(heads, append=len(copied)) - 1
+    heads, tails = heads[copied[heads]], tails[copied[heads]]
+    yield rows(heads, tails, pa.nulls(len(heads), pa.int32()), pa.nulls(len(heads), pa.int64()), copied[heads])
 
 
 def _contexts(text: Column, length: int) -> Column:
