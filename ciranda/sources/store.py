@@ -3,6 +3,7 @@
 Writes go to new folders, and a small JSON manifest that lists each table's folders is created
 last. Until then readers see the previous version, so a job that stops leaves nothing half done.
 Nothing is ever overwritten or removed. A store has one writer at a time.
+After some of a folder's files were rewritten, the manifest lists its remaining files instead.
 
     <root>/_versions/00000002.json
     <root>/run=00000002-<id>/table=<name>/[<partition>=<value>/]part-*.parquet
@@ -10,13 +11,13 @@ Nothing is ever overwritten or removed. A store has one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ciranda.operators.relational import no_rows
+from ciranda.operators.relational import no_rows, union_all
 from ciranda.sources.files import Folder
 from ciranda.sources.workspace import new_output_folder
 
@@ -41,7 +42,6 @@ class Store(Mapping[str, DataFrame]):
         manifest = json.loads(self._folder.read_text(_manifest_name(self.version))) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.marks: dict = manifest.get("marks", {})
-        self._run_id = uuid4().hex[:12]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
@@ -58,7 +58,7 @@ class Store(Mapping[str, DataFrame]):
         return len(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold the table, for tools that read Parquet directly."""
+        """The folders and single files that hold the table, for tools that read Parquet directly."""
         return [self._folder.path(folder) for folder in self._tables[name]["folders"]]
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -66,9 +66,51 @@ class Store(Mapping[str, DataFrame]):
         self._tables[name] = self._write(name, rows, partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Collection) -> None:
-        """Drop the partitions with these values and add ``rows``; other partitions are not rewritten."""
-        dropped = tuple(f"/{partition_by}={value}" for value in values)
-        self._extend(name, self._write(name, rows, partition_by), dropped)
+        """Drop the partitions with these values and add ``rows``; other partitions are not rewritten.
+
+        The rows are written as they are partitioned, without a shuffle.
+        """
+        dropped = tuple(f"/{partition_by}={value}/" for value in values)
+        self._extend(name, self._describe(self._write_files(name, rows, partition_by), rows, partition_by), dropped)
+
+    def rewrite(self, name: str, edit: Callable[[DataFrame], DataFrame], *touching: DataFrame) -> None:
+        """Pass through ``edit`` only the files that hold a row which matches, on all its columns, one of ``touching``.
+
+        Collects the names of those files. If there are none, nothing is written.
+        """
+        table = self._tables[name]
+        if not table["folders"]:
+            return
+        located = self._read(table, "_metadata.file_path AS _file")
+        hits = union_all(located.join(keys, keys.columns, "left_semi").select("_file") for keys in touching)
+        if not (touched := {_within_store(file) for (file,) in hits.distinct().collect()}):
+            return
+        opened = {file.rpartition("/")[0] for file in touched}
+        held = [
+            piece
+            for folder in table["folders"]
+            for piece in (self._files(folder) if folder in opened else [folder])
+        ]
+        edited = self._write(name, edit(self._read({**table, "folders": sorted(touched)})), table["partition_by"])
+        self._tables[name] = {**table, "folders": [piece for piece in held if piece not in touched]}
+        self._extend(name, edited)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered into one folder of well-sized files."""
+        partition_by = self._tables[name]["partition_by"]
+        self.replace(name, self[name] if partition_by else self[name].hint("rebalance"), partition_by)
+
+    def runs(self, name: str) -> set[str]:
+        """The top-level folders, one per write, that the table has files in."""
+        return {folder.partition("/")[0] for folder in self._tables[name]["folders"]}
+
+    def expired(self, keep_versions: int) -> list[str]:
+        """The top-level folders that none of the last ``keep_versions`` versions needs, nor a write under way."""
+        numbers = range(max(self.version - max(keep_versions, 1), 0) + 1, self.version + 1)
+        kept = [Store(self.spark, self.root, version) for version in numbers]
+        needed = {run for store in kept for name in store for run in store.runs(name)}
+        published = [run for run in self._folder.children("", "run=*") if run < f"run={self.version + 1:08d}"]
+        return [self._folder.path(run) for run in published if run not in needed]
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add ``rows`` to the table without rewriting stored rows, and return them read back."""
@@ -88,7 +130,8 @@ class Store(Mapping[str, DataFrame]):
         """In one pass, append the accepted rows to the table and make the refused ones its quarantine.
 
         The two outputs are written as partitions of one folder: refused rows form the partition
-        without a value, so accepted rows must have one. Returns the appended rows, read back.
+        without a value, so accepted rows must have one. The rows are not shuffled, so each task writes
+        a file for each partition that it has rows of. Returns the appended rows, read back.
         """
         split = partition_by or "accepted"
         shared = [column for column in columns if column in quarantine_columns]
@@ -98,7 +141,7 @@ class Store(Mapping[str, DataFrame]):
             *(f"if(_refused, {column}, NULL) AS {column}" for column in quarantine_columns if column not in shared),
             *([] if partition_by else [f"if(_refused, NULL, true) AS {split}"]),
         )
-        folder = self._write_files(name, _gathered(rows, partition_by), split)
+        folder = self._write_files(name, rows, split)
         quarantine = f"{folder}/{split}={_NO_VALUE}"
         accepted = self._describe(folder if partition_by else f"{folder}/{split}=true", rows[columns], partition_by)
         accepted["folders"] = [partition for partition in accepted["folders"] if partition != quarantine]
@@ -111,7 +154,10 @@ class Store(Mapping[str, DataFrame]):
         self._tables.pop(name, None)
 
     def publish(self) -> None:
-        """Make everything written so far visible at once; fail if another writer published first."""
+        """Make everything written so far visible at once; fail if another writer has already published.
+
+        Two writers that publish at the same instant are told apart only where a rename refuses to overwrite.
+        """
         manifest = json.dumps({"tables": self._tables, "marks": self.marks}, sort_keys=True)
         self._folder.create_text(_manifest_name(self.version + 1), manifest)
         self.version += 1
@@ -131,7 +177,7 @@ class Store(Mapping[str, DataFrame]):
         return self._describe(self._write_files(name, _gathered(rows, partition_by), partition_by), rows, partition_by)
 
     def _write_files(self, name: str, rows: DataFrame, partition_by: str | None) -> str:
-        folder = f"run={self.version + 1:08d}-{self._run_id}/table={name}"
+        folder = f"run={self.version + 1:08d}-{uuid4().hex[:12]}/table={name}"
         rows.write.parquet(self._folder.path(folder), partitionBy=partition_by)
         return folder
 
@@ -146,18 +192,21 @@ class Store(Mapping[str, DataFrame]):
         stored = self._tables.get(name, {**added, "folders": []})
         if _layout(stored) != _layout(added):
             raise ValueError(f"{name} is stored as {_layout(stored)} and cannot take {_layout(added)}")
-        kept = [folder for folder in stored["folders"] if not folder.endswith(dropped)]
+        kept = [folder for folder in stored["folders"] if not any(part in f"{folder}/" for part in dropped)]
         self._tables[name] = {**stored, "folders": kept + added["folders"]}
 
-    def _read(self, table: dict) -> DataFrame:
+    def _files(self, folder: str) -> list[str]:
+        return [f"{folder}/{file}" for file in self._folder.children(folder, "part-*")]
+
+    def _read(self, table: dict, *extra_columns: str) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema)
         paths = [self._folder.path(folder) for folder in table["folders"]]
-        if not table["partition_by"]:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self.root).parquet(*paths).selectExpr(*schema.names)
+        if table["partition_by"]:
+            reader = reader.option("basePath", self.root)
+        return reader.parquet(*paths).selectExpr(*schema.names, *extra_columns)
 
 
 def quarantine_of(name: str) -> str:
@@ -170,6 +219,10 @@ def months_of(rows: DataFrame, column: str) -> list[str]:
     return [month for (month,) in rows.select(column).distinct().collect()]
 
 
+def _within_store(file: str) -> str:
+    return file[file.rindex("/run=") + 1 :]
+
+
 def _manifest_name(version: int) -> str:
     return f"{_VERSIONS}/{version:08d}.json"
 
