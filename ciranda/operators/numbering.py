@@ -15,7 +15,7 @@ from ciranda.operators.relational import lookup, scalar
 from ciranda.sources.workspace import materialize
 
 # monotonically_increasing_id keeps a row's index within its partition in the low 33 bits.
-_ROW_IN_SLICE = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
+ROW_IN_SLICE = "monotonically_increasing_id() & (shiftleft(1L, 33) - 1)"
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
@@ -57,8 +57,24 @@ def with_fresh_keys(rows: DataFrame, key: str, order: Sequence[Column | str], st
     return numbered.withColumn(key, F.col(key) + scalar(stored, f"coalesce(max({key}), 0)"))
 
 
+def with_latest(rows: DataFrame, changes: DataFrame, key: str, moment: str) -> DataFrame:
+    """An as-of join: add the value of the last of the key's ``changes`` before each row's moment, or null.
+
+    ``changes`` has the key, the moment and one non-null value. A slice that starts within a key's rows
+    takes over the last value of the slices before it, so a hot key spreads like any other rows.
+    """
+    (value,) = changes.drop(key, moment).columns
+    sliced = materialize(_slice(rows.unionByName(changes, allowMissingColumns=True), [key, moment]))
+    runs = sliced.groupBy(key, "_slice").agg(F.expr(f"max_by({value}, _row) FILTER (WHERE {value} IS NOT NULL) AS _end"))
+    before_run = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = runs.select(key, "_slice", F.last("_end", True).over(before_run).alias("_carried")).dropna()
+    in_run = F.last(value, True).over(Window.partitionBy(key, "_slice").orderBy("_row"))
+    filled = sliced.withColumn("_latest", in_run).where(F.isnull(value)).join(carried, [key, "_slice"], "left")
+    return filled.select(*rows.columns, F.coalesce("_latest", "_carried").alias(value))
+
+
 def _slice(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{_ROW_IN_SLICE} AS _row")
+    return rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _slice", f"{ROW_IN_SLICE} AS _row")
 
 
 def _earlier_slices(sliced: DataFrame, weight: str) -> Column:

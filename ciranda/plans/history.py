@@ -10,17 +10,23 @@ from ciranda.functions.dates import date_key, midnight
 from ciranda.operators.keysets import difference, key_set, numbered_keys
 from ciranda.operators.merge import merge_history, missing_rows, upsert
 from ciranda.operators.numbering import with_fresh_keys
-from ciranda.operators.relational import scalar, top_per_group
+from ciranda.operators.relational import lookup, scalar, top_per_group, union_all
 from ciranda.settings import BACKFILL_CUTOFFS, FEED_START, RUN_DATE
-from ciranda.sources.catalog import FEED, STUDENT_STATUSES
+from ciranda.sources.catalog import FEED
 from ciranda.sources.extracts import Source, Tables, entered_before, open_tables
 from ciranda.sources.store import Store
 from ciranda.sources.views import movements
+from ciranda.warehouse.dimensions import status_changes
+from ciranda.warehouse.facts import VERSIONED_FACTS
+from ciranda.warehouse.marts import dropout_risk
+from ciranda.warehouse.star import fill_star
 
 ATTENDANCE_KEYS = "chaves_ft_frequencia"
 MOVEMENTS = "movimentos"
 STATUS_HISTORY = "dim_aluno_historico"
 
+_TIED_FACT = ("tabela", "chave", "data_carga", "sk_aluno")
+
 
 def assign_fact_keys(
     spark: SparkSession, source: Source, output: str | None = None, *, cutoffs: Sequence[date] = BACKFILL_CUTOFFS
@@ -137,13 +143,31 @@ def student_status_history(spark: SparkSession, source: Source, output: str | No
     store.append(STATUS_HISTORY, new.select("sk_aluno", *first_versions.columns))
     store.publish()
 
-    updates = (
-        t[FEED]
-        .where("operacao = 'alterar_situacao'")
-        .where(F.col("situacao").isin(*STUDENT_STATUSES))
-        .selectExpr("fk_aluno AS nk_aluno", "date(recebido_em) AS dt_inicio", "situacao AS situacao_aluno", "seq")
-    )
-    changes = top_per_group(updates, ["nk_aluno", "dt_inicio"], [F.desc("seq")]).drop("seq")
-    store.replace(STATUS_HISTORY, merge_history(store[STATUS_HISTORY], changes, "nk_aluno", "sk_aluno"))
+    store.replace(STATUS_HISTORY, merge_history(store[STATUS_HISTORY], status_changes(t), "nk_aluno", "sk_aluno"))
     store.publish()
     return store[STATUS_HISTORY]
+
+
+def warehouse_history_load(
+    spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Load enrolments and attendance into a star whose student dimension has a version for each status.
+
+    The result is what a load at the end of every day would leave: a fact stays tied to the version that
+    was current on the day it could first be loaded. The dropout-risk mart, split by the versions' status
+    and age band, is published with the star. Returns every fact with its version and the latest status.
+    """
+    star = Store(spark, output)
+    fill_star(open_tables(spark, source, verify=True), star, run_date, VERSIONED_FACTS)
+    star.replace(dropout_risk.__name__, dropout_risk(spark, star))
+    star.publish()
+
+    facts = union_all(
+        star[fact.name].select(F.lit(fact.name), *fact.natural_key, "data_carga", "sk_aluno").toDF(*_TIED_FACT)
+        for fact in VERSIONED_FACTS
+    )
+    versions = star["dim_aluno"]
+    latest = versions.where("fl_atual").selectExpr("nk_aluno", "situacao_aluno AS situacao_atual")
+    return lookup(facts, versions.join(latest, "nk_aluno"), "sk_aluno").select(
+        *_TIED_FACT, "nk_aluno", "dt_inicio", "situacao_aluno", "faixa_etaria", "fl_atual", "situacao_atual"
+    )

@@ -27,7 +27,7 @@ def warehouse_load(
     """Build the star of six dimensions and three facts, or bring a stored one up to date.
 
     Stored rows and keys stay; only finance rows take a new amount and load stamp. Statuses and age
-    bands therefore go stale, unless ``refresh`` has stored rows take their current values. Records
+    bands therefore go stale, unless ``refresh`` has the other rows take their current values. Records
     that cannot be loaded are written with their reason. Returns each table's row count.
     """
     star = load_star(open_tables(spark, source, verify=True), Store(spark, output), run_date, refresh=refresh)

@@ -4,18 +4,22 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import age_on, band_for_age, class_band
 from ciranda.functions.identifiers import student_code
-from ciranda.operators.merge import missing_rows, update_rows
+from ciranda.operators.merge import merge_history, missing_rows, update_rows
 from ciranda.operators.numbering import with_fresh_keys
+from ciranda.operators.relational import scalar, top_per_group
 from ciranda.settings import PAYROLL_CATEGORY
+from ciranda.sources.catalog import FEED, STUDENT_STATUSES
 from ciranda.sources.extracts import Tables
 from ciranda.sources.store import Store
 from ciranda.sources.views import stacked
 
+_NO_BAND = "Fora da faixa"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -48,10 +52,44 @@ class Dimension:
         return current.selectExpr(f"{self.natural_key} AS {natural_key_as}", self.surrogate_key)
 
 
+class _StatusHistory(Dimension):
+    """Students with a version for each status, from the day of entry; its age band is that of its first day."""
+
+    def load(self, t: Tables, star: Store, run_date: date, refresh: bool = False) -> None:
+        super().load(t, star, run_date)
+        stored = star[self.name]
+        merged = merge_history(stored, status_changes(t), self.natural_key, self.surrogate_key)
+        births = t["tb_aluno"].selectExpr("pk_aluno AS nk_aluno", "data_nascimento")
+        aged = merged.join(births, "nk_aluno", "left").withColumn("idade", age_on("data_nascimento", "dt_inicio"))
+        is_new = (F.col("sk_aluno") > scalar(stored, "max(sk_aluno)")) & F.isnotnull("idade")
+        band = F.when(is_new, F.coalesce(band_for_age("idade"), F.lit(_NO_BAND))).otherwise(F.col("faixa_etaria"))
+        star.replace(self.name, aged.withColumn("faixa_etaria", band).select(stored.columns))
+
+
+def status_changes(t: Tables) -> DataFrame:
+    """The feed's last valid status update of each student and day."""
+    updates = (
+        t[FEED]
+        .where("operacao = 'alterar_situacao'")
+        .where(F.col("situacao").isin(*STUDENT_STATUSES))
+        .selectExpr("fk_aluno AS nk_aluno", "date(recebido_em) AS dt_inicio", "situacao AS situacao_aluno", "seq")
+    )
+    return top_per_group(updates, ["nk_aluno", "dt_inicio"], [F.desc("seq")]).drop("seq")
+
+
 def _students(t: Tables, run_date: date) -> DataFrame:
+    return _students_from(t, F.lit(run_date))
+
+
+def _students_as_entered(t: Tables, run_date: date) -> DataFrame:
+    return _students_from(t, F.to_date("data_criacao"))
+
+
+def _students_from(t: Tables, first_day: Column) -> DataFrame:
     return (
         t["tb_aluno"]
-        .withColumn("idade", age_on("data_nascimento", run_date))
+        .withColumn("dt_inicio", first_day)
+        .withColumn("idade", age_on("data_nascimento", "dt_inicio"))
         .withColumns({"codigo_aluno": student_code("pk_aluno"), "band": band_for_age("idade")})
         .selectExpr(
             "pk_aluno AS nk_aluno",
@@ -59,9 +97,9 @@ def _students(t: Tables, run_date: date) -> DataFrame:
             "nome_aluno",
             "sexo",
             "raca_cor",
-            "coalesce(band, 'Fora da faixa') AS faixa_etaria",
+            f"coalesce(band, '{_NO_BAND}') AS faixa_etaria",
             "situacao_aluno",
-            f"DATE'{run_date}' AS dt_inicio",
+            "dt_inicio",
             "date(NULL) AS dt_fim",
             "true AS fl_atual",
         )
@@ -105,6 +143,7 @@ def _categories(t: Tables, run_date: date) -> DataFrame:
 
 
 STUDENT = Dimension("dim_aluno", "sk_aluno", "nk_aluno", _students)
+STUDENT_VERSIONS = _StatusHistory("dim_aluno", "sk_aluno", "nk_aluno", _students_as_entered)
 CLASS = Dimension("dim_turma", "sk_turma", "nk_turma", _classes)
 STAFF = Dimension("dim_funcionario", "sk_funcionario", "nk_funcionario", _staff)
 PROGRAMME = Dimension("dim_programa_social", "sk_programa", "nome_programa", _programmes)

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import date_key, in_calendar, midnight, month_label
 from ciranda.functions.numbers import flag
-from ciranda.operators.keysets import key_set, rows_outside, without_mass_copies
-from ciranda.operators.merge import upsert
-from ciranda.operators.relational import lookup, scalar
+from ciranda.operators.keysets import key_set, rows_outside
+from ciranda.operators.merge import missing_rows, upsert
+from ciranda.operators.numbering import ROW_IN_SLICE
+from ciranda.operators.relational import lookup, scalar, union_all
 from ciranda.settings import PAYROLL_CATEGORY
 from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import Tables
 from ciranda.sources.store import Store, months_of, quarantine_of
-from ciranda.sources.views import movements, once_each, parents
+from ciranda.sources.views import as_movements, once_each, parents
 from ciranda.sources.workspace import materialize
-from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUDENT, Dimension
+from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUDENT, STUDENT_VERSIONS, Dimension
 
 _REJECTION_COLUMNS = ("data_fato", "motivo", "registro")
 _FLAGGED_STATUSES = ("cancelada", "concluida", "ativa")
 
+# Spark allows a stage fewer than 2**24 tasks.
+_TASK_BITS = 24
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -43,40 +47,75 @@ class Fact:
     partition_by: str | None = None
     refreshed: tuple[str, ...] = ()
 
+    @property
+    def primary_key(self) -> str:
+        """The column with each row's own key, which is positive and never changes."""
+        return f"pk_{self.name}"
+
+    @property
+    def loaded_keys(self) -> str:
+        """The table with the key set of the source records that an insert-only fact holds."""
+        return f"carregados_{self.name}"
+
     def load(self, t: Tables, star: Store, run_date: date, refresh: bool = False) -> DataFrame:
         """Bring the stored fact and its rejected rows up to date, and return the rows that were loaded.
 
-        With ``refresh``, stored rows take the current value of every column.
+        With ``refresh``, the stored rows of an insert-only fact take the current value of every column.
         """
         stored, insert_only = star.get(self.name), not (refresh or self.refreshed)
         if stored is not None and insert_only:
             # Loaded records are set aside at the source, so only new ones are deduplicated and joined.
-            key = TABLES[self.source].key
-            unloaded = rows_outside(without_mass_copies(t[self.source], key), key, key_set(stored, *self.natural_key))
+            unloaded = rows_outside(t[self.source], TABLES[self.source].key, star[self.loaded_keys])
             t = ChainMap({self.source: unloaded}, t)
         rows = self.candidates(t, star, run_date).withColumn("dt_carga", midnight(run_date))
+        rows = rows.select(F.lit(None).cast("long").alias(self.primary_key), "*")
         columns = [column for column in rows.columns if column not in _REJECTION_COLUMNS]
         rejected_columns = [*self.natural_key, *_REJECTION_COLUMNS]
         if stored is None or insert_only:
             return star.append_or_quarantine(
-                self.name, rows, F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
+                self.name, self.laid_out(rows, star), F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
             )
         rows = materialize(rows)
-        loadable = rows.where("motivo IS NULL").selectExpr(*columns)
-        star.replace(quarantine_of(self.name), rows.where("motivo IS NOT NULL").selectExpr(*rejected_columns))
-        self._upsert(star, loadable, columns if refresh else [*self.refreshed, "dt_carga"])
-        return loadable
+        loadable, rejected = rows.where("motivo IS NULL"), rows.where("motivo IS NOT NULL")
+        if self.refreshed:
+            # A stored row keeps its own day and keys, so what would bar the record now does not bar its refresh.
+            loadable = loadable.unionByName(rejected.join(stored, list(self.natural_key), "left_semi"))
+            rejected = missing_rows(rejected, stored, self.natural_key)
+        star.replace(quarantine_of(self.name), rejected.selectExpr(*rejected_columns))
+        return self._upsert(star, loadable.selectExpr(*columns), [*(self.refreshed or columns[1:]), "dt_carga"])
+
+    def note_loaded(self, star: Store, loaded: DataFrame, refresh: bool) -> None:
+        """Keep what the next load must know, so that it need not read the stored fact."""
+        (highest,) = loaded.agg(F.max(self.primary_key)).first()
+        star.marks[self.primary_key] = max(highest or 0, star.marks.get(self.primary_key, 0))
+        if not self.refreshed and refresh:
+            star.replace(self.loaded_keys, key_set(star[self.name], *self.natural_key))
+        elif not self.refreshed:
+            star.append(self.loaded_keys, key_set(loaded, *self.natural_key))
+
+    def laid_out(self, rows: DataFrame, star: Store) -> DataFrame:
+        """The rows as each task writes them, without a further shuffle: sorted, and with a key if they have none.
+
+        A new key combines the row's place in its task with the task's number, so keys are unique but have gaps.
+        """
+        ordered = rows.sortWithinPartitions(*filter(None, [self.partition_by]), *self.natural_key)
+        fresh = f"{star.marks.get(self.primary_key, 0)}L + 1 + shiftleft({ROW_IN_SLICE}, {_TASK_BITS})"
+        return ordered.withColumn(self.primary_key, F.expr(f"nvl({self.primary_key}, {fresh} + spark_partition_id())"))
+
+    def _upsert(self, star: Store, batch: DataFrame, refreshed: list[str]) -> DataFrame:
+        """Of a fact stored by month, rewrite only the months that hold or gain one of the batch's keys.
 
-    def _upsert(self, star: Store, batch: DataFrame, refreshed: list[str]) -> None:
-        """Of a fact stored by month, rewrite only the months that hold or gain one of the batch's keys."""
+        Returns the rewritten rows.
+        """
         stored, key, month = star[self.name], list(self.natural_key), self.partition_by
         if not month:
-            star.replace(self.name, upsert(stored, batch, key, refreshed))
-            return
+            star.replace(self.name, self.laid_out(upsert(stored, batch, key, refreshed), star))
+            return star[self.name]
         touched = stored.join(batch, key, "left_semi").select(month).union(batch.select(month))
         months = months_of(touched, month)
         merged = upsert(stored.where(F.col(month).isin(months)), batch, key, refreshed)
-        star.replace_partitions(self.name, merged, month, months)
+        star.replace_partitions(self.name, self.laid_out(merged, star), month, months)
+        return star[self.name].where(F.col(month).isin(months))
 
 
 def _rejection(records: DataFrame, day: str, **missing: str) -> list[Column]:
@@ -90,17 +129,18 @@ def _rejection(records: DataFrame, day: str, **missing: str) -> list[Column]:
     return [value.alias(name) for name, value in zip(_REJECTION_COLUMNS, values, strict=True)]
 
 
-def _attendance(t: Tables, star: Tables, classes: DataFrame) -> DataFrame:
+def _attendance(t: Tables, star: Tables, classes: DataFrame, *recorded: str) -> DataFrame:
     """Attendance with its student's key and the surrogate keys that ``classes`` holds for each ``fk_turma``.
 
-    All keys are gathered per enrolment first, so attendance itself is joined only once.
+    All keys are gathered per enrolment first, so attendance itself is joined only once. ``recorded``
+    names further columns to keep in ``registro``.
     """
     enrolments = (
         parents(t, "tb_matricula", "fk_aluno", "fk_turma")
         .join(STUDENT.keys(star, "fk_aluno"), "fk_aluno", "left")
         .transform(lookup, classes, "fk_turma", "left")
     )
-    records = once_each(t["tb_frequencia"], "fk_matricula", "data_aula", "presente", "motivo_falta")
+    records = once_each(t["tb_frequencia"], "fk_matricula", "data_aula", "presente", "motivo_falta", *recorded)
     return records.join(enrolments, "fk_matricula", "left").select(
         F.col("pk_frequencia").alias("nk_frequencia"),
         F.col("fk_matricula").alias("nk_matricula"),
@@ -125,7 +165,7 @@ def _attendance_by_class(t: Tables, star: Tables, run_date: date) -> DataFrame:
     return _attendance(t, star, CLASS.keys(star, "fk_turma"))
 
 
-def _attendance_by_teacher(t: Tables, star: Tables, run_date: date) -> DataFrame:
+def _attendance_by_teacher(t: Tables, star: Tables, run_date: date, *recorded: str) -> DataFrame:
     """A class is credited to its lowest-keyed staff link, or failing that to the lowest-keyed staff member."""
     teachers = (
         t["tb_professor_turma"]
@@ -135,42 +175,46 @@ def _attendance_by_teacher(t: Tables, star: Tables, run_date: date) -> DataFrame
     )
     teacher = F.coalesce("sk_funcionario", scalar(star[STAFF.name], "min_by(sk_funcionario, nk_funcionario)"))
     classes = CLASS.keys(star, "fk_turma").join(teachers, "fk_turma", "left")
-    return _attendance(t, star, classes.select("fk_turma", "sk_turma", teacher.alias("sk_funcionario")))
+    return _attendance(t, star, classes.select("fk_turma", "sk_turma", teacher.alias("sk_funcionario")), *recorded)
 
 
 def _finance(t: Tables, star: Tables, run_date: date) -> DataFrame:
     """An expense is booked to its transfer's month and a payment to its own.
 
     Those months are free text and may be null or malformed, so the fact is stored by the month of
-    the movement's date instead.
+    the movement's date instead. Each kind joins only what it needs, so neither piles up on one key.
     """
-    payroll = "tipo_movimento = 'pagamento'"
     transfers = parents(t, "tb_repasse", "nome_programa", F.col("mes_referencia").alias("mes_repasse"))
-    records = movements(t)
-    return (
-        records.withColumn("category", F.expr(f"if({payroll}, '{PAYROLL_CATEGORY}', nome_categoria)"))
-        .withColumn("payee", F.expr(f"if({payroll}, fk_funcionario, NULL)"))
-        .join(transfers.join(PROGRAMME.keys(star, "nome_programa"), "nome_programa"), "fk_repasse", "left")
-        .join(CATEGORY.keys(star, "category"), "category", "left")
-        .join(STAFF.keys(star, "payee"), "payee", "left")
-        .select(
-            "tipo_movimento",
-            F.col("pk_despesa").alias("nk_movimento"),
-            date_key("data_despesa").alias("sk_tempo"),
-            F.col("fk_repasse").alias("nk_repasse"),
-            "sk_programa",
-            "sk_categoria",
-            "sk_funcionario",
-            F.col("valor").alias("valor_movimento"),
-            F.expr(f"if({payroll}, mes_referencia, mes_repasse) AS mes_referencia"),
-            month_label("data_despesa").alias("mes_movimento"),
-            *_rejection(
-                records,
-                "data_despesa",
-                repasse_desconhecido="sk_programa IS NULL",
-                funcionario_desconhecido=f"{payroll} AND sk_funcionario IS NULL",
+    transfers = transfers.join(PROGRAMME.keys(star, "nome_programa"), "nome_programa")
+    expenses, payroll = (as_movements(t[name]) for name in ("tb_gasto", "tb_pagamento_funcionario"))
+    categories = CATEGORY.keys(star, "nome_categoria")
+    payroll_category = scalar(categories.where(F.col("nome_categoria") == PAYROLL_CATEGORY), "min(sk_categoria)")
+    keyed = union_all(
+        [
+            lookup(expenses, categories, "nome_categoria", "left").withColumn("sk_funcionario", F.expr("bigint(NULL)")),
+            lookup(payroll, STAFF.keys(star, "fk_funcionario"), "fk_funcionario", "left").withColumn(
+                "sk_categoria", payroll_category
             ),
-        )
+        ]
+    )
+    is_payroll = "tipo_movimento = 'pagamento'"
+    return lookup(keyed, transfers, "fk_repasse", "left").select(
+        "tipo_movimento",
+        F.col("pk_despesa").alias("nk_movimento"),
+        date_key("data_despesa").alias("sk_tempo"),
+        F.col("fk_repasse").alias("nk_repasse"),
+        "sk_programa",
+        "sk_categoria",
+        "sk_funcionario",
+        F.col("valor").alias("valor_movimento"),
+        F.expr(f"if({is_payroll}, mes_referencia, mes_repasse) AS mes_referencia"),
+        month_label("data_despesa").alias("mes_movimento"),
+        *_rejection(
+            expenses,
+            "data_despesa",
+            repasse_desconhecido="sk_programa IS NULL",
+            funcionario_desconhecido=f"{is_payroll} AND sk_funcionario IS NULL",
+        ),
     )
 
 
@@ -196,6 +240,40 @@ def _enrolment(t: Tables, star: Tables, run_date: date) -> DataFrame:
     )
 
 
+def _tied_to_versions(rows: DataFrame, t: Tables, star: Tables) -> DataFrame:
+    """Tie candidates to the version of their student that was current on ``data_carga``, the day they could load.
+
+    That is the latest day of entry of the record, its enrolment, its student and its class. The calendar bounds a
+    student's versions, so they travel as a list and no candidate is multiplied.
+    """
+    versions = star[STUDENT.name].groupBy(F.col("nk_aluno").alias("fk_aluno"))
+    versions = versions.agg(F.collect_list(F.struct("dt_inicio", "sk_aluno")).alias("versions"))
+    enrolments = (
+        t["tb_matricula"]
+        .join(versions, "fk_aluno")
+        .transform(lookup, parents(t, "tb_turma", F.col("data_criacao").alias("class_entered")), "fk_turma")
+        .selectExpr(
+            "pk_matricula AS nk_matricula",
+            "versions",
+            "greatest(date(data_criacao), date(class_entered), array_min(versions.dt_inicio)) AS ready",
+        )
+    )
+    return (
+        lookup(rows, enrolments, "nk_matricula", "left")
+        .withColumn("data_carga", F.expr("greatest(date(registro.data_criacao), ready)"))
+        .withColumn("sk_aluno", F.expr("array_max(filter(versions, one -> one.dt_inicio <= data_carga)).sk_aluno"))
+        .select(*rows.columns, "data_carga")
+    )
+
+
+def _attendance_by_version(t: Tables, star: Tables, run_date: date) -> DataFrame:
+    return _tied_to_versions(_attendance_by_teacher(t, star, run_date, "data_criacao"), t, star)
+
+
+def _enrolment_by_version(t: Tables, star: Tables, run_date: date) -> DataFrame:
+    return _tied_to_versions(_enrolment(t, star, run_date), t, star)
+
+
 ATTENDANCE = Fact(
     "ft_frequencia",
     source="tb_frequencia",
@@ -228,3 +306,9 @@ FACTS = (ATTENDANCE, FINANCE, ENROLMENT)
 
 # The attendance fact for readers that do not ask who taught, and so need no staff tables.
 ATTENDANCE_WITHOUT_TEACHER = replace(ATTENDANCE, dimensions=(STUDENT, CLASS), candidates=_attendance_by_class)
+
+# The two facts of a star whose student dimension keeps a version for each status.
+VERSIONED_FACTS = (
+    replace(ENROLMENT, dimensions=(STUDENT_VERSIONS, CLASS), candidates=_enrolment_by_version),
+    replace(ATTENDANCE, dimensions=(STUDENT_VERSIONS, CLASS, STAFF), candidates=_attendance_by_version),
+)

@@ -25,27 +25,34 @@ class UnresolvedKey(RuntimeError):
 
 
 def load_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FACTS, refresh: bool = False) -> Store:
-    """Load some facts and the dimensions they need, check the loaded keys, and publish.
+    """Fill the star and publish it."""
+    fill_star(t, star, run_date, facts, refresh)
+    star.publish()
+    return star
+
+
+def fill_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FACTS, refresh: bool = False) -> None:
+    """Load some facts and the dimensions they need, and check the loaded keys.
 
     Dimensions are written and read back before any fact, so facts see lasting surrogate keys. With
-    ``refresh``, stored rows also take their source's current values.
+    ``refresh``, stored rows also take their source's current values, a movement only its amount.
     """
     run_together(star.spark, [*_dimension_loads(t, star, run_date, facts, refresh), partial(load_calendar, star)])
 
     def load_and_check(fact: Fact) -> None:
         loaded = fact.load(t, star, run_date, refresh)
-        if unresolved := unresolved_keys(loaded, fact, star).orderBy("dimensao", "chave").first():
+        first_unresolved = unresolved_keys(loaded, fact, star).orderBy("dimensao", "chave").first
+        unresolved, _ = run_together(star.spark, [first_unresolved, partial(fact.note_loaded, star, loaded, refresh)])
+        if unresolved:
             raise UnresolvedKey(f"{fact.name} names key {unresolved.chave}, which {unresolved.dimensao} lacks")
 
     run_together(star.spark, (partial(load_and_check, fact) for fact in facts))
-    star.publish()
-    return star
 
 
 def star_with(spark: SparkSession, source: Source, run_date: date, *facts: Fact) -> Tables:
     """The source if it is a warehouse that has these facts; otherwise a temporary one, loaded from it.
 
-    A temporary star is read once and whole, so its facts are spared the shuffle into months.
+    A temporary star is read once and whole, so its facts are not split into months.
     """
     t = open_tables(spark, source, verify=True)
     if all(fact.name in t for fact in facts):
@@ -67,8 +74,11 @@ def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:
     """The distinct ``dimensao`` and ``chave`` that rows of the fact name and the dimension lacks."""
     keys = [(CALENDAR, fact.date_key, "sk_tempo")]
     keys += [(dimension.name, dimension.surrogate_key, dimension.surrogate_key) for dimension in fact.dimensions]
-    held = ", ".join(f"bigint({column})" for _, column, _ in keys)
-    used = rows.selectExpr(f"posexplode(array({held})) AS (dimension, chave)").where("chave IS NOT NULL").distinct()
+    # Days and the combinations of the other keys are each far fewer than the rows, so only those are unpacked.
+    members = [column for _, column, _ in keys[1:]]
+    unpacked = rows.select(members).distinct().selectExpr(f"posexplode(array(NULL, {', '.join(members)}))")
+    days = rows.selectExpr("0 AS dimension", f"bigint({fact.date_key}) AS chave")
+    used = days.union(unpacked).where("chave IS NOT NULL").distinct()
     known = union_all(
         star[name].selectExpr(f"{index} AS dimension", f"bigint({column}) AS chave")
         for index, (name, _, column) in enumerate(keys)
@@ -78,8 +88,8 @@ def unresolved_keys(rows: DataFrame, fact: Fact, star: Tables) -> DataFrame:
 
 
 def with_natural_keys(star: Tables, fact: Fact) -> DataFrame:
-    """The stored fact, without its load stamp, and with each surrogate key replaced by the natural key."""
-    rows = star[fact.name].drop("dt_carga")
+    """The stored fact, without its own key and load stamp, and with each surrogate key replaced by the natural key."""
+    rows = star[fact.name].drop(fact.primary_key, "dt_carga")
     natural = {dimension.surrogate_key: dimension.natural_key for dimension in fact.dimensions}
     columns = [natural.get(column, column) for column in rows.columns]
     for dimension in fact.dimensions:

@@ -52,7 +52,7 @@ def test_later_loads_keep_stored_rows_unless_asked_to_refresh(spark, extracts, o
 
     warehouse_load(spark, extracts.write(), output, run_date=date(2025, 9, 2), refresh=True)
     third = Store(spark, output)
-    assert first_rows(third) == ((1, "inativo", RUN_DATE), 0, "2025-04", (1250, 20250501, datetime(2025, 9, 2)))
+    assert first_rows(third) == ((1, "inativo", RUN_DATE), 0, "2025-04", (1250, 20250310, datetime(2025, 9, 2)))
 
 
 def test_a_load_with_an_unresolved_key_is_not_published(spark, extracts, output):
