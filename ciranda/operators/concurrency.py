@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ciranda.sources.workspace import materialize
 
 Result = TypeVar("Result")
 
@@ -21,3 +24,8 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize several tables side by side."""
+    return run_together(tables[0].sparkSession, (partial(materialize, rows) for rows in tables))

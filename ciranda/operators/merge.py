@@ -1,18 +1,22 @@
 """Insert-if-missing, upsert, update and versioned history, each as a function from rows to rows."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ciranda.operators.components import connected_components
 from ciranda.operators.numbering import with_fresh_keys
 from ciranda.operators.relational import lookup, top_per_group, union_all
 from ciranda.sources.workspace import materialize
 
 UniqueKeys = Sequence[Sequence[str]]
 
-# The most rows that one task takes in turn while clashes on several unique keys are resolved.
+# Turns any part of a table into its next version.
+Edit = Callable[[DataFrame], DataFrame]
+
+# The most rows of one chain of clashes on several unique keys that are taken in turn in a pass.
 CHAINED_ROWS_PER_PASS = 100_000
 
 
@@ -56,7 +60,8 @@ def _skipped_within_batch(batch: DataFrame, unique_keys: UniqueKeys, order: str)
 
     A pass lets in the rows that are first on all their keys and skips those that clash with them,
     which settles any group that shares one value, however large. What remains are chains of rows
-    linked by alternating keys. The earliest of those are taken in turn, and the rest pass again.
+    linked by alternating keys. All chains are taken side by side, each in turn, and the later rows
+    of a very long one pass again.
     """
     undecided = batch.select(order, *dict.fromkeys(column for key in unique_keys for column in key))
     skipped = []
@@ -64,28 +69,44 @@ def _skipped_within_batch(batch: DataFrame, unique_keys: UniqueKeys, order: str)
         preceded = materialize(_preceded(undecided, unique_keys, order))
         rivalries = preceded.selectExpr(order, "explode(_rivals) AS _rival")
         beaten = missing_rows(rivalries, preceded.selectExpr(f"{order} AS _rival"), ["_rival"]).select(order)
-        chained = missing_rows(preceded.drop("_rivals"), beaten, [order])
-        earliest = materialize(_in_turn(chained.orderBy(order).limit(CHAINED_ROWS_PER_PASS), unique_keys))
-        skipped += [beaten, earliest.where("_skipped").select(order)]
-        if earliest.count() < CHAINED_ROWS_PER_PASS:
+        chained = materialize(missing_rows(preceded.drop("_rivals"), beaten, [order]))
+        skipped.append(beaten)
+        if chained.isEmpty():
+            return union_all(skipped)
+        chains = _with_chain(chained, unique_keys, order)
+        earliest = top_per_group(chains, ["_chain"], [order], CHAINED_ROWS_PER_PASS, rank="_turn")
+        earliest = materialize(_in_turn(earliest, unique_keys))
+        skipped.append(earliest.where("_skipped").select(order))
+        unfinished = earliest.where(f"_turn = {CHAINED_ROWS_PER_PASS}")
+        if unfinished.isEmpty():
             return union_all(skipped)
-        undecided = missing_rows(chained, skipped[-1], [order])
+        undecided = missing_rows(chains.join(unfinished, "_chain", "left_semi").drop("_chain"), skipped[-1], [order])
+
+
+def _with_chain(rows: DataFrame, unique_keys: UniqueKeys, order: str) -> DataFrame:
+    """Add ``_chain``, the same for all rows that shared keys connect."""
+    links = _preceded(rows, unique_keys, order).selectExpr(f"bigint({order})", "explode(_rivals) AS rival")
+    roots = connected_components(links.withColumn("rival", F.col("rival").cast("long"))).toDF(order, "_chain")
+    return rows.join(roots, order, "left").withColumn("_chain", F.coalesce("_chain", order))
 
 
-def _in_turn(ordered: DataFrame, unique_keys: UniqueKeys) -> DataFrame:
-    """Add ``_skipped`` to a bounded, sorted partition by inserting its rows one by one."""
+def _in_turn(chains: DataFrame, unique_keys: UniqueKeys) -> DataFrame:
+    """Add ``_skipped`` by inserting the bounded rows of each ``_chain`` one by one, in order of ``_turn`` from 1."""
 
     def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = set()
         for batch in batches:
             skipped = []
             for row in batch.to_pylist():
+                if row["_turn"] == 1:
+                    taken.clear()
                 claims = {(index, *(row[column] for column in key)) for index, key in enumerate(unique_keys)}
                 skipped.append(not taken.isdisjoint(claims))
                 if not skipped[-1]:
                     taken.update(claim for claim in claims if None not in claim)
             yield batch.append_column("_skipped", pa.array(skipped, pa.bool_()))
 
+    ordered = chains.repartition("_chain").sortWithinPartitions("_chain", "_turn")
     return ordered.mapInArrow(insert, f"{ordered.schema.toDDL()}, _skipped boolean")
 
 
