@@ -1,12 +1,16 @@
 import inspect
 import os
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from ciranda.enrolment import allocation
 from ciranda.session import build_session
 from ciranda.sources.store import Store
+from ciranda.sources.workspace import materialize
+from tests.support.comparing import values
 from tests.support.crashes import Crashes
 from tests.support.extracts import Extracts
 from tests.support.generated import fill_randomly
@@ -34,6 +38,8 @@ def cluster_like(spark):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -60,6 +66,22 @@ def crashes():
         yield planned
 
 
+@pytest.fixture(scope="session")
+def walks():
+    """For each session that has an entry, the centres of every walk that it starts."""
+    walk, noted = allocation._walk, defaultdict(list)
+
+    def noting_walk(steps):
+        if steps.sparkSession in noted:
+            steps = materialize(steps)
+            noted[steps.sparkSession].append(set(values(steps, "id_unidade")))
+        return walk(steps)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(allocation, "_walk", noting_walk)
+        yield noted
+
+
 @pytest.fixture
 def extracts(tmp_path) -> Extracts:
     """Empty extracts for a test to fill."""
