@@ -14,9 +14,6 @@ from ciranda.sources.workspace import materialize
 # A task turns this many words back into keys, which makes a few million rows at most.
 _WORDS_PER_TASK = 25_000
 
-# More rows than this behind one word are too many copies to send through a join.
-_MASS_COPIES = 10_000
-
 
 def key_set(rows: DataFrame, key: str, *per: str) -> DataFrame:
     """The set of the ``key`` values for each value of ``per``; ``rows`` counts the rows behind a word."""
@@ -30,17 +27,6 @@ def distinct_keys() -> Column:
     return F.expr("sum(bit_count(bits))")
 
 
-def without_mass_copies(rows: DataFrame, key: str) -> DataFrame:
-    """``rows``, deduplicated only if some record was delivered very many times.
-
-    Exact copies compress so well that adaptive execution, which measures bytes, would leave them
-    all to one task of a join. Looking for them takes a scan of the key, far less than always
-    deduplicating. Callers must still allow for ordinary copies.
-    """
-    (most,) = key_set(rows, key).agg(F.max("rows")).first()
-    return rows.distinct() if most and most > _MASS_COPIES else rows
-
-
 def rows_outside(rows: DataFrame, key: str, sets: DataFrame) -> DataFrame:
     """The rows whose key is in none of the sets.
 

@@ -1,13 +1,18 @@
-"""Jobs that delete rows or change keys while keeping the foreign keys intact."""
+"""Jobs that delete rows or change keys while keeping the foreign keys intact, and the upkeep of stores."""
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.operators.cascade import delete_rows, remap_keys, remapped_values
+from ciranda.operators.concurrency import run_together
 from ciranda.operators.relational import top_per_group
-from ciranda.sources.catalog import TABLES
+from ciranda.sources.catalog import SELF_KEYED, TABLES
 from ciranda.sources.extracts import Source
 from ciranda.sources.revision import Revision
+from ciranda.sources.store import Store
 from ciranda.sources.workspace import materialize
 
 REMAP_JOURNAL = "trocas_chave"
@@ -53,8 +58,10 @@ def _apply_deletes(revision: Revision, name: str, operation: str, column: str) -
     writes = revision.pending(journal, operation, columns=[column])
     if writes is not None:
         deletion = delete_rows(revision.tables, name, writes.select(column))
-        for table, rows in deletion.tables.items():
-            revision.replace(table, rows, touched=deletion.touched[table])
+        for table, edit in deletion.edits.items():
+            revision.change(table, edit, deletion.touched[table])
+            if table in SELF_KEYED:
+                revision.retire_keys(table)
         revision.record(journal, writes.withColumnRenamed(column, key).join(deletion.outcomes, key, "left"))
         revision.publish()
     return top_per_group(revision.store[journal].where("bloqueado IS NOT NULL"), [key], [F.desc("seq")])
@@ -73,6 +80,7 @@ def remap_student_keys(spark: SparkSession, source: Source, output: str | None =
         mapping = judged.where("resultado = 'aceita'").select("fk_aluno", "nova_chave")
         for table, rows in remap_keys(t, "tb_aluno", mapping).items():
             revision.replace(table, rows)
+        revision.retire_keys("tb_aluno")
         revision.record(REMAPPED_VALUES, remapped_values(t, "tb_aluno", mapping))
         revision.quarantine(REMAP_JOURNAL, judged.where("resultado <> 'aceita'"))
         revision.publish()
@@ -103,3 +111,16 @@ def _judge_key_changes(writes: DataFrame, students: DataFrame) -> DataFrame:
                     ELSE coalesce(fault, 'aluno_repetido') END AS resultado""",
         )
     )
+
+
+def compact_store(spark: SparkSession, source: str, *, max_pieces: int = 16, keep_versions: int = 2) -> DataFrame:
+    """Rewrite the tables of a store that many writes have scattered, and list the folders that may be removed.
+
+    The listed folders belong only to versions before the last ``keep_versions``. They are left for your own
+    retention job, which knows whether anyone still reads those versions.
+    """
+    store = Store(spark, source)
+    if scattered := [name for name in store if len(store.runs(name)) > max_pieces]:
+        run_together(spark, (partial(store.compact, name) for name in scattered))
+        store.publish()
+    return spark.createDataFrame(pa.table({"pasta": pa.array(store.expired(keep_versions), pa.string())}))

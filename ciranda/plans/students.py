@@ -57,7 +57,7 @@ def student_intake(
     revision = Revision(spark, source, output)
     writes = revision.pending(INTAKE_JOURNAL, "inserir_aluno", columns=["dados"])
     if writes is not None:
-        judged = judge_forms(writes, revision.tables["tb_aluno"], run_date)
+        judged = judge_forms(writes, revision.tables["tb_aluno"], revision.used_keys("tb_aluno"), run_date)
         inserted = judged.where("resultado = 'inserido'").select("pk_aluno", *FORM_FIELDS)
         revision.insert("tb_aluno", with_defaults(inserted, STUDENTS, run_date))
         revision.record(INTAKE_JOURNAL, judged.select("seq", "resultado", "pk_aluno"))
@@ -81,7 +81,8 @@ def apply_student_updates(
     refused = "resultado NOT IN ('aceita', 'ignorada')"
     if writes is not None:
         judged = store.append(UPDATE_JOURNAL, judge_updates(writes, students, run_date))
-        revision.replace("tb_aluno", updated_students(students, judged))
+        updated = judged.where("resultado = 'aceita'").selectExpr("fk_aluno AS pk_aluno")
+        revision.change("tb_aluno", lambda rows: updated_students(rows, judged), updated)
         revision.quarantine(UPDATE_JOURNAL, judged.where(refused))
         revision.publish()
 

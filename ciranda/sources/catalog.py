@@ -13,6 +13,12 @@ from ciranda.settings import MAX_AGE, MIN_AGE
 
 MONEY = "decimal(12,2)"
 
+# As SQL, a ``seq`` after every write of the feed.
+NEVER = f"{2**63 - 1}L"
+
+# The tables for whose new rows the jobs generate keys.
+SELF_KEYED = ("tb_aluno", "tb_matricula", "tb_lista_espera")
+
 # Declared labels, each in its declared order.
 SEXES = ("Masculino", "Feminino")
 RACES = ("Branca", "Preta", "Parda", "Amarela", "Indigena", "Nao declarada")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import midnight
-from ciranda.operators.keysets import without_mass_copies
-from ciranda.sources.catalog import EXTRACTS, FEED, REDELIVERED, TABLES, extract_schema
+from ciranda.sources.catalog import EXTRACTS, FEED, TABLES, extract_schema
 from ciranda.sources.files import Folder
+from ciranda.sources.schemas import verify_files
 from ciranda.sources.store import Store
 
 Tables = Mapping[str, DataFrame]
@@ -19,9 +19,8 @@ Tables = Mapping[str, DataFrame]
 # What a job reads: a folder of ``<extract>.parquet`` files, a published store, or tables by name.
 Source = str | Tables
 
-
-class SchemaMismatch(ValueError):
-    """An extract lacks a declared column or holds it with another type."""
+# The mark in which a store that holds only changed tables names the source that has the others.
+BASE_SOURCE = "fonte"
 
 
 class LazyTables(Tables):
@@ -48,25 +47,53 @@ class LazyTables(Tables):
         return len(self._locks)
 
 
+class Layered(Tables):
+    """The tables of ``top``, and those of ``base`` that it lacks.
+
+    A stacked extract of ``base`` is hidden once ``top`` has one of its tables, as it is then out of date.
+    """
+
+    def __init__(self, top: Tables, base: Tables):
+        self._top, self._base = top, base
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(name)
+        return self._top[name] if name in self._top else self._base[name]
+
+    def __contains__(self, name: object) -> bool:
+        return name in set(iter(self))
+
+    def __iter__(self) -> Iterator[str]:
+        outdated = {table.stacked_in for name, table in TABLES.items() if name in self._top}
+        return iter(dict.fromkeys([*self._top, *(name for name in self._base if name not in outdated)]))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
+
 def open_tables(spark: SparkSession, source: Source, *, verify: bool = False) -> Tables:
     """The tables of a source by name.
 
     Stacked extracts are available both whole and as the tables that they stack. With ``verify``,
-    an extract whose columns differ from the declared ones raises ``SchemaMismatch`` when opened.
+    an extract with a file whose columns differ from the declared ones raises ``SchemaMismatch`` when
+    opened. A store that holds only the tables that some jobs changed is completed from their source.
     """
     if isinstance(source, Mapping):
         return source
     store = Store(spark, source)
+    if BASE_SOURCE in store.marks:
+        return Layered(store, open_tables(spark, store.marks[BASE_SOURCE], verify=verify))
     if store.version:
         return store
 
     def open_table(name: str) -> DataFrame:
         if name not in EXTRACTS:
             return tables[TABLES[name].stacked_in].where(f"origem = '{name}'")
-        path = f"{store.root}/{name}.parquet"
+        rows = _read_extract(spark, store.root, name)
         if verify:
-            _verify_schema(name, dict(spark.read.parquet(path).dtypes))
-        return spark.read.schema(extract_schema(name)).parquet(path)
+            verify_files(spark, name, rows.inputFiles())
+        return rows
 
     folder = Folder(spark.sparkContext, source)
     absent = {name for name, table in TABLES.items() if table.optional and not folder.exists(f"{name}.parquet")}
@@ -74,14 +101,20 @@ def open_tables(spark: SparkSession, source: Source, *, verify: bool = False) ->
     return tables
 
 
-def _verify_schema(extract: str, found: Mapping[str, str]) -> None:
-    faults = [
-        f"{name} is {found.get(name, 'missing')}, declared {declared}"
-        for name, declared in EXTRACTS[extract].items()
-        if found.get(name) != declared
-    ]
-    if faults:
-        raise SchemaMismatch(f"{extract}: {'; '.join(faults)}")
+def _read_extract(spark: SparkSession, folder: str, extract: str) -> DataFrame:
+    return spark.read.schema(extract_schema(extract)).parquet(f"{folder}/{extract}.parquet")
+
+
+def arrival_check(spark: SparkSession, source: str, extract: str) -> Callable[[], None]:
+    """A function that verifies the columns of the extract's files that have arrived since its last call."""
+    verified: set[str] = set()
+
+    def check() -> None:
+        arrived = set(_read_extract(spark, source, extract).inputFiles()) - verified
+        verify_files(spark, extract, sorted(arrived))
+        verified.update(arrived)
+
+    return check
 
 
 def stream_extract(spark: SparkSession, source: str, extract: str, files_per_batch: int | None = None) -> DataFrame:
@@ -105,14 +138,7 @@ def entered_before(tables: Tables, day: date) -> Tables:
     )
 
 
-def safe_to_join(tables: Tables) -> Tables:
-    """The tables for a job that joins raw attendance: a record redelivered en masse is collapsed first."""
-    return LazyTables(
-        tables,
-        lambda name: without_mass_copies(tables[name], TABLES[name].key) if name in REDELIVERED else tables[name],
-    )
-
-
 def feed_writes(feed: DataFrame, *operations: str, columns: Iterable[str]) -> DataFrame:
-    """``seq``, ``operacao`` and the given columns of the feed's writes of some kinds, once each."""
-    return feed.where(F.col("operacao").isin(*operations)).select("seq", "operacao", *columns).distinct()
+    """``seq``, ``operacao`` and the given columns of the feed's writes of some kinds, or of all, once each."""
+    chosen = feed.where(F.col("operacao").isin(*operations)) if operations else feed
+    return chosen.select("seq", "operacao", *columns).distinct()

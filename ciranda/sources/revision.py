@@ -1,22 +1,23 @@
 """One change to the operational tables, published as a whole."""
 
-from collections import ChainMap
 from collections.abc import Callable, Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.operators.concurrency import run_together
-from ciranda.operators.merge import missing_rows
-from ciranda.sources.catalog import EXTRACTS, FEED, TABLES
-from ciranda.sources.extracts import Source, Tables, feed_writes, open_tables, safe_to_join
-from ciranda.sources.store import Store, months_of, quarantine_of
+from ciranda.operators.merge import Edit, missing_rows, update_rows
+from ciranda.sources.catalog import EXTRACTS, FEED, TABLES, declared_tables
+from ciranda.sources.extracts import BASE_SOURCE, Layered, Source, Tables, feed_writes, open_tables
+from ciranda.sources.store import Store, quarantine_of
 from ciranda.sources.workspace import materialize
 
 ATTENDANCE_MONTH = "mes_aula"
 
+_HIGHEST_KEY = "maior_chave/{}"
+
 
 def stored_layout(name: str, rows: DataFrame) -> tuple[DataFrame, str | None]:
     """An operational table's rows as a store keeps them, and their partition column.
@@ -41,35 +42,63 @@ class Revision:
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None):
         self.store = Store(spark, output)
-        self.tables: Tables = ChainMap(self.store, safe_to_join(open_tables(spark, source, verify=True)))
+        self.tables: Tables = Layered(self.store, open_tables(spark, source, verify=True))
+        is_complete = all(table.name in self.store for table in declared_tables(()))
+        if isinstance(source, str) and not is_complete and source.rstrip("/") != self.store.root:
+            self.store.marks.setdefault(BASE_SOURCE, source)
         self._writes: list[Callable[[], object]] = []
 
     def pending(
         self, journal: str, *operations: str, columns: Iterable[str], feed: DataFrame | None = None
     ) -> DataFrame | None:
-        """The writes of some kinds, from ``feed`` or the source's feed table, that the journal lacks.
+        """The writes of some kinds, or of all, from ``feed`` or the source's feed table, that the journal lacks.
 
         None if the journal already has them all, so that a job without news rewrites no table.
         """
         writes = feed_writes(self.tables[FEED] if feed is None else feed, *operations, columns=columns)
         if journal not in self.store:
             return writes
-        writes = materialize(missing_rows(writes, self.store[journal], ["seq"]))
+        # Parquet statistics then spare reading the journal outside the range of these writes.
+        recent = self.store[journal].where(F.col("seq").between(*writes.selectExpr("min(seq)", "max(seq)").first()))
+        writes = materialize(missing_rows(writes, recent, ["seq"]))
         return None if writes.isEmpty() else writes
 
-    def replace(self, name: str, rows: DataFrame, touched: DataFrame | None = None) -> None:
-        """Make ``rows`` the next version of an operational table.
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the next version of an operational table."""
+        self._writes.append(partial(self.store.replace, name, *stored_layout(name, rows)))
+
+    def change(self, name: str, edit: Edit, *touching: DataFrame, added: DataFrame | None = None) -> None:
+        """Apply an ``edit`` that alters or drops only rows matching one of ``touching``, and add some rows.
 
-        If they differ from the stored table only in the rows whose keys are ``touched``, and none of
-        those moves to another month, a table stored by month has just those rows' months rewritten.
+        Of a stored table, only the files that hold such rows are rewritten.
         """
-        stored_rows, month = stored_layout(name, rows)
-        if touched is None or not month or name not in self.store:
-            self._writes.append(partial(self.store.replace, name, stored_rows, month))
+        if name not in self.store:
+            rows = edit(self.tables[name])
+            self.replace(name, rows if added is None else rows.unionByName(added, allowMissingColumns=True))
             return
-        months = months_of(self.store[name].join(touched, TABLES[name].key, "left_semi"), month)
-        rewritten = rows.where(F.col(month).isin(months))
-        self._writes.append(partial(self.store.replace_partitions, name, rewritten, month, months))
+
+        def write() -> None:
+            self.store.rewrite(name, lambda rows: stored_layout(name, edit(rows))[0], *touching)
+            if added is not None:
+                self.store.append(name, *stored_layout(name, added))
+
+        self._writes.append(write)
+
+    def update(self, name: str, changes: DataFrame, added: DataFrame | None = None) -> None:
+        """Overwrite the columns that ``changes`` has in the rows whose key it names, and add some rows."""
+        key = TABLES[name].key
+        self.change(name, lambda rows: update_rows(rows, changes, key), changes.select(key), added=added)
+
+    def used_keys(self, name: str) -> DataFrame:
+        """The table's keys and the highest that it ever had: a fresh key must lie above them all."""
+        key = TABLES[name].key
+        retired = F.lit(self.store.marks.get(_HIGHEST_KEY.format(name))).cast("long")
+        return self.tables[name].select(key).union(self.store.spark.range(1, numPartitions=1).select(retired))
+
+    def retire_keys(self, name: str, *more: DataFrame) -> None:
+        """Keep the table's keys, and any ``more``, from being handed out again once their rows are gone."""
+        keys = reduce(lambda some, others: some.union(others), more, self.used_keys(name))
+        (self.store.marks[_HIGHEST_KEY.format(name)],) = keys.agg(F.max(TABLES[name].key)).first()
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows to an operational table, copying the table from the source if the store lacks it."""

@@ -1,7 +1,8 @@
 """Streams over arriving attendance.
 
 What has been seen is kept in tables stored by month, not in streaming state, which would hold an
-entry per record for ever. A batch reads and rewrites only the months that it touches.
+entry per record for ever. A batch reads only the months that it touches, shuffles only the stored
+rows that concern it, and rewrites only the files that hold one that changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.functions.numbers import flag, percentage
-from ciranda.operators.keysets import key_set, rows_outside, without_mass_copies
+from ciranda.operators.keysets import key_set, rows_outside
 from ciranda.operators.merge import missing_rows
 from ciranda.operators.relational import top_per_group, union_all
 from ciranda.quality.screening import admissible_rows, explain_refusals
 from ciranda.settings import RISK_THRESHOLD
 from ciranda.sources.catalog import TABLES
-from ciranda.sources.extracts import stream_extract
+from ciranda.sources.extracts import arrival_check, stream_extract
 from ciranda.sources.revision import ATTENDANCE_MONTH, Revision, stored_layout
 from ciranda.sources.store import Store, months_of, quarantine_of
 from ciranda.sources.views import add_up_sessions, count_sessions, parents, session_month
@@ -45,6 +46,7 @@ def attendance_ingest_stream(
     arrivals = stream_extract(spark, source, ATTENDANCE.name, files_per_batch)
     store = run_into_store(
         arrivals,
+        arrival_check(spark, source, ATTENDANCE.name),
         root,
         REFUSED_ARRIVALS,
         lambda batch: ingest_attendance(Revision(spark, source, root), batch),
@@ -58,29 +60,35 @@ def attendance_ingest_stream(
 def ingest_attendance(revision: Revision, batch: DataFrame) -> None:
     """Apply one batch to the stored attendance and its quarantine, and publish both."""
     store, key, (session,) = revision.store, ATTENDANCE.key, ATTENDANCE.unique_keys
-    batch, _ = stored_layout(ATTENDANCE.name, without_mass_copies(batch, key))
-    months = months_of(batch, ATTENDANCE_MONTH)
-    entering = top_per_group(admissible_rows(batch, ATTENDANCE, revision.tables), session, [key])
+    batch, _ = stored_layout(ATTENDANCE.name, batch)
+    sessions = batch.select(*session)
+    # The calendar bounds this list, whatever the size of the batch.
+    days = [day for (day,) in batch.select("data_aula").distinct().collect()]
+
+    def of_these_sessions(table: str) -> DataFrame:
+        months = sorted({day.isoformat()[:7] for day in days if day})
+        held = store[table].where(F.col(ATTENDANCE_MONTH).isin(months) & F.col("data_aula").isin(days))
+        return held.join(sessions, list(session), "left_semi")
 
-    rewritten: list[str] = []
-    stored = _stored_months(store, ATTENDANCE.name, ATTENDANCE_MONTH, months)
-    if stored is not None:
-        holders = stored.selectExpr(*session, f"{key} AS holder")
+    entering = top_per_group(admissible_rows(batch, ATTENDANCE, revision.tables), session, [key])
+    settled = []
+    if ATTENDANCE.name in store:
+        sessions = materialize(sessions.distinct())
+        held = materialize(of_these_sessions(ATTENDANCE.name))
+        holders = held.groupBy(*session).agg(F.min(key).alias("holder"))
         entering = materialize(entering.join(holders, list(session), "left").where(f"(holder <= {key}) IS NOT TRUE"))
-        displacing = entering.where("holder IS NOT NULL")
-        rewritten = months_of(displacing, ATTENDANCE_MONTH)
-        affected = _stored_months(store, ATTENDANCE.name, ATTENDANCE_MONTH, rewritten)
-        displaced = displacing.selectExpr(f"holder AS {key}")
-        entering = missing_rows(affected, displaced, [key]).unionByName(entering.drop("holder"))
-        batch = batch.unionByName(affected.join(displaced, key, "left_semi"))
-    store.replace_partitions(ATTENDANCE.name, entering, ATTENDANCE_MONTH, rewritten)
-
-    settled = union_all(
-        _stored_months(store, table, ATTENDANCE_MONTH, months).select(key)
-        for table in (ATTENDANCE.name, REFUSED_ARRIVALS)
-        if table in store
-    )
-    refused = rows_outside(batch, key, key_set(settled, key))
+        displaced = held.join(entering, list(session), "left_semi")
+        if not entering.where("holder IS NOT NULL").isEmpty():
+            gone = materialize(displaced.select(ATTENDANCE_MONTH, key))
+            gone = gone.where(F.col(ATTENDANCE_MONTH).isin(months_of(gone, ATTENDANCE_MONTH)))
+            store.rewrite(ATTENDANCE.name, lambda rows: missing_rows(rows, gone, [key]), gone)
+        batch, entering = batch.unionByName(displaced), entering.drop("holder")
+        settled.append(held.join(entering, list(session), "left_anti"))
+    if REFUSED_ARRIVALS in store:
+        settled.append(of_these_sessions(REFUSED_ARRIVALS))
+    settled.append(store.append(ATTENDANCE.name, entering, ATTENDANCE_MONTH))
+
+    refused = rows_outside(batch, key, key_set(union_all(rows.select(key) for rows in settled), key))
     store.append(REFUSED_ARRIVALS, explain_refusals(refused.distinct(), ATTENDANCE, revision.tables), ATTENDANCE_MONTH)
     revision.publish()
 
@@ -99,6 +107,7 @@ def attendance_risk_stream(
     arrivals = stream_extract(spark, source, ATTENDANCE.name, files_per_batch)
     store = run_into_store(
         arrivals.select("pk_frequencia", "fk_matricula", "data_aula", "presente"),
+        arrival_check(spark, source, ATTENDANCE.name),
         root,
         MONTHLY_RISK,
         lambda batch: update_monthly_risk(Revision(spark, source, root), batch, threshold),
@@ -113,10 +122,19 @@ def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) ->
     batch = batch.select("*", session_month())
     keys = key_set(batch, "pk_frequencia", "mes")
     arrived = materialize(keys.select(month_label("mes").alias(month), "word", "bits"))
-    months = months_of(arrived, month)
-    counted = _stored_months(store, COUNTED_RECORDS, month, months)
-    if counted is not None:
-        batch = rows_outside(without_mass_copies(batch, "pk_frequencia"), "pk_frequencia", counted)
+    in_these_months = F.col(month).isin(months_of(arrived, month))
+
+    def take_out(table: str, news: DataFrame, key: list[str]) -> DataFrame:
+        """The stored rows that have a key of ``news``, which leave the table to be merged with them."""
+        outdated = news.select(*key).where(in_these_months)
+        taken = store[table].join(outdated, key, "left_semi")
+        store.rewrite(table, lambda rows: missing_rows(rows, outdated, key), outdated)
+        return taken.select(*news.columns)
+
+    if COUNTED_RECORDS in store:
+        counted = take_out(COUNTED_RECORDS, arrived, [month, "word"])
+        batch = rows_outside(batch, "pk_frequencia", counted)
+        arrived = arrived.union(counted).groupBy(month, "word").agg(F.bit_or("bits").alias("bits"))
     store.append(COUNTED_RECORDS, arrived, month)
 
     counts = (
@@ -125,14 +143,9 @@ def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) ->
         .join(parents(t, "tb_matricula", F.col("fk_aluno").alias("pk_aluno")), "fk_matricula")
     )
     counts = add_up_sessions(counts, "pk_aluno", month).join(t["tb_aluno"], "pk_aluno", "left_semi")
-    stored = _stored_months(store, MONTHLY_RISK, month, months)
-    if stored is not None:
-        counts = add_up_sessions(counts.union(stored.select(*counts.columns)), "pk_aluno", month)
+    if MONTHLY_RISK in store:
+        counts = materialize(counts)
+        counts = add_up_sessions(counts.union(take_out(MONTHLY_RISK, counts, ["pk_aluno", month])), "pk_aluno", month)
     rates = counts.withColumn("taxa_presenca_pct", percentage("presencas", "total_aulas"))
-    rates = rates.withColumn("fl_risco_evasao", flag(f"taxa_presenca_pct < {threshold}"))
-    store.replace_partitions(MONTHLY_RISK, rates, month, months)
+    store.append(MONTHLY_RISK, rates.withColumn("fl_risco_evasao", flag(f"taxa_presenca_pct < {threshold}")), month)
     revision.publish()
-
-
-def _stored_months(store: Store, table: str, column: str, months: list[str]) -> DataFrame | None:
-    return store[table].where(F.col(column).isin(months)) if table in store else None

@@ -9,7 +9,7 @@ from ciranda.enrolment.effects import CLOSURE_JOURNAL, REQUEST_JOURNAL, apply_wr
 from ciranda.operators.relational import union_all
 from ciranda.settings import CENTRE_LIMIT, RUN_DATE
 from ciranda.sources.catalog import FEED
-from ciranda.sources.extracts import stream_extract
+from ciranda.sources.extracts import arrival_check, stream_extract
 from ciranda.sources.revision import Revision
 from ciranda.sources.workspace import new_output_folder
 from ciranda.streaming.runner import run_into_store
@@ -34,6 +34,7 @@ def enrolment_feed_stream(
     writes = stream_extract(spark, source, FEED, files_per_batch).where("operacao IN ('matricular', 'encerrar')")
     store = run_into_store(
         writes.select("seq", "operacao", *dict.fromkeys(REQUEST_COLUMNS + CLOSURE_COLUMNS)),
+        arrival_check(spark, source, FEED),
         root,
         CLOSURE_JOURNAL,
         lambda batch: apply_feed_batch(Revision(spark, source, root), batch, run_date, centre_limit),
@@ -46,7 +47,8 @@ def apply_feed_batch(revision: Revision, batch: DataFrame, run_date: date, centr
     """Decide one batch and publish enrolments, waitlist, students and journals together.
 
     The feed cannot know the keys that the stream hands out, so a closure can name only an enrolment
-    that was stored when the stream began.
+    that was stored when the stream began. After the first batch, which takes the backlog, a batch
+    counts and sorts only its own centres and rewrites only the files that hold a changed row.
     """
     apply_writes(
         revision,
@@ -55,4 +57,5 @@ def apply_feed_batch(revision: Revision, batch: DataFrame, run_date: date, centr
         requests=revision.pending(REQUEST_JOURNAL, "matricular", columns=REQUEST_COLUMNS, feed=batch),
         closures=revision.pending(CLOSURE_JOURNAL, "encerrar", columns=CLOSURE_COLUMNS, feed=batch),
         highest_closable=highest_enrolment_key(revision, "inicio_fluxo_matriculas"),
+        few=CLOSURE_JOURNAL in revision.store,
     )

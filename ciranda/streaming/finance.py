@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ciranda.functions.numbers import MONEY_TOTAL
-from ciranda.operators.merge import upsert
-from ciranda.sources.extracts import stream_extract
+from ciranda.operators.merge import missing_rows
+from ciranda.sources.extracts import arrival_check, stream_extract
 from ciranda.sources.revision import Revision
 from ciranda.sources.views import as_movements
 from ciranda.sources.workspace import materialize, new_output_folder
@@ -34,7 +34,12 @@ def transfer_balance_stream(
         .agg(F.count("*").alias("movimentos"), F.sum("valor").alias("total_desembolsado"))
     )
     store = run_into_store(
-        totals, root, BALANCES, lambda batch: store_balances(Revision(spark, source, root), batch), interval
+        totals,
+        arrival_check(spark, source, "tb_despesa"),
+        root,
+        BALANCES,
+        lambda batch: store_balances(Revision(spark, source, root), batch),
+        interval,
     )
     return store[BALANCES]
 
@@ -53,5 +58,7 @@ def store_balances(revision: Revision, totals: DataFrame) -> None:
         )
     )
     store = revision.store
-    store.replace(BALANCES, upsert(store.get(BALANCES), balances, ["pk_repasse"], refreshed=balances.columns))
+    if BALANCES in store:
+        store.rewrite(BALANCES, lambda rows: missing_rows(rows, totals, ["pk_repasse"]), totals.select("pk_repasse"))
+    store.append(BALANCES, balances)
     revision.publish()

@@ -1,11 +1,19 @@
-"""A stream that guards inserts into any operational table with the table's declared rules."""
+"""A stream that guards inserts into any operational table with the rules for new rows of that table."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ciranda.enrolment.allocation import allocate_seats
+from ciranda.enrolment.waitlist import judge_waitlist_requests
+from ciranda.functions.dates import age_on
 from ciranda.operators.merge import missing_rows
-from ciranda.quality.screening import explain_refusals, faulty_entries, rows_to_load
+from ciranda.operators.relational import no_rows
+from ciranda.quality.screening import admissible_rows, explain_refusals, faulty_entries, rows_to_load
+from ciranda.settings import CENTRE_LIMIT, MAX_AGE, MIN_AGE, QUEUE_LIMIT, RUN_DATE
 from ciranda.sources.catalog import TABLES, Table
-from ciranda.sources.extracts import stream_extract
+from ciranda.sources.extracts import Layered, Tables, arrival_check, stream_extract
 from ciranda.sources.revision import Revision, stored_layout
 from ciranda.sources.store import quarantine_of
 from ciranda.sources.workspace import materialize, new_output_folder
@@ -17,39 +25,76 @@ def guarded_ingest_stream(
     source: str,
     output: str | None = None,
     *,
-    table: str = "tb_responsavel",
+    table: str = "tb_aluno",
+    run_date: date = RUN_DATE,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Validate the arriving rows of one table, guardians by default, and store the sound ones once each.
+    """Validate the arriving rows of one table, students by default, and store the sound ones once each.
 
-    The rules are those of the operational load. A row is judged once, when it first arrives, and a
-    stored row keeps its unique keys against any later one. Returns every row's key and outcome.
+    The declared rules are those of the operational load. New rows must also pass the rules for new
+    writes on ``run_date``, in key order: the age range for students, admission for enrolments and the
+    queue limit for waitlist entries. A row is judged once, when it first arrives, and a stored row
+    keeps its unique keys against any later one. Returns every row's key and outcome.
     """
     root, declared = output or new_output_folder(spark), TABLES[table]
-    arrivals = stream_extract(spark, source, declared.stacked_in or table, files_per_batch)
+    extract = declared.stacked_in or table
+    arrivals = stream_extract(spark, source, extract, files_per_batch)
     store = run_into_store(
         arrivals.where(f"origem = '{table}'") if declared.stacked_in else arrivals,
+        arrival_check(spark, source, extract),
         root,
         _refused_arrivals(declared),
-        lambda batch: ingest_rows(Revision(spark, source, root), declared, batch),
+        lambda batch: ingest_rows(Revision(spark, source, root), declared, batch, run_date),
         interval,
     )
     accepted = store[table].selectExpr(f"{declared.key} AS chave", "'carregada' AS resultado")
     return accepted.union(store[_refused_arrivals(declared)].select(declared.key, "resultado"))
 
 
-def ingest_rows(revision: Revision, table: Table, batch: DataFrame) -> None:
+def ingest_rows(revision: Revision, table: Table, batch: DataFrame, run_date: date) -> None:
     """Add the rows of one batch that were not seen before to the table or its quarantine, and publish."""
-    store, t, key = revision.store, revision.tables, [table.key]
+    store, key = revision.store, [table.key]
     stored, quarantine = store.get(table.name), _refused_arrivals(table)
     unseen = materialize(missing_rows(missing_rows(batch.distinct(), stored, key), store.get(quarantine), key))
-    added = store.append(table.name, *stored_layout(table.name, rows_to_load(unseen, table, t, stored)))
-    revision.record(quarantine, explain_refusals(missing_rows(unseen, added, key), table, t))
+    # The source's own copy of the table is what is arriving, so it does not count as stored.
+    t = Layered({table.name: no_rows(store.spark, unseen.schema) if stored is None else stored}, revision.tables)
+    barred = _barred_as_new(admissible_rows(unseen, table, t), table, t, run_date)
+    allowed = rows_to_load(missing_rows(unseen, barred, key), table, t, stored)
+    added = store.append(table.name, *stored_layout(table.name, allowed))
+
+    refused = explain_refusals(missing_rows(unseen, added, key), table, t)
+    if barred is not None:
+        reasons = {"resultado": "coalesce(rule, resultado)", "motivos": "if(rule IS NULL, motivos, array(rule))"}
+        refused = refused.join(barred, key, "left").selectExpr(
+            *(f"{reasons.get(column, column)} AS {column}" for column in refused.columns)
+        )
+    revision.record(quarantine, refused)
     if table.lists:
         revision.quarantine("entradas_recebidas", faulty_entries(unseen, table))
     revision.publish()
 
 
+def _barred_as_new(rows: DataFrame, table: Table, t: Tables, run_date: date) -> DataFrame | None:
+    """The key of each row that a rule for new writes bars, and that ``rule``; None if the table has no such rules."""
+
+    def as_requests(day: str, status: str) -> DataFrame:
+        renamed = f"{table.key} AS seq", f"{day} AS data_informada", f"{status} AS situacao"
+        return rows.selectExpr(*renamed, "fk_aluno", "fk_turma", "false AS da_fila")
+
+    match table.name:
+        case "tb_aluno":
+            in_range = age_on("data_nascimento", run_date).between(MIN_AGE, MAX_AGE)
+            return rows.where(~in_range).select(table.key, F.lit("idade").alias("rule"))
+        case "tb_matricula":
+            requests = as_requests("data_matricula", "situacao_matricula")
+            judged, _ = allocate_seats(t, run_date, CENTRE_LIMIT, requests=requests)
+        case "tb_lista_espera":
+            judged = judge_waitlist_requests(t, as_requests("data_solicitacao", "status_espera"), QUEUE_LIMIT)
+        case _:
+            return None
+    return materialize(judged.where("resultado <> 'aceita'").selectExpr(f"seq AS {table.key}", "resultado AS rule"))
+
+
 def _refused_arrivals(table: Table) -> str:
     return quarantine_of(f"recebidos_{table.name}")

@@ -10,10 +10,16 @@ from ciranda.sources.workspace import scratch_scope
 
 
 def run_into_store(
-    stream: DataFrame, root: str, table: str, apply_batch: Callable[[DataFrame], None], interval: str | None
+    stream: DataFrame,
+    check_arrivals: Callable[[], None],
+    root: str,
+    table: str,
+    apply_batch: Callable[[DataFrame], None],
+    interval: str | None,
 ) -> Store:
     """Feed the stream's batches to ``apply_batch``, which publishes ``table`` in the store at ``root``.
 
+    ``check_arrivals`` runs before each batch, and stops the stream by raising if a file is faulty.
     Without an ``interval`` the stream takes what has arrived and ends. With one, such as
     ``"5 minutes"``, it runs until it is stopped. Progress is kept inside the store's folder, so
     the next run resumes from it. Returns the store as last published.
@@ -21,6 +27,7 @@ def run_into_store(
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
+        check_arrivals()
         with scratch_scope(spark):
             apply_batch(batch)
 

@@ -1,6 +1,7 @@
 """Small extracts built row by row. Every person, id and contact in them is made up for the tests."""
 
 import os
+from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -153,12 +154,12 @@ class Extracts:
                 _write_file(self.folder / f"{extract}.parquet", extract, rows)
         return str(self.folder)
 
-    def deliver(self, extract: str, rows: list[dict], days_old: int = 0) -> None:
+    def deliver(self, extract: str, rows: list[dict], days_old: int = 0, without: Sequence[str] = ()) -> None:
         """Let one more file arrive in an extract's folder, dated after the earlier ones unless it is old."""
         folder = self.folder / f"{extract}.parquet"
         number = len(list(folder.iterdir()))
         draft = self.folder / "delivery.draft"
-        _write_file(draft, extract, rows)
+        _write_file(draft, extract, rows, without)
         os.utime(draft, (draft.stat().st_mtime + number - days_old * 86400,) * 2)
         draft.rename(folder / f"delivery-{number:04d}.parquet")
 
@@ -174,9 +175,9 @@ class Extracts:
         self.rows.setdefault(extract, []).append(dict.fromkeys(columns) | values | money)
 
 
-def _write_file(path: Path, extract: str, rows: list[dict]) -> None:
+def _write_file(path: Path, extract: str, rows: list[dict], without: Sequence[str] = ()) -> None:
     schema = pa.schema([(name, _TYPES[kind]) for name, kind in EXTRACTS[extract].items()])
-    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+    pq.write_table(pa.Table.from_pylist(rows, schema).drop_columns(list(without)), path)
 
 
 def read_rows(source: str, table: str) -> list[dict]:

@@ -1,5 +1,6 @@
 """What the loads and maintenance jobs leave in their stores."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
@@ -18,15 +19,16 @@ from ciranda.plans.operational import (
     operational_load,
     quarantine_finance_rows,
 )
-from ciranda.plans.students import student_defaults
+from ciranda.plans.students import student_defaults, student_intake
 from ciranda.plans.warehouse import warehouse_load
 from ciranda.quality.audits import audit_checks, audit_foreign_keys
 from ciranda.reports import REPORTS
-from ciranda.sources.extracts import SchemaMismatch, open_tables
+from ciranda.sources.extracts import open_tables
+from ciranda.sources.schemas import SchemaMismatch
 from ciranda.sources.store import Store
 from ciranda.warehouse.marts import MARTS
 from tests.support.comparing import assert_matches_sql, bag, by_key, values
-from tests.support.extracts import REQUIRED_TABLES, Extracts, born_aged, contact, read_rows, shift
+from tests.support.extracts import REQUIRED_TABLES, Extracts, born_aged, contact, read_rows, shift, valid_cpf
 from tests.support.generated import fill_randomly
 from tests.support.models import load_outcomes
 from tests.support.one_centre import fill_one_centre
@@ -94,7 +96,7 @@ def test_optional_tables_are_audited_loaded_and_cascaded_when_delivered(spark, e
     assert by_key(payments, "resultado", "registros") == {"carregada": 1, "repetida": 1, "orfa": 1}
     deletion = delete_rows(open_tables(spark, output), "tb_funcionario", spark.range(1, 2))
     assert values(deletion.outcomes, "bloqueado", "tb_registro_ponto") == [(False, 1)]
-    assert deletion.tables["tb_registro_ponto"].isEmpty()
+    assert deletion.edits["tb_registro_ponto"](Store(spark, output)["tb_registro_ponto"]).isEmpty()
 
 
 def test_only_loaded_rows_reach_the_warehouse_and_the_marts(spark, extracts, output):
@@ -236,3 +238,48 @@ def test_jobs_that_share_an_output_build_on_each_other(spark, extracts, output):
             (2, 2, 1, date(2025, 7, 30), "ativa", None, datetime(2025, 8, 1)),
         ]
     )
+
+
+def registration_form() -> str:
+    """A sound form for a made-up child."""
+    ids = {"nis_aluno": "77777777770", "cpf_aluno": valid_cpf(777)}
+    return json.dumps({"nome_aluno": "New", "sexo": "Feminino", "data_nascimento": str(born_aged(9))} | ids)
+
+
+@pytest.mark.parametrize("files", [2, 9])
+def test_a_column_missing_from_a_later_file_stops_the_load(spark, extracts, output, files):
+    source = fill_one_centre(extracts).write(arriving="tb_frequencia")
+    for number in range(files):
+        extracts.deliver("tb_frequencia", extracts.rows["tb_frequencia"], without=["fk_repasse"] * (number == 1))
+    with pytest.raises(SchemaMismatch, match="fk_repasse is missing.*delivery-0001"):
+        operational_load(spark, source, output)
+    assert not Path(output).exists()
+
+
+@pytest.mark.parametrize("copies", [3, 20_000])
+@pytest.mark.parametrize("job", [delete_students_cascade, delete_transfers_set_null])
+def test_deletes_keep_every_copy_of_the_attendance_that_they_do_not_name(spark, extracts, output, job, copies):
+    extracts.feed("excluir_aluno", fk_aluno=fill_one_centre(extracts).add("tb_aluno"))
+    extracts.feed("excluir_repasse", fk_repasse=extracts.add("tb_repasse"))
+    rows = extracts.rows["tb_frequencia"]
+    rows += rows[:1] * copies + rows[1:2]
+    assert values(job(spark, extracts.write(), output), "resultado") == ["excluido"]
+    assert bag(Store(spark, output)["tb_frequencia"].drop("mes_aula")) == bag(rows)
+
+
+def test_a_form_cannot_hide_trailing_text(spark, extracts):
+    for ending in (",{}]", ",null] junk", ',{"end":null}]', "]", "  \n"):
+        extracts.feed("inserir_aluno", dados=registration_form() + ending)
+    outcomes = by_key(student_intake(spark, extracts.write()), "seq", "resultado")
+    assert outcomes == {1: "ilegivel", 2: "ilegivel", 3: "ilegivel", 4: "ilegivel", 5: "inserido"}
+
+
+def test_a_deleted_key_is_not_handed_out_again_and_the_store_serves_as_a_source(spark, extracts, output):
+    extracts.add("tb_turma")
+    extracts.add("tb_aluno")
+    extracts.feed("excluir_aluno", fk_aluno=extracts.add("tb_aluno"))
+    extracts.feed("inserir_aluno", dados=registration_form())
+    delete_students_cascade(spark, extracts.write(), output)
+    assert values(student_intake(spark, output, output), "pk_aluno") == [3]
+    t = open_tables(spark, output)
+    assert sorted(values(t["tb_aluno"], "pk_aluno")) == [1, 3] and values(t["tb_turma"], "pk_turma") == [1]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ciranda.operators.concurrency import run_together
+from ciranda.plans.maintenance import compact_store
 from ciranda.sources.store import Store, quarantine_of
 from ciranda.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support.comparing import bag, values
@@ -87,3 +88,18 @@ def test_a_cluster_must_name_a_shared_folder():
     assert Path(shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn"))
+
+
+def test_compaction_gathers_a_table_and_lists_what_only_old_versions_need(spark, output):
+    store = Store(spark, output)
+    store.append("steady", spark.range(1))
+    for number in range(3):
+        store.append("growing", spark.range(number, number + 1))
+        store.publish()
+    assert compact_store(spark, output, max_pieces=2).collect() == []
+
+    compacted = Store(spark, output)
+    assert sorted(values(compacted["growing"], "id")) == [0, 1, 2] and len(compacted.folders("growing")) == 1
+    compacted.append("unpublished", spark.range(1))
+    expired = values(compact_store(spark, output, max_pieces=2, keep_versions=1), "pasta")
+    assert sorted(expired) == sorted(f"{output}/{run}" for run in store.runs("growing"))

@@ -2,11 +2,14 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from itertools import pairwise
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ciranda.settings import QUEUE_LIMIT, RUN_DATE
 from ciranda.sources.catalog import FEED, TABLES
 from ciranda.sources.extracts import stream_extract
 from ciranda.sources.store import Store
@@ -17,6 +20,7 @@ from ciranda.streaming.ingest import guarded_ingest_stream
 from ciranda.streaming.runner import run_into_store
 from tests.support import generated
 from tests.support.comparing import assert_matches_sql, bag, by_key
+from tests.support.extracts import born_aged
 from tests.support.models import Network, load_outcomes
 
 pytestmark = pytest.mark.side_by_side
@@ -128,5 +132,103 @@ def test_batches_are_planned_adaptively_so_hot_keys_can_be_split(spark, extracts
     def note_setting(batch) -> None:
         adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
-    run_into_store(stream_extract(spark, extracts.write(), "tb_frequencia"), output, "any", note_setting, interval=None)
+    arrivals = stream_extract(spark, extracts.write(), "tb_frequencia")
+    run_into_store(arrivals, lambda: None, output, "any", note_setting, interval=None)
     assert set(adaptive) == {"true"}
+
+
+@pytest.mark.parametrize("cuts", [(), (1,), (2, 3)])
+def test_a_promotion_takes_its_enrolment_key_wherever_the_feed_is_cut(spark, extracts, output, cuts):
+    extracts.add("tb_turma", capacidade_max=1)
+    extracts.add("tb_turma", id_unidade=2)
+    extracts.add("tb_matricula", fk_aluno=extracts.add("tb_aluno"))
+    extracts.add("tb_lista_espera", fk_aluno=extracts.add("tb_aluno"))
+    extracts.feed("encerrar", fk_matricula=1, situacao="cancelada", data_informada=RUN_DATE)
+    for student, group, status in [(2, 1, "concluida"), (2, 2, "ativa"), (1, 2, "ativa")]:
+        extracts.feed("matricular", fk_aluno=student, fk_turma=group, situacao=status, data_informada=RUN_DATE)
+    source = extracts.write(arriving=FEED)
+    for first, end in pairwise([0, *cuts, 4]):
+        extracts.deliver(FEED, extracts.rows[FEED][first:end])
+
+    outcomes = by_key(enrolment_feed_stream(spark, source, output, files_per_batch=1), "seq", "resultado")
+    network = Network(source)
+    assert outcomes == network.apply_interleaved() == {1: "matriculado", 2: "repetida", 3: "ja_ativa", 4: "aceita"}
+    assert all(bag(Store(spark, output)[name]) == bag(rows.values()) for name, rows in network.tables.items())
+
+
+def test_one_closure_rewrites_only_the_file_that_holds_its_enrolment(spark, extracts, output):
+    extracts.add("tb_turma")
+    for _ in range(8):
+        extracts.add("tb_matricula", fk_aluno=extracts.add("tb_aluno"))
+    extracts.add("tb_lista_espera", status_espera="chamado")
+    source = extracts.write(arriving=FEED)
+    enrolment_feed_stream(spark, source, output)
+    before = Store(spark, output)
+    before.replace("tb_matricula", before["tb_matricula"].repartitionByRange(4, "pk_matricula"))
+    before.publish()
+
+    extracts.feed("encerrar", fk_matricula=3, situacao="concluida")
+    extracts.deliver(FEED, extracts.rows[FEED])
+    enrolment_feed_stream(spark, source, output)
+    after = Store(spark, output)
+    statuses = by_key(after["tb_matricula"], "pk_matricula", "situacao_matricula")
+    assert statuses == dict.fromkeys(range(1, 9), "ativa") | {3: "concluida"}
+    assert len(set(before["tb_matricula"].inputFiles()) & set(after["tb_matricula"].inputFiles())) == 3
+    assert all(after.folders(name) == before.folders(name) for name in ("tb_aluno", "tb_lista_espera"))
+
+
+def test_a_displaced_record_leaves_the_rest_of_its_month_alone(spark, extracts, output):
+    extracts.add("tb_matricula")
+    source = extracts.write(arriving="tb_frequencia")
+    for key, day in [(4, 3), (5, 10), (2, 10)]:
+        extracts.add("tb_frequencia", key, data_aula=date(2025, 3, day))
+        extracts.deliver("tb_frequencia", extracts.rows["tb_frequencia"][-1:])
+    result = attendance_ingest_stream(spark, source, output, files_per_batch=1)
+    assert by_key(result, "pk_frequencia", "resultado") == {2: "aceita", 4: "aceita", 5: "repetida"}
+    assert set(Store(spark, output, 1).folders("tb_frequencia")) < set(Store(spark, output).folders("tb_frequencia"))
+
+
+@pytest.mark.parametrize(
+    ("stream", "extract", "column"),
+    [
+        (attendance_risk_stream, "tb_frequencia", "presente"),
+        (transfer_balance_stream, "tb_despesa", "origem"),
+        (enrolment_feed_stream, FEED, "operacao"),
+    ],
+)
+def test_a_file_without_a_column_stops_the_stream(spark, extracts, output, stream, extract, column):
+    source = extracts.write(arriving=extract)
+    extracts.deliver(extract, [])
+    extracts.deliver(extract, [], without=[column])
+    with pytest.raises(StreamingQueryException, match=f"{column} is missing"):
+        stream(spark, source, output)
+    assert Store(spark, output).version == 0
+
+
+@pytest.mark.parametrize(
+    ("table", "rows", "last_outcomes"),
+    [
+        ("tb_aluno", [{"data_nascimento": born_aged(age)} for age in (8, 15, 7)], ["carregada", "idade", "idade"]),
+        (
+            "tb_matricula",
+            [{}, {"data_matricula": RUN_DATE}, {"fk_aluno": 2}, {"fk_aluno": 9}],
+            ["carregada", "ja_ativa", "turma_cheia", "orfa"],
+        ),
+        ("tb_lista_espera", [{"fk_turma": at + 1} for at in range(QUEUE_LIMIT + 1)], ["carregada", "fila_cheia"]),
+    ],
+    ids=["students", "enrolments", "waitlist"],
+)
+def test_guarded_ingest_keeps_the_rules_for_new_writes_across_a_restart(
+    spark, extracts, output, crashes, table, rows, last_outcomes
+):
+    for parent in ["tb_aluno"] * 2 + ["tb_turma"] * (QUEUE_LIMIT + 1):
+        extracts.add(parent)
+    extracts.rows["tb_turma"][0].update(capacidade_max=1)
+    keys = [extracts.add(table, **values) for values in rows]
+    source = extracts.write(arriving=table)
+    extracts.deliver(table, extracts.rows[table][:1])
+    extracts.deliver(table, extracts.rows[table])
+    crashes.plan(output, 1, "after")
+    run_until_it_crashes(guarded_ingest_stream, spark, source, output, table=table)
+    outcomes = by_key(guarded_ingest_stream(spark, source, output, table=table), "chave", "resultado")
+    assert [outcomes[key] for key in keys[-len(last_outcomes) :]] == last_outcomes
