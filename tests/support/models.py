@@ -5,8 +5,9 @@ import re
 from datetime import date, datetime, time
 
 from ciranda.settings import CENTRE_LIMIT, QUEUE_LIMIT, RUN_DATE
-from ciranda.sources.catalog import FEED, TABLES
-from tests.support.extracts import REQUIRED_TABLES, read_rows, valid_cpf
+from ciranda.sources.catalog import FEED
+from tests.support.extracts import read_rows, valid_cpf
+from tests.support.rules import RULES
 
 LOAD_TIME = datetime.combine(RUN_DATE, time())
 
@@ -33,15 +34,15 @@ def is_valid_cpf(cpf: str) -> bool:
 
 
 def breaks_field_rule(table: str, row: dict) -> bool:
-    for field in TABLES[table].fields:
-        value = row.get(field.name)
+    for column, rule in RULES[table].columns.items():
+        value = row.get(column)
         if value is None:
-            if field.required:
+            if column not in RULES[table].optional:
                 return True
         elif (
-            (field.labels and value not in field.labels)
-            or (field.max_length and len(value) > field.max_length)
-            or (field.name in _CHECKS and not _CHECKS[field.name](value))
+            (isinstance(rule, set) and value not in rule)
+            or (isinstance(rule, int) and len(value) > rule)
+            or (column in _CHECKS and not _CHECKS[column](value))
         ):
             return True
     return False
@@ -54,9 +55,9 @@ def load_outcomes(source: str) -> dict[str, dict[int, str]]:
     def load(name: str) -> dict[int, str]:
         if name in outcomes:
             return outcomes[name]
-        table, decided, taken = TABLES[name], {}, set()
+        table, decided, taken = RULES[name], {}, set()
         for key, row in sorted({row[table.key]: row for row in read_rows(source, name)}.items()):
-            claims = {(columns, *(row[column] for column in columns)) for columns in table.unique_keys}
+            claims = {(columns, *(row[column] for column in columns.split())) for columns in table.unique}
             claims = {claim for claim in claims if None not in claim}
             if (
                 breaks_field_rule(name, row)
@@ -65,8 +66,9 @@ def load_outcomes(source: str) -> dict[str, dict[int, str]]:
             ):
                 decided[key] = "invalida"
             elif any(
-                row[field.name] is not None and load(field.parent).get(row[field.name]) != "carregada"
-                for field in table.foreign_keys
+                row[column] is not None and load(parent).get(row[column]) != "carregada"
+                for column, parent in table.columns.items()
+                if isinstance(parent, str)
             ):
                 decided[key] = "orfa"
             elif claims & taken:
@@ -76,7 +78,7 @@ def load_outcomes(source: str) -> dict[str, dict[int, str]]:
                 taken |= claims
         return outcomes.setdefault(name, decided)
 
-    return {name: load(name) for name in REQUIRED_TABLES}
+    return {name: load(name) for name in RULES}
 
 
 class Network:
@@ -84,7 +86,7 @@ class Network:
 
     def __init__(self, source: str, centre_limit: int = CENTRE_LIMIT, queue_limit: int = QUEUE_LIMIT):
         def keyed(table: str) -> dict[int, dict]:
-            return {row[TABLES[table].key]: row for row in read_rows(source, table)}
+            return {row[RULES[table].key]: row for row in read_rows(source, table)}
 
         self.source, self.centre_limit, self.queue_limit = source, centre_limit, queue_limit
         self.students, self.classes, self.staff = keyed("tb_aluno"), keyed("tb_turma"), keyed("tb_funcionario")
@@ -197,7 +199,7 @@ class Network:
             return "idade", None
         if any(row[name] == other[name] for other in self.students.values() for name in ("nis_aluno", "cpf_aluno")):
             return "repetido", None
-        return "inserido", self._insert("tb_aluno", *(row[field.name] for field in TABLES["tb_aluno"].fields))
+        return "inserido", self._insert("tb_aluno", *(row[column] for column in RULES["tb_aluno"].columns))
 
     def update(self, write: dict) -> tuple[int, bool] | None:
         """The student and whether the update was accepted; None if the student is unknown."""
@@ -249,9 +251,11 @@ class Network:
         )
         return min(fitting, default=None)
 
+    def _fresh_key(self, name: str) -> int:
+        return max(self.tables[name], default=0) + 1
+
     def _insert(self, name: str, *values) -> int:
-        table, rows = TABLES[name], self.tables[name]
-        key = max(rows, default=0) + 1
-        fields = dict(zip((field.name for field in table.fields), values, strict=True))
+        table, rows, key = RULES[name], self.tables[name], self._fresh_key(name)
+        fields = dict(zip(table.columns, values, strict=True))
         rows[key] = {table.key: key, **fields, "data_criacao": LOAD_TIME}
         return key
