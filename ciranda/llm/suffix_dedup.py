@@ -86,7 +86,9 @@ def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int) -> DataFrame
     suffixes = anchors.where("place IS NOT NULL")
 
     by_text = suffixes.groupBy("key").agg(F.collect_set(F.struct("place", "first", "last")).alias("anchors"))
-    contexts = keyed.join(by_text, "key").select("key", F.inline(_contexts(text, length)))
+    # Taken from the whole row, the text is not pruned out of it, so both joins share one shuffle of the documents.
+    same_text = let(F.col("row"), lambda row: row["text"]).cast("binary")
+    contexts = keyed.join(by_text, "key").select("key", F.inline(_contexts(same_text, length)))
     suffix = F.expr("substring(context, back + 1)")
     buckets = contexts.repartitionByRange(suffixes.count() // bucket_rows + 1, suffix, "key", "place")
 

@@ -91,3 +91,11 @@ def test_the_job_matches_brute_force_on_a_sample(spark, data_dir):
         size, kept = len(row["text"].encode()), b"".join(pieces_outside(row["text"], spans))
         expected.append((row["doc_id"], size, size - len(kept), len(spans), sha256(kept).hexdigest()))
     assert bag(repeated_passages(spark, source)) == bag(expected)
+
+
+def test_the_documents_are_shuffled_once(cluster_like, data_dir, capsys):
+    result = repeated_passages(cluster_like, str(data_dir / "sf0.001"))
+    result.collect()
+    result.explain()
+    executed, _, _ = capsys.readouterr().out.partition("Initial Plan")
+    assert executed.count("FileScan parquet [doc_id") == 1
