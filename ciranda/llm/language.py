@@ -59,7 +59,7 @@ _SMOOTHING = 0.01
 _RULED_OUT = -1e4
 _STEP_BYTES = 1 << 17
 _LANE_WORDS = 128
-_RESULT = {"lang_spans": "array<struct<start: long, end: long, lang: string>>", "lang_pred": "string", "score": "double"}
+_RESULT = dict(lang_spans="array<struct<start: long, end: long, lang: string>>", lang_pred="string", score="double")
 
 
 class LanguageModel(NamedTuple):

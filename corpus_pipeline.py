@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Other columns pass through every stage, and no documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ciranda.llm.mixing import Curriculum, mix_sources, ramped_cycle
 from ciranda.llm.quality import quality_score
 from ciranda.llm.simhash import drop_near_duplicates
 from ciranda.llm.suffix_dedup import remove_repeats
+from ciranda.session import build_session
 from ciranda.sources.workspace import materialize
 
 
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.source).write.parquet(options.output)

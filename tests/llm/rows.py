@@ -24,8 +24,8 @@ AWKWARD_TEXTS = [
     "one",
     "Two WORDS ",
     "it's  they'll\n\n  I'M 'quoted' don't\t\ttabs \n x",
-    "no break   wide　 space  x \x85 next\x1c \x1f end  ",
-    "çà ßtraße É İstanbul é Привет мир 日本語のテキスト हिन्दी 😀👍🏽 ٣٤٥ ½",
+    "no\xa0break \u2003 wide\u3000 space\xa0 x \x85 next\x1c \x1f end \u2028",
+    "çà ßtraße É İstanbul e\u0301 Привет мир 日本語のテキスト हिन्दी 😀👍🏽 ٣٤٥ ½",
     "1234567890 3.14 $$$ <|endoftext|> a\x00b\x00",
     "a" * 3000,
     "ab" * 700 + " " * 900 + "=" * 500,

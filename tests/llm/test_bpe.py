@@ -26,7 +26,7 @@ def assert_round_trip(spark, rows: list[tuple], ranks: dict[bytes, int], leaf_by
 @pytest.mark.parametrize("leaf_bytes", [1, 12])
 def test_odd_and_random_texts_encode_as_the_usual_library_does(spark, leaf_bytes):
     chance = random.Random(leaf_bytes)
-    pieces = [*"  \n\n\t'sdlthe1.é日😀  \x1c\x85﻿", "ll", "ing", "tion"]
+    pieces = [*"  \n\n\t'sdlthe1.,é日😀\xa0\u2003\x1c\x85\ufeff", "ll", "ing", "tion"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 60))) for _ in range(2000)]
     texts += [prose(9, 4000).replace(" ", ""), "日本語" * 500, "1" * 1001]
     assert_round_trip(spark, [*odd_rows(), *enumerate(texts)], multilingual_ranks(), leaf_bytes)

@@ -17,7 +17,8 @@ def signed_hash(data: bytes) -> int:
 def expected_anchors(text: str | None, k: int, s: int) -> list[tuple[int, int]]:
     data = (text or "").encode()
     inner = [signed_hash(data[at : at + s]) for at in range(len(data) - s + 1)]
-    closed = [at for at in range(len(data) - k + 1) if min(inner[at : at + k - s + 1]) in (inner[at], inner[at + k - s])]
+    kmers = (inner[at : at + k - s + 1] for at in range(len(data) - k + 1))
+    closed = [at for at, kmer in enumerate(kmers) if min(kmer) in (kmer[0], kmer[-1])]
     return [(at, signed_hash(data[at : at + k])) for at in closed] or [(0, signed_hash(data))]
 
 
