@@ -1,7 +1,8 @@
 """Encoding each distinct word of a task once, for byte-level BPE with the usual split pattern.
 
-No match of that pattern runs from a visible character into white space, and a space before a visible character
-always starts one. A text cut at those places therefore encodes to the concatenation of its chunks' encodings.
+No match of that pattern runs from a visible character into white space, or from a letter into anything else. The last
+white space before a visible character starts a match, and unless it is a space it is the whole match. A text cut
+at such places therefore encodes to the concatenation of its chunks' encodings.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,7 @@ TOKEN_ID = np.dtype("<u4")
 class ChunkCache:
     """The chunks seen so far and their ids. Beyond ``capacity`` the later half goes; common words come early."""
 
-    def __init__(self, capacity: int = 800_000):
+    def __init__(self, capacity: int = 500_000):
         self._capacity = capacity
         self._known = self._ids = pa.array([], pa.binary())
 
@@ -44,12 +45,16 @@ class ChunkCache:
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    visible = (data > 0x20) & (data < 0x7F)
-    space = data == 0x20
+    """The most common safe places to cut. Only ASCII bytes are trusted, as another may be part of a wide space."""
+    visible, letter = (data > 0x20) & (data < 0x7F), (data | 0x20) - ord("a") < 26
+    newline = data == ord("\n")
+    blank = newline | (data == ord(" "))
+    before_visible = np.append(visible[1:], False)
+    before_visible[text_offsets[1:] - 1] = False
+
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible[:-1] & (space | (data == 0x0A))[1:]
-    cut[:-2] |= space[:-1] & visible[1:]
-    # A space that ends a text does not precede the first character of the next.
-    cut[text_offsets[1:] - 1] = False
+    cut[1:-1] = visible[:-1] & blank[1:] | letter[:-1] & (visible & ~letter)[1:]
+    cut[:-1] |= blank & before_visible
+    cut[1:] |= newline & before_visible
     cut[text_offsets] = True
     return np.flatnonzero(cut)

@@ -48,7 +48,7 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
     """
     present = np.bincount(ids) > 0
     terminals = np.flatnonzero(present).astype(ids.dtype)
-    sequence = (np.cumsum(present) - 1)[ids]
+    sequence = (np.cumsum(present, dtype=np.int32) - 1).take(ids)
     lengths = np.ones(len(terminals), np.int64)
     left = right = np.empty(0, np.int64)
     # An old pair never gains occurrences, so a pass recounts only the frequent pairs and those with a new symbol.
@@ -73,7 +73,8 @@ def compress(ids: np.ndarray, min_uses: int = MIN_USES) -> Grammar:
         live[chosen - 1] = True
         stays = np.ones(len(sequence), bool)
         stays[chosen + 1] = False
-        stays = np.flatnonzero(stays)
+        # A mask is the faster index while nearly everything stays.
+        stays = stays if 50 * len(chosen) < len(stays) else np.flatnonzero(stays)
         sequence, live = sequence[stays], live[stays]
 
 
@@ -81,7 +82,7 @@ def _frequent_pairs(
     sequence: np.ndarray, places: np.ndarray, symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Those ``places`` where a frequent pair starts, the number of the pair at each, and each pair's count."""
-    keys = sequence[places] * symbols + sequence[places + 1]
+    keys = sequence.take(places).astype(np.int64) * symbols + sequence[1:].take(places)
     place_bits = len(sequence).bit_length()
     if (symbols * symbols).bit_length() + place_bits < 64:
         # Sorting packed values is several times faster than sorting indices.
@@ -105,6 +106,10 @@ def _scrambled(count: int) -> np.ndarray:
 
 def _local_maxima(priority: np.ndarray) -> np.ndarray:
     """Places with no higher neighbour. In a run of one symbol they adjoin, and every other one is taken."""
-    peaks = np.flatnonzero((priority > 0) & (priority >= np.roll(priority, 1)) & (priority >= np.roll(priority, -1)))
-    heads = run_heads(peaks - np.arange(len(peaks)))
-    return peaks[ranges(np.zeros_like(heads), np.diff(heads, append=len(peaks))) & 1 == 0]
+    peak = priority > 0
+    peak[1:] &= priority[1:] >= priority[:-1]
+    peak[:-1] &= priority[:-1] >= priority[1:]
+    adjoining = np.flatnonzero(peak[1:] & peak[:-1]) + 1
+    heads = run_heads(adjoining - np.arange(len(adjoining)))
+    peak[adjoining] = ranges(np.zeros_like(heads), np.diff(heads, append=len(adjoining))) % 2 == 1
+    return np.flatnonzero(peak)

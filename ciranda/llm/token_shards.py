@@ -24,8 +24,10 @@ from ciranda.llm.corpus import text_or_empty
 from ciranda.llm.grammar import Grammar, compress
 
 SHARD_TOKENS = 1 << 18
+# The longer a task runs, the more of its words it has encoded before.
+DOCUMENTS_PER_PART = 20_000
 
-_ENCODE_BYTES = 6 << 20
+_ENCODE_BYTES = 4 << 20
 _SCHEMA = "part int, part_start long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, " + ", ".join(
     f"`{field}` binary" for field in Grammar._fields
 )
@@ -55,7 +57,8 @@ def write_token_shards(
                 written += len(ids)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    parts = max(texts.count() // DOCUMENTS_PER_PART, docs.sparkSession.sparkContext.defaultParallelism)
+    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(shards, _SCHEMA).write.parquet(path)
 
 
