@@ -13,6 +13,7 @@ Shuffling every suffix would move the corpus hundreds of times. Equal windows sh
 Hashes only rule suffixes out; every repeat is established on the bytes.
 """
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,16 @@ from ciranda.sources.workspace import materialize
 
 REPEAT_BYTES = 200
 BUCKET_ROWS = 60_000
+# Beyond this many buckets, a task takes several consecutive ones.
+MAX_TASKS = 50_000
 
 _KEY = "key struct<id: long, check: int>"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
-def with_repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, length: int = REPEAT_BYTES, bucket_rows: int = BUCKET_ROWS, max_tasks: int = MAX_TASKS
+) -> DataFrame:
     """Add or replace ``repeated_spans``: the maximal runs of bytes covered by a repeated string of ``length`` bytes.
 
     Spans are ordered, with ``start`` and exclusive ``end`` counted in UTF-8 bytes from 0. A string is repeated if
@@ -41,7 +46,7 @@ def with_repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, bucket_rows
     So repeated rows are marked whole, and null, empty or shorter texts have no spans. Ids may be null or shared.
     Every input row comes back with its other columns. A task needs about 1.5 kB per row of ``bucket_rows``.
     """
-    return unpack_row(_rows_and_spans(docs, length, bucket_rows), repeated_spans=F.col("spans"))
+    return unpack_row(_rows_and_spans(docs, length, bucket_rows, max_tasks), repeated_spans=F.col("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -51,7 +56,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, bucket_rows: int
     text that is repeated throughout becomes empty.
     """
     remaining = kept_bytes(F.col("row.text"), F.col("spans"), whole_characters=True).cast("string")
-    return unpack_row(_rows_and_spans(docs, length, bucket_rows), text=F.when(F.isnotnull("row.text"), remaining))
+    marked = _rows_and_spans(docs, length, bucket_rows, MAX_TASKS)
+    return unpack_row(marked, text=F.when(F.isnotnull("row.text"), remaining))
 
 
 def kept_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -78,7 +84,7 @@ def _continues_character(data: Column, place: Column) -> Column:
     return data.substr(place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
 
-def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int) -> DataFrame:
+def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int, max_tasks: int) -> DataFrame:
     keyed = docs.select(document_key().alias("key"), whole_row(docs))
     text = text_or_empty("row.text").cast("binary")
     anchors = materialize(_anchors_with_common_lead(keyed.select("key", text.alias("text")), length))
@@ -90,9 +96,14 @@ def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int) -> DataFrame
     same_text = let(F.col("row"), lambda row: row["text"]).cast("binary")
     contexts = keyed.join(by_text, "key").select("key", F.inline(_contexts(same_text, length)))
     suffix = F.expr("substring(context, back + 1)")
-    buckets = contexts.repartitionByRange(suffixes.count() // bucket_rows + 1, suffix, "key", "place")
-
-    found = _compare_buckets(buckets, length).unionByName(settled)
+    buckets = suffixes.count() // bucket_rows + 1
+    ranges = contexts.repartitionByRange(min(buckets, max_tasks), suffix, "key", "place")
+    if buckets > max_tasks:
+        found = _compare_buckets(ranges.sortWithinPartitions(suffix), length, cut_after=bucket_rows)
+    else:
+        found = _compare_buckets(ranges, length, cut_after=sys.maxsize)
+
+    found = found.unionByName(settled)
     spans = found.groupBy("key").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return keyed.join(spans, "key", "left").select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
@@ -142,14 +153,28 @@ def _contexts(text: Column, length: int) -> Column:
     return let(text, lambda data: F.transform("anchors", lambda anchor: context(data, anchor)))
 
 
-def _compare_buckets(buckets: DataFrame, length: int) -> DataFrame:
-    """The spans (``key``, ``start``, ``end``) of repeated windows, given one bucket per partition."""
+def _in_buckets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows again, ``size`` at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= size:
+            rows = pa.concat_batches(held)
+            held = [rows[size:]]
+            yield rows[:size]
+    if any(map(len, held)):
+        held = [pa.concat_batches(held)]
+        yield held[0]
+
+
+def _compare_buckets(ranges: DataFrame, length: int, cut_after: int) -> DataFrame:
+    """The spans (``key``, ``start``, ``end``) of repeated windows. A sorted partition may be cut into buckets."""
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _in_buckets(batches, cut_after):
+            yield from compare(rows)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (arrived := list(filter(len, batches))):
-            return
-        rows = pa.concat_batches(arrived)
-        arrived.clear()
+    def compare(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         places = rows["place"].to_numpy().astype(np.int64)
         bucket = Bucket(*flat_bytes(rows["context"]), rows["back"].to_numpy(), length)
 
@@ -166,7 +191,7 @@ def _compare_buckets(buckets: DataFrame, length: int) -> DataFrame:
         yield spans(chosen, first, last, pa.nulls(len(chosen), pa.binary()))
 
     schema = f"{_KEY}, start long, end long, witness binary, repeated boolean"
-    return _repeated_anywhere(buckets.mapInArrow(compare, schema))
+    return _repeated_anywhere(ranges.mapInArrow(compare_all, schema))
 
 
 def _repeated_anywhere(rows: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from ciranda.llm.grammar import Grammar, compress
 SHARD_TOKENS = 1 << 18
 # The longer a task runs, the more of its words it has encoded before.
 DOCUMENTS_PER_PART = 20_000
+# Parts grow beyond that size rather than beyond this number, as a reader holds the start of each.
+MAX_PARTS = 50_000
 
 _ENCODE_BYTES = 4 << 20
 _SCHEMA = "part int, part_start long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, " + ", ".join(
@@ -58,7 +60,7 @@ def write_token_shards(
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     parts = max(texts.count() // DOCUMENTS_PER_PART, docs.sparkSession.sparkContext.defaultParallelism)
-    ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(min(parts, MAX_PARTS), "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(shards, _SCHEMA).write.parquet(path)
 
 

@@ -12,9 +12,9 @@ from tests.llm.rows import documents, keeps_other_columns, odd_rows, prose, read
 from tests.support.comparing import bag
 
 
-def assert_exact(spark, rows: list[tuple], length: int, bucket_rows: int) -> None:
+def assert_exact(spark, rows: list[tuple], length: int, **sizes: int) -> None:
     expected = repeated_spans([row[1] for row in rows], length)
-    found = with_repeated_spans(documents(spark, rows), length, bucket_rows).collect()
+    found = with_repeated_spans(documents(spark, rows), length, **sizes).collect()
     assert keeps_other_columns(found)
     wanted = bag((row[0], spans) for row, spans in zip(rows, expected, strict=True))
     assert bag((row.doc_id, row.repeated_spans) for row in found) == wanted
@@ -40,11 +40,12 @@ def test_dense_repeats_are_exact_across_many_buckets(cluster_like, length, lette
 
 
 @pytest.mark.side_by_side
-def test_a_line_in_every_document_is_split_over_buckets_without_losing_matches(cluster_like):
+@pytest.mark.parametrize("max_tasks", [2, 1000])
+def test_a_line_in_every_document_is_split_over_buckets_without_losing_matches(cluster_like, max_tasks):
     # Only pairs share the words before the common line, and their suffixes sort far apart.
     line = prose(0, 60)[:170]
     rows = [(at, f"{prose(1000 + at, 30)} {prose(at // 2 + 1, 9)}{line}{prose(2000 + at, 30)}") for at in range(301)]
-    assert_exact(cluster_like, rows, 200, bucket_rows=70)
+    assert_exact(cluster_like, rows, 200, bucket_rows=70, max_tasks=max_tasks)
 
 
 @pytest.mark.side_by_side
