@@ -9,6 +9,7 @@ Tasks return link counts and a spanning forest rather than pairs, so a dense gro
 to any task's output.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from ciranda.llm.arrays import lowest_reachable, offsets_of, ranges
 from ciranda.llm.corpus import bounded_sample
 from ciranda.llm.groups import with_group_minimum
-from ciranda.llm.vector_graph import ShardGraph, cosines, nearest, robust_prune, spherical_kmeans
+from ciranda.llm.vector_graph import Clusters, ShardGraph, cosines, robust_prune
 from ciranda.operators.relational import lookup
 from ciranda.sources.workspace import materialize
 
@@ -36,11 +37,14 @@ _ROUNDING = 1e-4
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Sizes of the index. Only two samples are collected: ``max_clusters * sample_per_cluster`` and ``audit_rows``."""
+    """Sizes of the index. There are up to ``max_centroids`` squared clusters, by default 67 million.
+
+    Only two samples are collected: at most ``max_centroids * sample_per_centroid`` vectors, and ``audit_rows``.
+    """
 
     shard_rows: int = 4096
-    max_clusters: int = 8192
-    sample_per_cluster: int = 48
+    max_centroids: int = 8192
+    sample_per_centroid: int = 64
     degree: int = 16
     alpha: float = 1.2
     probes: int = 3
@@ -100,49 +104,51 @@ def _audited_search(nodes: DataFrame, min_cosine: float, settings: GraphSettings
     count, width = nodes.selectExpr("count(*)", "max(size(vector))").first()
     if not count:
         return nodes.selectExpr("node", "node AS root", "0L AS links"), 1.0
-    clusters = min(2 * _OVERLAP * count // settings.shard_rows + 1, settings.max_clusters)
-    sample = bounded_sample(nodes, clusters * settings.sample_per_cluster, "draw").toArrow().sort_by("draw")
-    centroids = spherical_kmeans(_unit_vectors(sample, width)[0].astype(np.float32), min(clusters, len(sample)))
+    # Clusters are meant to fill half a shard on average, so that few have to be cut.
+    per_half = min(math.isqrt(2 * _OVERLAP * count // settings.shard_rows) + 1, settings.max_centroids)
+    sample = bounded_sample(nodes, per_half * settings.sample_per_centroid, "draw").toArrow().sort_by("draw")
+    clusters = Clusters(_unit_vectors(sample, width)[0].astype(np.float32), min(per_half, len(sample)))
 
-    located = _with_clusters(nodes, centroids, settings.probes)
-    parts = _pieces_per_cluster(located, f"slice(clusters, 1, {_OVERLAP})", settings.shard_rows)
-    adjacency = materialize(_united_adjacency(located, parts, width, settings))
+    located = _with_clusters(nodes, clusters, width, settings.probes)
+    adjacency = materialize(_united_adjacency(located, width, settings))
     truth = materialize(_brute_force_partners(nodes, width, min_cosine, settings.audit_rows))
     while True:
-        found = materialize(_search(located, adjacency, parts, width, min_cosine, settings))
+        found = materialize(_search(located, adjacency, width, min_cosine, settings))
         audited = truth.join(found.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
         (recall,) = audited.selectExpr("coalesce(avg(least(coalesce(partners, 0) / expected, 1)), 1)").first()
-        exhaustive = settings.probes >= len(centroids) and settings.beam >= settings.shard_rows
+        exhaustive = settings.probes >= clusters.count and settings.beam >= settings.shard_rows
         if recall >= settings.min_recall or exhaustive:
             return found, round(recall, 6)
         settings = replace(settings, probes=2 * settings.probes, beam=2 * settings.beam)
-        located = _with_clusters(nodes, centroids, settings.probes)
+        located = _with_clusters(nodes, clusters, width, settings.probes)
 
 
-def _with_clusters(nodes: DataFrame, centroids: np.ndarray, probes: int) -> DataFrame:
+def _with_clusters(nodes: DataFrame, clusters: Clusters, width: int, probes: int) -> DataFrame:
     """Add each node's nearest ``clusters``, nearest first."""
-    count = min(max(probes, _OVERLAP), len(centroids))
+    count = min(max(probes, _OVERLAP), clusters.count)
 
     @F.arrow_udf("array<long>")
-    def clusters(vector: pa.Array) -> pa.Array:
-        vectors, _ = _unit_vectors(pa.table({"vector": vector}), centroids.shape[1])
-        found = nearest(vectors.astype(np.float32), centroids, count)
+    def nearest_clusters(vector: pa.Array) -> pa.Array:
+        vectors, _ = _unit_vectors(pa.table({"vector": vector}), width)
+        found = clusters.nearest(vectors.astype(np.float32), count)
         return pa.ListArray.from_arrays(np.arange(len(found) + 1) * count, found.ravel())
 
-    return materialize(nodes.withColumn("clusters", clusters("vector")))
+    return materialize(nodes.withColumn("clusters", nearest_clusters("vector")))
 
 
-def _pieces_per_cluster(located: DataFrame, clusters: str, rows: int) -> str:
-    """SQL for the number of pieces of about ``rows`` that the nodes listing a ``cluster`` are cut into."""
-    sizes = located.selectExpr(f"explode({clusters}) AS cluster").groupBy("cluster").count()
-    large = dict(sizes.where(F.col("count") > rows).collect())
-    pieces = (-(-large.get(cluster, 1) // rows) for cluster in range(max(large, default=0) + 1))
-    return f"coalesce(get(array({', '.join(f'{count}L' for count in pieces)}), int(cluster)), 1)"
+def _visits(located: DataFrame, rows: DataFrame, shard_rows: int) -> DataFrame:
+    """A row for each of a node's clusters, with its ``rank`` from 0 for that node.
 
-
-def _as_members(located: DataFrame, parts: str) -> DataFrame:
-    members = located.selectExpr("*", f"explode(slice(clusters, 1, {_OVERLAP})) AS cluster")
-    return members.withColumn("part", F.expr(f"pmod(draw, {parts})"))
+    A large cluster's members are cut into ``parts``, each a shard, and the nodes that probe it into ``blocks``.
+    """
+    each_cluster = "posexplode(clusters) AS (rank, cluster)"
+    sizes = located.selectExpr(each_cluster).groupBy("cluster")
+    sizes = sizes.agg(
+        F.expr(f"greatest(ceil(count_if(rank < {_OVERLAP}) / {shard_rows}), 1) AS parts"),
+        F.expr(f"ceil(count(*) / {2 * shard_rows}) AS blocks"),
+    )
+    large = materialize(sizes.where("parts > 1 OR blocks > 1"))
+    return lookup(rows.selectExpr("*", each_cluster), large, "cluster", "left").fillna(1, ["parts", "blocks"])
 
 
 def _in_own_tasks(rows: DataFrame, *keys: str) -> GroupedData:
@@ -150,7 +156,7 @@ def _in_own_tasks(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).groupBy(*keys)
 
 
-def _united_adjacency(located: DataFrame, parts: str, width: int, settings: GraphSettings) -> DataFrame:
+def _united_adjacency(located: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
     """Each node's ``neighbours`` in the graphs of all its shards."""
 
     def build(shard: pa.Table) -> pa.Table:
@@ -161,23 +167,21 @@ def _united_adjacency(located: DataFrame, parts: str, width: int, settings: Grap
         neighbours = pa.ListArray.from_arrays(offsets, shard["node"].to_numpy()[targets])
         return pa.table({"node": shard["node"], "neighbours": neighbours})
 
-    shards = _in_own_tasks(_as_members(located, parts).drop("clusters", "copies"), "cluster", "part")
+    members = _visits(located, located, settings.shard_rows).where(f"rank < {_OVERLAP}")
+    members = members.selectExpr("node", "vector", "draw", "cluster", "pmod(draw, parts) AS part")
+    shards = _in_own_tasks(members, "cluster", "part")
     lists = shards.applyInArrow(build, "node long, neighbours array<long>")
     return lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
 
 def _search(
-    located: DataFrame, adjacency: DataFrame, parts: str, width: int, min_cosine: float, settings: GraphSettings
+    located: DataFrame, adjacency: DataFrame, width: int, min_cosine: float, settings: GraphSettings
 ) -> DataFrame:
     """Search in tiles: one shard's members with one bounded block of the queries that probe its cluster."""
-    blocks = _pieces_per_cluster(located, "clusters", 2 * settings.shard_rows)
-    indexed = located.join(adjacency, "node")
-    members = _as_members(indexed, parts).selectExpr(
-        "*", f"explode(sequence(0L, {blocks} - 1)) AS block", "true AS member"
-    )
-    queries = indexed.selectExpr("*", "explode(clusters) AS cluster").selectExpr(
-        "*", f"explode(sequence(0L, {parts} - 1)) AS part", f"pmod(draw, {blocks}) AS block", "false AS member"
-    )
+    as_member = "transform(sequence(0L, blocks - 1), block -> (pmod(draw, parts) AS part, block, true AS member))"
+    as_query = "transform(sequence(0L, parts - 1), part -> (part, pmod(draw, blocks) AS block, false AS member))"
+    roles = f"inline(if(rank < {_OVERLAP}, concat({as_member}, {as_query}), {as_query}))"
+    visits = _visits(located, located.join(adjacency, "node"), settings.shard_rows)
 
     def search(tile: pa.Table) -> pa.Table:
         """For each linked row: a node of its component, its number of distinct partners, and their copies."""
@@ -191,7 +195,7 @@ def _search(
             labels = lowest_reachable(labels, query, hit)
         return pa.table({"node": node, "root": node[labels], "partners": partners, "links": links}).filter(partners > 0)
 
-    tiles = _in_own_tasks(members.unionByName(queries), "cluster", "part", "block")
+    tiles = _in_own_tasks(visits.selectExpr("* EXCEPT (rank, parts, blocks)", roles), "cluster", "part", "block")
     return tiles.applyInArrow(search, "node long, root long, partners long, links long")
 
 

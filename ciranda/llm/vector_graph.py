@@ -12,6 +12,27 @@ _EDGES_PER_STEP = 1 << 18
 _VALUES_PER_STEP = 1 << 17
 
 
+class Clusters:
+    """Clusters as the pairs of a centroid for each half of a vector (Babenko and Lempitsky's inverted multi-index).
+
+    The centroids, and the sample that fits them, grow only with the square root of the number of clusters.
+    """
+
+    def __init__(self, sample: np.ndarray, per_half: int):
+        self._centroids = [spherical_kmeans(half, per_half) for half in np.array_split(sample, 2, axis=1)]
+        self.per_half, self.count = per_half, per_half**2
+
+    def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """For each vector, the numbers of its ``count`` nearest clusters, nearest first."""
+        best, scores = [], []
+        for half, centroids in zip(np.array_split(vectors, 2, axis=1), self._centroids, strict=True):
+            best.append(nearest(half, centroids, min(count, self.per_half)))
+            scores.append(np.stack([np.einsum("ij,ij->i", half, centroids[one]) for one in best[-1].T], axis=1))
+        numbers = (best[0][:, :, None] * self.per_half + best[1][:, None]).reshape(len(vectors), -1)
+        totals = (scores[0][:, :, None] + scores[1][:, None]).reshape(len(vectors), -1)
+        return np.take_along_axis(numbers, np.lexsort((numbers, -totals))[:, :count], 1)
+
+
 def spherical_kmeans(vectors: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     """Unit centroids of ``count`` clusters; an empty cluster keeps its last centroid."""
     centroids = vectors[np.random.default_rng(0).choice(len(vectors), count, replace=False)]
