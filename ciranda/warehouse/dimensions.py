@@ -13,7 +13,7 @@ from ciranda.operators.merge import merge_history, missing_rows, update_rows
 from ciranda.operators.numbering import with_fresh_keys
 from ciranda.operators.relational import scalar, top_per_group
 from ciranda.settings import PAYROLL_CATEGORY
-from ciranda.sources.catalog import FEED, STUDENT_STATUSES
+from ciranda.sources.catalog import FEED, STUDENT_STATUSES, TABLES
 from ciranda.sources.extracts import Tables
 from ciranda.sources.store import Store
 from ciranda.sources.views import stacked
@@ -133,13 +133,24 @@ def _staff(t: Tables, run_date: date) -> DataFrame:
 
 
 def _programmes(t: Tables, run_date: date) -> DataFrame:
-    return t["tb_repasse"].select("nome_programa").distinct()
+    return _described(t["tb_repasse"].select("nome_programa"), t, "tb_programa_social")
 
 
 def _categories(t: Tables, run_date: date) -> DataFrame:
     """The payroll category is always a member, because payroll rows carry no category of their own."""
     named = stacked(t, "tb_despesa").select("nome_categoria").dropna()
-    return named.union(named.sparkSession.range(1, numPartitions=1).select(F.lit(PAYROLL_CATEGORY))).distinct()
+    payroll = named.sparkSession.range(1, numPartitions=1).select(F.lit(PAYROLL_CATEGORY))
+    return _described(named.union(payroll), t, "tb_categoria_gastos")
+
+
+def _described(names: DataFrame, t: Tables, listing: str) -> DataFrame:
+    """The names in use and those of an optional list, with the lowest key and its description from that list."""
+    (name,), key = names.columns, TABLES[listing].key
+    members = names.distinct().selectExpr(name, f"bigint(NULL) AS {key}", "string(NULL) AS descricao")
+    if listing in t:
+        listed = top_per_group(t[listing].select(members.columns).dropna(subset=name), [name], [key])
+        members = members.select(name).join(listed, name, "full")
+    return members.withColumnRenamed(key, key.replace("pk_", "nk_"))
 
 
 STUDENT = Dimension("dim_aluno", "sk_aluno", "nk_aluno", _students)

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ciranda.plans.warehouse import calendar_with_attendance, warehouse_load
+from ciranda.plans.warehouse import calendar_with_attendance, programme_category_dimensions, warehouse_load
 from ciranda.settings import RUN_DATE
 from ciranda.sources.extracts import open_tables
 from ciranda.sources.store import Store
@@ -76,3 +76,13 @@ def test_the_calendar_grows_by_the_missing_days_only(spark, extracts, output):
         20210103: (53, "Domingo", False),
         20210104: (1, "Segunda", True),
     }
+
+
+def test_programmes_take_their_key_and_description_from_a_delivered_list(spark, extracts, output):
+    for name in ("Meals", "Music"):
+        extracts.add("tb_repasse", nome_programa=name)
+    extracts.add("tb_programa_social", 7, nome_programa="Meals", descricao="School lunches")
+    extracts.add("tb_programa_social", 8, nome_programa="Sport")
+    programme_category_dimensions(spark, extracts.write(), output)
+    members = by_key(Store(spark, output)["dim_programa_social"], "nome_programa", "nk_programa", "descricao")
+    assert members == {"Meals": (7, "School lunches"), "Music": (None, None), "Sport": (8, None)}
