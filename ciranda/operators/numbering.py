@@ -65,7 +65,8 @@ def with_latest(rows: DataFrame, changes: DataFrame, key: str, moment: str) -> D
     """
     (value,) = changes.drop(key, moment).columns
     sliced = materialize(_slice(rows.unionByName(changes, allowMissingColumns=True), [key, moment]))
-    runs = sliced.groupBy(key, "_slice").agg(F.expr(f"max_by({value}, _row) FILTER (WHERE {value} IS NOT NULL) AS _end"))
+    last_value = F.expr(f"max_by({value}, _row) FILTER (WHERE {value} IS NOT NULL) AS _end")
+    runs = sliced.groupBy(key, "_slice").agg(last_value)
     before_run = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = runs.select(key, "_slice", F.last("_end", True).over(before_run).alias("_carried")).dropna()
     in_run = F.last(value, True).over(Window.partitionBy(key, "_slice").orderBy("_row"))

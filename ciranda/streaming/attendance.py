@@ -18,7 +18,7 @@ from ciranda.settings import RISK_THRESHOLD
 from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import arrival_check, stream_extract
 from ciranda.sources.revision import ATTENDANCE_MONTH, Revision, stored_layout
-from ciranda.sources.store import Store, months_of, quarantine_of
+from ciranda.sources.store import months_of, quarantine_of
 from ciranda.sources.views import add_up_sessions, count_sessions, parents, session_month
 from ciranda.sources.workspace import materialize, new_output_folder
 from ciranda.streaming.runner import run_into_store

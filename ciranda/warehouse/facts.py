@@ -25,7 +25,7 @@ from ciranda.warehouse.dimensions import CATEGORY, CLASS, PROGRAMME, STAFF, STUD
 _REJECTION_COLUMNS = ("data_fato", "motivo", "registro")
 _FLAGGED_STATUSES = ("cancelada", "concluida", "ativa")
 
-# Spark allows a stage fewer than 2**24 tasks.
+# Room in a fact's key for the number of the task that wrote the row: up to 16 million tasks.
 _TASK_BITS = 24
 
 
@@ -72,9 +72,8 @@ class Fact:
         columns = [column for column in rows.columns if column not in _REJECTION_COLUMNS]
         rejected_columns = [*self.natural_key, *_REJECTION_COLUMNS]
         if stored is None or insert_only:
-            return star.append_or_quarantine(
-                self.name, self.laid_out(rows, star), F.isnotnull("motivo"), columns, rejected_columns, self.partition_by
-            )
+            rows, refused = self._laid_out(rows, star), F.isnotnull("motivo")
+            return star.append_or_quarantine(self.name, rows, refused, columns, rejected_columns, self.partition_by)
         rows = materialize(rows)
         loadable, rejected = rows.where("motivo IS NULL"), rows.where("motivo IS NOT NULL")
         if self.refreshed:
@@ -93,7 +92,7 @@ class Fact:
         elif not self.refreshed:
             star.append(self.loaded_keys, key_set(loaded, *self.natural_key))
 
-    def laid_out(self, rows: DataFrame, star: Store) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, star: Store) -> DataFrame:
         """The rows as each task writes them, without a further shuffle: sorted, and with a key if they have none.
 
         A new key combines the row's place in its task with the task's number, so keys are unique but have gaps.
@@ -109,12 +108,12 @@ class Fact:
         """
         stored, key, month = star[self.name], list(self.natural_key), self.partition_by
         if not month:
-            star.replace(self.name, self.laid_out(upsert(stored, batch, key, refreshed), star))
+            star.replace(self.name, self._laid_out(upsert(stored, batch, key, refreshed), star))
             return star[self.name]
         touched = stored.join(batch, key, "left_semi").select(month).union(batch.select(month))
         months = months_of(touched, month)
         merged = upsert(stored.where(F.col(month).isin(months)), batch, key, refreshed)
-        star.replace_partitions(self.name, self.laid_out(merged, star), month, months)
+        star.replace_partitions(self.name, self._laid_out(merged, star), month, months)
         return star[self.name].where(F.col(month).isin(months))
 
 
