@@ -95,11 +95,11 @@ def _rows_and_spans(docs: DataFrame, length: int, bucket_rows: int, max_tasks: i
     # Taken from the whole row, the text is not pruned out of it, so both joins share one shuffle of the documents.
     same_text = let(F.col("row"), lambda row: row["text"]).cast("binary")
     contexts = keyed.join(by_text, "key").select("key", F.inline(_contexts(same_text, length)))
-    suffix = F.expr("substring(context, back + 1)")
+    by_suffix = F.expr("substring(context, back + 1)"), "key", "place"
     buckets = suffixes.count() // bucket_rows + 1
-    ranges = contexts.repartitionByRange(min(buckets, max_tasks), suffix, "key", "place")
+    ranges = contexts.repartitionByRange(min(buckets, max_tasks), *by_suffix)
     if buckets > max_tasks:
-        found = _compare_buckets(ranges.sortWithinPartitions(suffix), length, cut_after=bucket_rows)
+        found = _compare_buckets(ranges.sortWithinPartitions(*by_suffix), length, cut_after=bucket_rows)
     else:
         found = _compare_buckets(ranges, length, cut_after=sys.maxsize)
 
