@@ -86,9 +86,9 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, with all its columns: the one with the lowest id, null ids last."""
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), document_key().alias("key"))
     prints = materialize(docs.select(precedence.alias("precedence"), simhash(shingle_words).alias("node")))
-    kept = _group_minimums(prints, F.col("precedence"), max_distance).where("first = own").select("first.key")
-    keyed = docs.select(document_key().alias("key"), whole_row(docs))
-    return unpack_row(keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]))
+    kept = _group_minimums(prints, F.col("precedence"), max_distance).where("first = own").select("first.key.*")
+    keyed = docs.select(document_key().alias("key"), whole_row(docs)).select("key.*", "row")
+    return unpack_row(keyed.join(kept, kept.columns).dropDuplicates(kept.columns))
 
 
 def hamming_pairs(
