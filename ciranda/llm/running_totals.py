@@ -1,13 +1,14 @@
 """Running totals along a repeatable shuffle of each group, however large a group is.
 
-The leading bits of a row's 64-bit ``draw`` cut its group into stretches. A window adds up each stretch, and a
-second one, over one row per stretch, supplies the total before it. Nothing is sampled, so reruns agree.
+The leading bits of a row's 64-bit ``draw`` cut its group into 65,536 stretches, and a window adds up each one. The
+totals of the stretches are added up the same way, 256 at a time, to give each its start. Nothing is sampled, so
+reruns agree.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-STRETCH_BITS = 14
+_BITS_PER_LEVEL = 8
 
 
 def with_total_before(rows: DataFrame, group: str, weight: str, about: DataFrame | None = None) -> DataFrame:
@@ -16,12 +17,15 @@ def with_total_before(rows: DataFrame, group: str, weight: str, about: DataFrame
     Rows with equal draws follow each other by weight. The columns of ``about``, which has a row per group, are
     added on the way, which spares a join on a key as uneven as the groups.
     """
-    stretch = F.struct(F.col(group), F.shiftright("draw", 64 - STRETCH_BITS).alias("number"))
-    cut = rows.withColumn("stretch", stretch)
-    totals = cut.groupBy("stretch").agg(F.sum(weight).alias("total"))
-    starts = totals.select("stretch", _sum_before("total", f"stretch.{group}", "stretch.number").alias("start"))
+    section = F.struct(F.col(group), F.shiftright("draw", 64 - _BITS_PER_LEVEL).alias("number")).alias("section")
+    cut = rows.withColumn("stretch", F.struct(section, F.shiftright("draw", 64 - 2 * _BITS_PER_LEVEL).alias("number")))
+    stretches = cut.groupBy("stretch").agg(F.sum(weight).alias("total")).select("*", "stretch.section")
+    sections = stretches.groupBy("section").agg(F.sum("total").alias("total"))
+    sections = sections.select("section", _sum_before("total", f"section.{group}", "section.number").alias("start"))
     if about is not None:
-        starts = starts.join(about, F.col(f"stretch.{group}").eqNullSafe(F.col(group))).drop(group)
+        sections = sections.join(about, F.col(f"section.{group}").eqNullSafe(F.col(group))).drop(group)
+    start = F.col("start") + _sum_before("total", "section", "stretch.number")
+    starts = stretches.join(sections, "section").withColumn("start", start).drop("section", "total")
     local = cut.withColumn("before", _sum_before(weight, "stretch", "draw", weight))
     return local.join(starts, "stretch").withColumn("before", F.expr("start + before")).drop("stretch", "start")
 
