@@ -46,6 +46,7 @@ class Fact:
     candidates: Callable[[Tables, Tables, date], DataFrame]
     partition_by: str | None = None
     refreshed: tuple[str, ...] = ()
+    sorted_files: bool = True
 
     @property
     def primary_key(self) -> str:
@@ -97,9 +98,10 @@ class Fact:
 
         A new key combines the row's place in its task with the task's number, so keys are unique but have gaps.
         """
-        ordered = rows.sortWithinPartitions(*filter(None, [self.partition_by]), *self.natural_key)
+        if self.sorted_files:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by]), *self.natural_key)
         fresh = f"{star.marks.get(self.primary_key, 0)}L + 1 + shiftleft({ROW_IN_SLICE}, {_TASK_BITS})"
-        return ordered.withColumn(self.primary_key, F.expr(f"nvl({self.primary_key}, {fresh} + spark_partition_id())"))
+        return rows.withColumn(self.primary_key, F.expr(f"nvl({self.primary_key}, {fresh} + spark_partition_id())"))
 
     def _upsert(self, star: Store, batch: DataFrame, refreshed: list[str]) -> DataFrame:
         """Of a fact stored by month, rewrite only the months that hold or gain one of the batch's keys.

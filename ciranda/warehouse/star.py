@@ -52,14 +52,15 @@ def fill_star(t: Tables, star: Store, run_date: date, facts: Sequence[Fact] = FA
 def star_with(spark: SparkSession, source: Source, run_date: date, *facts: Fact) -> Tables:
     """The source if it is a warehouse that has these facts; otherwise a temporary one, loaded from it.
 
-    A temporary star is read once and whole, so its facts are not split into months.
+    A temporary star is read once and whole, so its facts are neither sorted nor split into months.
     """
     t = open_tables(spark, source, verify=True)
     if all(fact.name in t for fact in facts):
         return t
     star = Store(spark, new_scratch_path(spark))
     run_together(spark, _dimension_loads(t, star, run_date, facts))
-    run_together(spark, (partial(replace(fact, partition_by=None).load, t, star, run_date) for fact in facts))
+    plain = (replace(fact, partition_by=None, sorted_files=False) for fact in facts)
+    run_together(spark, (partial(fact.load, t, star, run_date) for fact in plain))
     return star
 
 
