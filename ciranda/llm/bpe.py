@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ciranda.llm.arrays import binaries, bounded_runs, flat_bytes, in_batches, offsets_of, ranges
 from ciranda.llm.chunks import SPLIT_PATTERN, TOKEN_ID, ChunkCache
 from ciranda.llm.corpus import text_or_empty
+from ciranda.llm.split_pattern import as_tiktoken_reads
 
 LEAF_BYTES = 12
 
@@ -50,10 +51,10 @@ def encode_documents(docs: DataFrame, ranks: Mapping[bytes, int], leaf_bytes: in
     special tokens. A null or empty text has no ids. Rows are encoded independently, without a shuffle, so repeated
     rows, other columns and an empty table pass through. Memory follows the longest text.
     """
-    tokens, merges = _token_table(ranks), _merge_table(ranks)
+    tokens, merges, pattern = _token_table(ranks), _merge_table(ranks), as_tiktoken_reads(SPLIT_PATTERN)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache, encoder = ChunkCache(), _TreeEncoder(tokens, merges, leaf_bytes)
+        cache, encoder = ChunkCache(), _TreeEncoder(tokens, merges, pattern, leaf_bytes)
         for texts in batches:
             yield binaries(*cache.encode(texts, encoder.encode_chunks))
 
@@ -104,7 +105,7 @@ def _merge_table(ranks: Mapping[bytes, int]) -> pd.Series:
 class _TreeEncoder:
     """Encodes many pieces at once. For each byte it keeps the covering token's id and where that token starts."""
 
-    def __init__(self, tokens: pa.Array, merges: pd.Series, leaf_bytes: int):
+    def __init__(self, tokens: pa.Array, merges: pd.Series, pattern: str, leaf_bytes: int):
         self._tokens = tokens
         self._token_bytes = pc.binary_length(tokens).fill_null(0).to_numpy()
         single_bytes = pc.index_in(pa.array([bytes([value]) for value in range(256)]), tokens)
@@ -112,7 +113,7 @@ class _TreeEncoder:
         self._pairs, self._merged = merges.index, np.append(merges.to_numpy(), _NO_MERGE)
         self._merge_of = dict(zip(merges.index.tolist(), merges.tolist(), strict=True))
         self._leaf_bytes = leaf_bytes
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._split = regex.compile(pattern).findall
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         runs = bounded_runs(pc.binary_length(chunks).to_numpy(), _TREE_BYTES)

@@ -1,8 +1,10 @@
 import random
+import sys
 from hashlib import sha256
 from itertools import product
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from ciranda.llm.bpe import decode_documents, encode_documents
@@ -32,6 +34,15 @@ def test_odd_and_random_texts_encode_as_the_usual_library_does(spark, leaf_bytes
     assert_round_trip(spark, [*odd_rows(), *enumerate(texts)], multilingual_ranks(), leaf_bytes)
 
 
+def test_every_assigned_character_splits_as_in_the_usual_library(spark):
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # Each neighbour merges with any byte that follows it in its piece, so the ids show the character's class.
+    tokens = [before + bytes([value]) for before in (b"", b"a", b"1", b"!") for value in range(256)]
+    probes = [f"a{character}1{character}!{character}" for character in assigned]
+    rows = [(at, "".join(probes[at : at + 500])) for at in range(0, len(probes), 500)]
+    assert_round_trip(spark, rows, {token: rank for rank, token in enumerate(tokens)}, 12)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_joins_are_exact_for_ranks_in_any_order(spark, seed):
     chance = random.Random(seed)
