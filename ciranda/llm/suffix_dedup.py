@@ -32,6 +32,9 @@ BUCKET_ROWS = 60_000
 # Beyond this many buckets, a task takes several consecutive ones.
 MAX_TASKS = 50_000
 
+# A task forgets the lead hashes that it has sent once it holds this many, those of about 200 MB of text.
+_REMEMBERED_LEADS = 4_000_000
+
 _KEY = "key struct<id: long, check: int>"
 _SPANS = "array<struct<start: long, end: long>>"
 
@@ -112,16 +115,32 @@ def _anchors_with_common_lead(texts: DataFrame, length: int) -> DataFrame:
     """The anchors whose lead may occur twice, and, with a null ``place``, the windows already known to repeat."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        witnesses = _Witnesses()
         for batch in batches:
             for low, high in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
                 found = find_anchors(*flat_bytes(batch["text"][low:high]), length)
-                yield from _anchor_rows(batch["key"][low:high], found)
+                yield from _anchor_rows(batch["key"][low:high], found, witnesses)
 
     schema = f"{_KEY}, place int, first int, last int, witness long, repeated boolean"
     return _repeated_anywhere(texts.mapInArrow(anchors, schema))
 
 
-def _anchor_rows(keys: pa.Array, found: Anchors) -> Iterator[pa.RecordBatch]:
+class _Witnesses:
+    """The lead hashes that a task has sent. Two equal ones prove a lead common, so it need not send a third."""
+
+    def __init__(self):
+        self._sent = np.empty(0, np.int64)
+
+    def send(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of some sorted, distinct hashes are still needed. From now on those count as sent."""
+        sent = self._sent if len(self._sent) < _REMEMBERED_LEADS else self._sent[:0]
+        places = np.searchsorted(sent, hashes)
+        needed = np.searchsorted(sent, hashes, side="right") - places < 2
+        self._sent = np.insert(sent, places[needed], hashes[needed])
+        return needed
+
+
+def _anchor_rows(keys: pa.Array, found: Anchors, witnesses: _Witnesses) -> Iterator[pa.RecordBatch]:
     """A row for each anchor that copies no earlier one, and one for each run of anchors that have a copy."""
 
     def rows(heads: np.ndarray, tails: np.ndarray, place: pa.Array, witness: pa.Array, repeated: np.ndarray):
@@ -131,9 +150,10 @@ def _anchor_rows(keys: pa.Array, found: Anchors) -> Iterator[pa.RecordBatch]:
 
     kept = np.flatnonzero(found.original == np.arange(len(found.text)))
     hashes = found.lead_hash[kept]
-    _, earliest, same, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-    witness = pa.array(hashes, mask=earliest[same] != np.arange(len(kept)))
-    yield rows(kept, kept, pa.array(found.place[kept], pa.int32()), witness, counts[same] > 1)
+    distinct, earliest, same, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    proven = ~witnesses.send(distinct)[same]
+    witness = pa.array(hashes, mask=proven | (earliest[same] != np.arange(len(kept))))
+    yield rows(kept, kept, pa.array(found.place[kept], pa.int32()), witness, proven | (counts[same] > 1))
 
     copied = np.bincount(found.original)[found.original] > 1
     heads = run_heads(np.where(copied, found.text, -1))
@@ -197,8 +217,8 @@ def _compare_buckets(ranges: DataFrame, length: int, cut_after: int) -> DataFram
 def _repeated_anywhere(rows: DataFrame) -> DataFrame:
     """The rows that their task found ``repeated``, or whose ``witness`` value another row has too.
 
-    Of the rows that a task saw together with one value, only one carries it as a witness. The others spread by
-    document, so a value that most documents share does not bring them into one task.
+    Of a task's rows with one value, only one or two carry it as a witness. The others spread by document, so a
+    value that most documents share does not bring them into one task.
     """
     alike = Window.partitionBy("witness", F.when(F.isnull("witness"), F.col("key.id")))
     counted = rows.withColumn("witnesses", F.count("witness").over(alike))

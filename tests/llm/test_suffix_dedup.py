@@ -6,10 +6,11 @@ import pytest
 
 from ciranda.llm.jobs import repeated_passages
 from ciranda.llm.suffix_buckets import as_tokens, find_anchors, multikey_quicksort
-from ciranda.llm.suffix_dedup import remove_repeats, with_repeated_spans
+from ciranda.llm.suffix_dedup import _Witnesses, remove_repeats, with_repeated_spans
 from tests.llm.brute_force import pieces_outside, repeated_spans
 from tests.llm.rows import documents, keeps_other_columns, odd_rows, prose, read_rows
 from tests.support.comparing import bag
+from tests.support.sessions import session_with
 
 
 def assert_exact(spark, rows: list[tuple], length: int, **sizes: int) -> None:
@@ -48,6 +49,20 @@ def test_a_line_in_every_document_is_split_over_buckets_without_losing_matches(c
     assert_exact(cluster_like, rows, 200, bucket_rows=70, max_tasks=max_tasks)
 
 
+def test_a_task_sends_a_common_lead_only_twice():
+    witnesses = _Witnesses()
+    sent = [witnesses.send(np.array([-batch, 7, 100 + batch])).tolist() for batch in range(5)]
+    assert sent == [[True, batch < 2, True] for batch in range(5)]
+
+
+@pytest.mark.side_by_side
+def test_passages_are_found_when_each_copy_comes_in_a_batch_of_its_own(spark):
+    one_by_one = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    passages = [prose(copies, 50) for copies in (1, 2, 3, 7, 40) for _ in range(copies)]
+    rows = [(at, f"{prose(100 + at, 9)} {passage} {prose(200 + at, 9)}") for at, passage in enumerate(passages)]
+    assert_exact(one_by_one, rows, 200)
+
+
 @pytest.mark.side_by_side
 def test_the_length_is_exact_and_matches_do_not_cross_documents(spark):
     one, other, split = (prose(seed, 90) for seed in (11, 12, 13))
