@@ -9,12 +9,14 @@ epoch after epoch, and each copy takes the position at which the demand reaches
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ciranda.llm.corpus import let, unpack_row, whole_row, word_count
 from ciranda.llm.running_totals import with_total_before
-from ciranda.operators.numbering import with_position
+from ciranda.operators.numbering import with_earlier_total, with_position
+from ciranda.operators.relational import lookup
 from ciranda.sources.workspace import materialize
 
 
@@ -61,6 +63,27 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum, size: Column | None = None
     return unpack_row(ordered, **{name: F.col(name) for name in ("size", "source_size", "target", "positions")})
 
 
+def with_training_position(mix: DataFrame) -> DataFrame:
+    """Add or replace ``training_position``: each row's place from 0 in a mix, as its Parquet files hold it.
+
+    Spark reads the largest files first, so a stored mix comes back out of order. Its file names and row numbers
+    still tell the order, and only the sizes of the files are sorted. Rows that are not from Parquet are written first.
+    """
+    try:
+        located = _in_files(mix)
+    except AnalysisException:
+        located = _in_files(materialize(mix))
+    sizes = materialize(located.groupBy("file").agg((F.max("index") + 1).alias("held")))
+    # Part numbers outgrow their five digits, so a longer name comes later.
+    starts = materialize(with_earlier_total(sizes, "start", "held", [F.length("file"), "file"]))
+    return unpack_row(lookup(located, starts, "file"), training_position=F.col("start") + F.col("index"))
+
+
+def _in_files(rows: DataFrame) -> DataFrame:
+    origin = rows.metadataColumn("_metadata")
+    return rows.select(whole_row(rows), origin["file_path"].alias("file"), origin["row_index"].alias("index"))
+
+
 def _positioned(docs: DataFrame, curriculum: Curriculum, size: Column | None) -> DataFrame:
     size = F.coalesce(word_count() if size is None else size.cast("long"), F.lit(0)).alias("size")
     sized = docs.select(whole_row(docs), "source", size, F.xxhash64(F.lit(curriculum.seed), "doc_id").alias("draw"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ciranda.llm.jobs import curriculum_mix
-from ciranda.llm.mixing import Curriculum, mix_sources, plan_mix, ramped_cycle
+from ciranda.llm.mixing import Curriculum, mix_sources, plan_mix, ramped_cycle, with_training_position
 from tests.llm.brute_force import words_of
 from tests.llm.rows import documents, keeps_other_columns, odd_rows, read_rows
 from tests.support.comparing import bag
@@ -54,6 +54,22 @@ def test_the_order_follows_the_schedules(cluster_like):
     assert late_by_quarter == pytest.approx([62.5, 187.5, 312.5, 437.5], abs=1.5)
 
 
+def test_a_stored_order_is_restored_although_the_largest_files_are_read_first(cluster_like, output):
+    growing = cluster_like.range(600, numPartitions=6).selectExpr("id", "repeat(sha(string(id)), int(id)) AS _metadata")
+    growing.write.parquet(output)
+    stored = cluster_like.read.parquet(output)
+    assert [row.id for row in stored.collect()] != list(range(600))
+    assert bag(with_training_position(stored).select("id", "training_position")) == bag(enumerate(range(600)))
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()])
+def test_rows_that_are_not_stored_are_numbered_as_they_come(spark, rows):
+    docs = documents(spark, rows).withColumn("training_position", F.lit("x")).orderBy(F.desc("doc_id"))
+    found = with_training_position(docs).orderBy("training_position").collect()
+    assert [(row.training_position, row.doc_id) for row in found] == list(enumerate(r.doc_id for r in docs.collect()))
+    assert keeps_other_columns(found)
+
+
 def test_a_source_is_not_drawn_while_its_weight_is_zero(spark):
     curriculum = Curriculum(F.expr("if(source = 'off', array(0, 0), array(1, 0, 0, 1))"), budget=0.5)
     rows = [(at, "word", None, "on" if at % 2 else "off") for at in range(200)]
