@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ciranda.llm.bpe import encode_documents, load_ranks
 from ciranda.llm.corpus import read_table, vocabulary_path
 from ciranda.llm.jobs import MIN_QUALITY, MULTILINGUAL_RANKS, corpus_quality_model
-from ciranda.llm.mixing import Curriculum, mix_sources, ramped_cycle
+from ciranda.llm.mixing import Curriculum, mix_sources, ramped_cycle, with_training_position
 from ciranda.llm.quality import quality_score
 from ciranda.llm.simhash import drop_near_duplicates
 from ciranda.llm.suffix_dedup import remove_repeats
@@ -45,8 +45,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ids, as little-endian unsigned 32-bit integers, and their number; null has none."""
-    encoded = encode_documents(docs, load_ranks(vocabulary_path(MULTILINGUAL_RANKS)))
+    """Replace each text by its ids, as little-endian unsigned 32-bit integers, and their number; null has none.
+
+    Each row also gets its ``training_position``, so that the order of the mix outlasts any later read or shuffle.
+    """
+    encoded = encode_documents(with_training_position(docs), load_ranks(vocabulary_path(MULTILINGUAL_RANKS)))
     return encoded.withColumn("n_tokens", F.expr("length(token_ids) DIV 4")).drop("text")
 
 
@@ -72,4 +75,4 @@ if __name__ == "__main__":
     parser.add_argument("source", help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the encoded documents")
     options = parser.parse_args()
-    run(build_session(), options.source).write.parquet(options.output)
+    run(build_session(), options.source).orderBy("training_position").write.parquet(options.output)
