@@ -7,6 +7,7 @@ from ciranda.sources.workspace import materialize
 from corpus_pipeline import STAGES, run
 from tests.llm.brute_force import bpe_encoder, multilingual_ranks, packed
 from tests.llm.rows import DOCUMENTS, documents, documents_table, keeps_other_columns, odd_rows, prose, write_tables
+from tests.support.comparing import bag
 
 pytestmark = pytest.mark.side_by_side
 
@@ -45,6 +46,14 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, output
     assert all(4 * row.n_tokens == len(row.token_ids) for row in encoded)
 
 
+def test_the_encoded_rows_keep_the_order_of_the_mix(cluster_like, output):
+    (_, mix), (_, encode) = STAGES[-2:]
+    rows = [(at, prose(at, 5 + at % 40), "xx", "abc"[at % 3]) for at in range(300)]
+    mixed = mix(cluster_like, documents(cluster_like, rows), output)
+    encoded = encode(cluster_like, materialize(mixed), output)
+    assert bag(encoded.select("training_position", "doc_id")) == bag(enumerate(row.doc_id for row in mixed.collect()))
+
+
 @pytest.mark.parametrize("name", dict(STAGES))
 def test_each_stage_takes_odd_rows_and_keeps_other_columns(spark, output, name):
     source = write_tables(output, labels=labels(range(100, 103)))
