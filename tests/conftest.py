@@ -82,6 +82,21 @@ def walks():
         yield noted
 
 
+@pytest.fixture(scope="session")
+def writes():
+    """For each session that has an entry, the rows that it last wrote to each table of a store."""
+    write, noted = Store._write_files, defaultdict(dict)
+
+    def noting_write(store, name, rows, partition_by):
+        if store.spark in noted:
+            noted[store.spark][name] = rows
+        return write(store, name, rows, partition_by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "_write_files", noting_write)
+        yield noted
+
+
 @pytest.fixture
 def extracts(tmp_path) -> Extracts:
     """Empty extracts for a test to fill."""
