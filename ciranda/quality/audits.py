@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ciranda.functions.dates import age_on
 from ciranda.functions.identifiers import cpf_fault, malformed_contact_sql
 from ciranda.operators.merge import missing_rows
+from ciranda.operators.partitioning import spread
 from ciranda.operators.relational import union_all
 from ciranda.quality.rules import CHECK_RULE, DOMAIN_RULES, any_broken, list_rules, row_rules
 from ciranda.settings import MAX_AGE, MIN_AGE
@@ -86,7 +87,7 @@ def _shared_key(rows: DataFrame, table: Table, key: tuple[str, ...]) -> DataFram
     records = rows.dropna(subset=list(key))
     if table.name in REDELIVERED:
         roles = "explode(if(count > 1, array(NULL, count), array(bigint(NULL)))) AS copies"
-        records = records.groupBy(table.key, *key).count().selectExpr(table.key, *key, roles)
+        records = spread(records, *key).groupBy(table.key, *key).count().selectExpr(table.key, *key, roles)
     else:
         records = records.selectExpr(table.key, *key, "bigint(NULL) AS copies")
     return (
