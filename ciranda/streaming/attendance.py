@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import month_label
 from ciranda.functions.numbers import flag, percentage
-from ciranda.operators.keysets import key_set, rows_outside
+from ciranda.operators.keysets import key_set, rows_outside, sized_key_set
 from ciranda.operators.merge import missing_rows
+from ciranda.operators.partitioning import deal, tasks_for
 from ciranda.operators.relational import top_per_group, union_all
 from ciranda.quality.screening import admissible_rows, explain_refusals
 from ciranda.settings import RISK_THRESHOLD
@@ -19,7 +20,7 @@ from ciranda.sources.catalog import TABLES
 from ciranda.sources.extracts import arrival_check, stream_extract
 from ciranda.sources.revision import ATTENDANCE_MONTH, Revision, stored_layout
 from ciranda.sources.store import months_of, quarantine_of
-from ciranda.sources.views import add_up_sessions, count_sessions, parents, session_month
+from ciranda.sources.views import add_up_sessions, count_sessions, gather_sessions, parents, session_month
 from ciranda.sources.workspace import materialize, new_output_folder
 from ciranda.streaming.runner import run_into_store
 
@@ -117,35 +118,49 @@ def attendance_risk_stream(
 
 
 def update_monthly_risk(revision: Revision, batch: DataFrame, threshold: int) -> None:
-    """Add the records of one batch that were not counted before to the stored rates, and publish."""
+    """Add the records of one batch that were not counted before to the stored rates, and publish.
+
+    A large batch is added up, merged and written in as many tasks as its records need.
+    """
     store, t, month = revision.store, revision.tables, "mes_referencia"
+    by_word, by_student = [month, "word"], [month, "pk_aluno"]
     batch = batch.select("*", session_month())
-    keys = key_set(batch, "pk_frequencia", "mes")
-    arrived = materialize(keys.select(month_label("mes").alias(month), "word", "bits"))
-    in_these_months = F.col(month).isin(months_of(arrived, month))
+    keys = sized_key_set(batch, "pk_frequencia", "mes")
+    keys = materialize(keys.select(month_label("mes").alias(month), "word", "bits", "rows"))
+    # The calendar bounds the number of months, whatever the size of the batch.
+    records_by_month = dict(keys.groupBy(month).sum("rows").collect())
+    in_these_months = F.col(month).isin(list(records_by_month))
+    tasks = tasks_for(store.spark, sum(records_by_month.values()))
 
     def take_out(table: str, news: DataFrame, key: list[str]) -> DataFrame:
         """The stored rows that have a key of ``news``, which leave the table to be merged with them."""
-        outdated = news.select(*key).where(in_these_months)
+        outdated = deal(news.select(*key).where(in_these_months), tasks, *key)
         taken = store[table].join(outdated, key, "left_semi")
         store.rewrite(table, lambda rows: missing_rows(rows, outdated, key), outdated)
         return taken.select(*news.columns)
 
+    def put_in(table: str, rows: DataFrame, key: list[str]) -> None:
+        """Append the rows. A large batch is cut into ranges of ``key``, so no task sorts a whole month of it."""
+        if tasks > 1:
+            store.replace_partitions(table, rows.repartitionByRange(tasks, *key), month, values=())
+        else:
+            store.append(table, rows, month)
+
+    arrived = keys.drop("rows")
     if COUNTED_RECORDS in store:
-        counted = take_out(COUNTED_RECORDS, arrived, [month, "word"])
-        batch = rows_outside(batch, "pk_frequencia", counted)
-        arrived = arrived.union(counted).groupBy(month, "word").agg(F.bit_or("bits").alias("bits"))
-    store.append(COUNTED_RECORDS, arrived, month)
-
-    counts = (
-        count_sessions(batch, "fk_matricula", "mes")
-        .withColumn(month, month_label("mes"))
-        .join(parents(t, "tb_matricula", F.col("fk_aluno").alias("pk_aluno")), "fk_matricula")
-    )
+        counted = take_out(COUNTED_RECORDS, arrived, by_word)
+        batch = rows_outside(batch, "pk_frequencia", deal(counted, tasks, "word"))
+        arrived = deal(arrived.union(counted), tasks, *by_word).groupBy(*by_word).agg(F.bit_or("bits").alias("bits"))
+    put_in(COUNTED_RECORDS, arrived, by_word)
+
+    students = parents(t, "tb_matricula", F.col("fk_aluno").alias("pk_aluno"))
+    counts = count_sessions(batch, "fk_matricula", "mes").join(students, "fk_matricula")
+    counts = gather_sessions(counts, tasks, ["pk_aluno"], "mes").withColumn(month, month_label("mes"))
     counts = add_up_sessions(counts, "pk_aluno", month).join(t["tb_aluno"], "pk_aluno", "left_semi")
     if MONTHLY_RISK in store:
         counts = materialize(counts)
-        counts = add_up_sessions(counts.union(take_out(MONTHLY_RISK, counts, ["pk_aluno", month])), "pk_aluno", month)
+        counts = counts.union(take_out(MONTHLY_RISK, counts, by_student))
+        counts = add_up_sessions(deal(counts, tasks, *by_student), "pk_aluno", month)
     rates = counts.withColumn("taxa_presenca_pct", percentage("presencas", "total_aulas"))
-    store.append(MONTHLY_RISK, rates.withColumn("fl_risco_evasao", flag(f"taxa_presenca_pct < {threshold}")), month)
+    put_in(MONTHLY_RISK, rates.withColumn("fl_risco_evasao", flag(f"taxa_presenca_pct < {threshold}")), by_student)
     revision.publish()
