@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from ciranda.functions.dates import in_calendar, month_label
 from ciranda.functions.numbers import percentage, quotient, total_or_zero
+from ciranda.operators.partitioning import tasks_for
 from ciranda.sources.extracts import Source, open_tables
-from ciranda.sources.views import add_up_sessions, count_sessions, movements, parents, session_month
+from ciranda.sources.views import add_up_sessions, count_sessions, gather_sessions, movements, parents, session_month
 
 # Gives 4,096 registers per sketch and a standard error of about 1.6%.
 _DISTINCT_COUNT_DEVIATION = 0.02
@@ -18,9 +19,10 @@ _QUANTILE_ACCURACY = 1000
 def attendance_time_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
     """Attendance and distinct students per centre by month, quarter, semester and year.
 
-    Attendance is reduced to student-months before it is copied to the four levels.
+    Attendance is reduced to monthly counts and dealt out by centre and student before it is copied to the four levels.
     """
     t = open_tables(spark, source)
+    tasks = tasks_for(spark, t["tb_frequencia"].count())
     enrolments = (
         parents(t, "tb_matricula", "fk_aluno", "fk_turma")
         .join(parents(t, "tb_aluno"), "fk_aluno")
@@ -31,9 +33,9 @@ def attendance_time_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
         'semestre', concat(year(mes), '-S', if(month(mes) <= 6, 1, 2)),
         'trimestre', concat(year(mes), '-T', quarter(mes)),
         'mes', label) AS (nivel, periodo)"""
+    counts = count_sessions(t["tb_frequencia"].where(in_calendar("data_aula")), "fk_matricula", session_month())
     by_period = (
-        count_sessions(t["tb_frequencia"].where(in_calendar("data_aula")), "fk_matricula", session_month())
-        .join(enrolments, "fk_matricula")
+        gather_sessions(counts.join(enrolments, "fk_matricula"), tasks, ["id_unidade", "fk_aluno"], "mes")
         .withColumn("label", month_label("mes"))
         .selectExpr("*", periods)
     )
