@@ -54,14 +54,19 @@ def attendance_time_hierarchy(spark: SparkSession, source: Source) -> DataFrame:
 def funding_per_attendance(spark: SparkSession, source: Source) -> DataFrame:
     """Per transfer: the attendance that it funded, the students served, its spending and the cost per presence."""
     t = open_tables(spark, source)
-    served = (
+    tasks = tasks_for(spark, t["tb_frequencia"].count())
+    counts = (
         count_sessions(t["tb_frequencia"], "fk_repasse", "fk_matricula")
         .join(parents(t, "tb_matricula", "fk_aluno"), "fk_matricula", "left")
+        .withColumn("student_served", F.expr("if(presencas > 0, fk_aluno, NULL)"))
+    )
+    served = (
+        gather_sessions(counts, tasks, ["fk_repasse", "student_served"])
         .groupBy("fk_repasse")
         .agg(
             F.expr("sum(total_aulas) AS total_aulas"),
             F.expr("sum(presencas) AS presencas"),
-            F.expr("count(DISTINCT if(presencas > 0, fk_aluno, NULL)) AS alunos_atendidos"),
+            F.expr("count(DISTINCT student_served) AS alunos_atendidos"),
         )
     )
     spent = movements(t).groupBy("fk_repasse").agg(F.sum("valor").alias("total_desembolsado"))
