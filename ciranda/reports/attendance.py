report_pack_export: share attendance work between the reports

Symptom: A pack scanned attendance 15 times, which was 108.5 of the 142.6 million rows that it read.
Evidence: Three reports each counted the same month's sessions and four each picked out the absences; all but one also scanned the table to size their tasks.
Fix: The pack writes the month's session counts and the absences to scratch once, and those seven reports read them. A report that runs alone keeps its plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2243 -> 1486 s, shuffle 7.41 -> 7.05 GB, spill 0.00 -> 0.00 GB, read 8.23 -> 5.20 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6601 -> 6803 s, shuffle 49.04 -> 47.74 GB, spill 0.00 -> 0.00 GB, read 48.04 -> 29.88 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 603 -> 603 MB; with hot keys, at 1 GB of input CPU 1889 -> 1786 s, shuffle 8.68 -> 8.15 GB, spill 0.31 -> 0.32 GB, read 8.94 -> 5.48 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 773 -> 839 MB.

@@ -1,15 +1,22 @@
 """Reports on attendance and absences."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ciranda.functions.dates import in_month, month_label
 from ciranda.functions.numbers import percentage
+from ciranda.operators.concurrency import materialize_together
 from ciranda.operators.relational import lookup
 from ciranda.settings import REPORT_MONTH, RISK_THRESHOLD
 from ciranda.sources.extracts import Source, Tables, open_tables
 from ciranda.sources.views import active_enrolments, add_up_sessions, count_sessions, once_each, parents, session_month
 
+# The names under which ``with_shared_attendance`` adds its results to the tables.
+_SHARED_ABSENCES = "shared_absences"
+_SHARED_SESSIONS = "shared_sessions_of_{month}"
+
 
 def attendance_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every attendance record with its student and class, by student and date."""
@@ -45,7 +52,7 @@ def attendance_rate(
 ) -> DataFrame:
     """Each student's attendance rate in one month, lowest first, labelled as dropout risk below the threshold."""
     t = open_tables(spark, source)
-    per_enrolment = count_sessions(t["tb_frequencia"].where(in_month("data_aula", month)), "fk_matricula")
+    per_enrolment = month_sessions(t, month)
     rate = percentage("presencas", "total_aulas")
     return (
         add_up_sessions(per_enrolment.join(parents(t, "tb_matricula", "fk_aluno"), "fk_matricula"), "fk_aluno")
@@ -71,7 +78,7 @@ def attendance_ranking(spark: SparkSession, source: Source, *, month: str = REPO
     """
     t = open_tables(spark, source)
     rated = (
-        count_sessions(t["tb_frequencia"].where(in_month("data_aula", month)), "fk_matricula")
+        month_sessions(t, month)
         .withColumnRenamed("fk_matricula", "pk_matricula")
         .join(active_enrolments(t), "pk_matricula")
         .join(parents(t, "tb_aluno", "nome_aluno"), "fk_aluno")
@@ -162,5 +169,24 @@ def absences_by_class(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def with_shared_attendance(t: Tables, month: str) -> Tables:
+    """The tables for running many reports, with the month's session counts and the absences worked out once.
+
+    The absences keep their redelivered copies, as each report drops those over the columns that it uses.
+    """
+    absences = _absences(t).select("pk_frequencia", "fk_matricula", "data_aula", "presente", "motivo_falta")
+    absences, sessions = materialize_together(absences, month_sessions(t, month))
+    return ChainMap({_SHARED_ABSENCES: absences, _SHARED_SESSIONS.format(month=month): sessions}, t)
+
+
+def month_sessions(t: Tables, month: str) -> DataFrame:
+    """Each enrolment's ``total_aulas`` and ``presencas`` in one month."""
+    if (shared := _SHARED_SESSIONS.format(month=month)) in t:
+        return t[shared]
+    return count_sessions(t["tb_frequencia"].where(in_month("data_aula", month)), "fk_matricula")
+
+
 def _absences(t: Tables) -> DataFrame:
+    if _SHARED_ABSENCES in t:
+        return t[_SHARED_ABSENCES]
     return t["tb_frequencia"].where("presente = false")

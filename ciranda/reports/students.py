@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ciranda.functions.dates import age_on, in_month
+from ciranda.functions.dates import age_on
 from ciranda.functions.identifiers import primary_phones, student_code
 from ciranda.functions.numbers import percentage
 from ciranda.operators.numbering import with_rank
+from ciranda.reports.attendance import month_sessions
 from ciranda.settings import REPORT_MONTH, RUN_DATE
 from ciranda.sources.extracts import Source, Tables, open_tables
-from ciranda.sources.views import active_enrolments, count_sessions, parents
+from ciranda.sources.views import active_enrolments, parents
 
 
 def student_directory(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -102,7 +103,7 @@ def student_profile(
     There is a row for each legal guardian and primary phone, and none without a legal guardian.
     """
     t = open_tables(spark, source)
-    sessions = count_sessions(t["tb_frequencia"].where(in_month("data_aula", month)), "fk_matricula")
+    sessions = month_sessions(t, month)
     rate_text = F.concat(percentage("presencas", "total_aulas").cast("string"), F.lit("%"))
     legal_guardians = _guardian_links(t).where("responsavel_legal")
     return (

@@ -21,3 +21,10 @@ def steps_after_scan(rows: DataFrame, column: str) -> list[str]:
 def shuffles(steps: list[str]) -> list[int]:
     """The number of partitions of each shuffle among the steps."""
     return [int(found[1]) for step in steps if (found := re.match(r"Exchange \w+\(.*, (\d+)\), [A-Z]", step))]
+
+
+def scanned_files(rows: DataFrame) -> list[str]:
+    """The files that the plan reads, each as often as it is scanned."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return [file for scan in scans if scan.nodeName() == "LogicalRelation" for file in scan.relation().inputFiles()]
