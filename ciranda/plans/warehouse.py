@@ -55,22 +55,27 @@ def warehouse_incremental_load(
     first = Store(spark, star.root, version=star.marks[mark])
     load_star(t, star, run_date)
 
-    states = union_all(
-        rows.withColumn("mes", month).selectExpr(f"'{fact.name}' AS tabela", "mes", f"'{state}' AS state")
-        for fact in FACTS
-        for state, rows, month in (
-            ("first", first[fact.name], month_of_key(fact.date_key)),
-            ("final", star[fact.name], month_of_key(fact.date_key)),
-            ("rejected", star[quarantine_of(fact.name)], month_label("data_fato")),
-        )
-    )
-    return states.groupBy("tabela", "mes").agg(
-        F.expr("count_if(state = 'first') AS primeira_carga"),
-        F.expr("count_if(state = 'final') - count_if(state = 'first') AS segunda_carga"),
-        F.expr("count_if(state = 'rejected') AS rejeitadas"),
+    # Rows are counted by day first, so that a month's label is made per day rather than per row.
+    states = union_all(_load_states(first, star, fact) for fact in FACTS)
+    days = states.groupBy("tabela", "state", "day_key", "data_fato").count()
+    month = F.coalesce(month_of_key("day_key"), month_label("data_fato"))
+    return days.groupBy("tabela", month.alias("mes")).agg(
+        F.expr("nvl(sum(count) FILTER (WHERE state IN ('kept', 'dropped')), 0) AS primeira_carga"),
+        F.expr("nvl(sum(CASE state WHEN 'added' THEN count WHEN 'dropped' THEN -count END), 0) AS segunda_carga"),
+        F.expr("nvl(sum(count) FILTER (WHERE state = 'rejected'), 0) AS rejeitadas"),
     )
 
 
+def _load_states(first: Store, star: Store, fact: Fact) -> DataFrame:
+    """The ``state`` and day of a fact's rows in two versions and of its rejected rows, each file read once."""
+    parts = [
+        rows.selectExpr(f"'{state}' AS state", f"{fact.date_key} AS day_key", "date(NULL) AS data_fato")
+        for state, rows in star.changes_since(first, fact.name).items()
+    ]
+    rejected = star[quarantine_of(fact.name)].selectExpr("'rejected' AS state", "int(NULL) AS day_key", "data_fato")
+    return union_all([*parts, rejected]).withColumn("tabela", F.lit(fact.name))
+
+
 def load_reconciliation(
     spark: SparkSession, source: Source, output: str | None = None, *, run_date: date = RUN_DATE
 ) -> DataFrame:
